@@ -54,7 +54,11 @@ def clean_racks(racks: DataFrame) -> DataFrame:
 
 def parse_reports(log: DataFrame) -> DataFrame:
     """Accepted reports with header columns and the reading array (variants)."""
-    parsed = parse_events(log).where(F.col("reason").isNull())
+    return reports_from_parsed(parse_events(log))
+
+
+def reports_from_parsed(parsed: DataFrame) -> DataFrame:
+    parsed = parsed.where(F.col("reason").isNull())
     obj = F.col("obj")
     seq = F.try_element_at(obj, F.lit("ReportSequence"))
     return parsed.select(
