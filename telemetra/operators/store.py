@@ -36,10 +36,12 @@ def _entries(points: DataFrame) -> DataFrame:
     b = F.transform(F.map_entries("flags"), lambda e: F.struct(
         F.lit("b").alias("_kind"), e["key"].alias("_key"), F.lit(None).cast("double").alias("_d"),
         e["value"].alias("_b")))
-    w = F.array(F.lit(None).cast(entry).withField("_kind", F.lit("w")))
+    w = F.array(F.struct(F.lit("w").alias("_kind"), F.lit(None).cast("string").alias("_key"),
+                         F.lit(None).cast("double").alias("_d"), F.lit(None).cast("boolean").alias("_b")))
     return points.select("measurement", series_key(F.col("tags")).alias("_series"), "time",
                          write_order().alias("_order"),
-                         F.inline(F.concat(f.cast(f"array<{entry}>"), b.cast(f"array<{entry}>"), w)))
+                         F.inline(F.concat(f.cast(f"array<{entry}>"), b.cast(f"array<{entry}>"),
+                                           w.cast(f"array<{entry}>"))))
 
 
 def merge_entries(entries: DataFrame) -> DataFrame:
