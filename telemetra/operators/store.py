@@ -20,7 +20,7 @@ MERGED_COLUMNS = ["measurement", "tags", "time", "fields", "flags", "writes"]
 
 def series_key(tags: Column) -> Column:
     """A groupable, order-independent form of a tag map."""
-    return F.array_sort(F.map_entries(tags))
+    return F.sort_array(F.map_entries(tags))
 
 
 def write_order() -> Column:

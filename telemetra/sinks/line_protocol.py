@@ -36,7 +36,7 @@ def escape_key(col: Column) -> Column:
 
 
 def series_text(measurement: Column, tags: Column) -> Column:
-    entries = F.filter(F.array_sort(F.map_entries(tags)), lambda e: e["value"] != "")
+    entries = F.filter(F.sort_array(F.map_entries(tags)), lambda e: e["value"] != "")
     parts = F.transform(entries, lambda e: F.concat(F.lit(","), escape_key(e["key"]), F.lit("="),
                                                     escape_key(e["value"])))
     return F.concat(escape_measurement(measurement), F.array_join(parts, ""))
@@ -45,7 +45,7 @@ def series_text(measurement: Column, tags: Column) -> Column:
 def field_text(fields: Column, flags: Column) -> Column:
     num = F.transform(F.map_entries(fields), lambda e: F.struct(e["key"].alias("k"), e["value"].cast("string").alias("v")))
     bools = F.transform(F.map_entries(flags), lambda e: F.struct(e["key"].alias("k"), e["value"].cast("string").alias("v")))
-    items = F.array_sort(F.concat(num, bools))
+    items = F.sort_array(F.concat(num, bools))
     return F.array_join(F.transform(items, lambda e: F.concat(escape_key(e["k"]), F.lit("="), e["v"])), ",")
 
 

@@ -12,6 +12,7 @@ from telemetra.operators import documents, points, reports, tags
 from telemetra.schemas import POSITION
 from telemetra.sinks import chunked, jdbc
 from telemetra.sinks.document_index import DocumentIndex
+from telemetra.sources.tables import spread
 from telemetra.streaming.runner import read_log_stream, run_log_job
 
 
@@ -34,7 +35,7 @@ class PointsIngest:
         self.checkpoint = os.path.join(job_dir, "checkpoint")
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        classified = points.classify_points(batch).persist()
+        classified = points.classify_points(spread(batch)).persist()
         good, bad = points.split_writable(classified)
         _write_batch(good, self.points_path, batch_id)
         _write_batch(bad, self.rejects_path, batch_id)
@@ -64,7 +65,7 @@ class TagRowsIngest:
         self.jdbc_url, self.jdbc_table = jdbc_url, jdbc_table
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        c = tags.classify_tags(batch).persist()
+        c = tags.classify_tags(spread(batch)).persist()
         rows = tags.to_rows(c.where(F.col("error").isNull()))
         _write_batch(rows, self.rows_path, batch_id)
         _write_batch(c.where(F.col("error").isNotNull())
@@ -96,7 +97,7 @@ class DocumentsIngest:
         self.mapping = documents.validate_mapping(mapping)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        c = documents.classify_documents(batch, self.mapping).persist()
+        c = documents.classify_documents(spread(batch), self.mapping).persist()
         ok = c.where(F.col("reason").isNull()).select(*POSITION, "source", *self.mapping.keys())
         self.index.append(ok, batch_id)
         _write_batch(c.where(F.col("reason").isNotNull()).select(*POSITION, "reason", "payload"),
@@ -128,7 +129,7 @@ class ReportReadingsIngest:
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         from telemetra.operators.parsing import parse_events
 
-        parsed = parse_events(batch).persist()
+        parsed = parse_events(spread(batch)).persist()
         bad_reports = parsed.where(F.col("reason").isNotNull()).select(
             *POSITION, F.lit(None).cast("int").alias("pos"), "reason", "payload")
         readings = reports.flatten(reports.reports_from_parsed(parsed), self.racks).persist()
