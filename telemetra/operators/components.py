@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from telemetra.functions.timecols import utc_hour
+from telemetra.functions.timecols import MICROS_PER_HOUR, utc_hour
+from telemetra.operators.running import prefix_max_before
 from telemetra.schemas import POSITION
 
 # Metric ids that carry a component's status text.
@@ -28,11 +29,20 @@ def component_health_latest(readings: DataFrame) -> DataFrame:
                        F.col("_l.RackLabel").alias("rack_label"))
 
 
-def component_state_changes(readings: DataFrame) -> DataFrame:
-    r = readings.where(F.col("MetricId").isin(STATE_METRICS) & F.col("NonNumericValue").isNotNull()
-                       & F.col("Timestamp").isNotNull())
-    w = Window.partitionBy("RemoteAddr", "ContextID", "MetricId").orderBy(*_READING_ORDER)
-    r = r.withColumn("previous", F.lag("NonNumericValue").over(w))
+def component_state_changes(readings: DataFrame, block_micros: int = MICROS_PER_HOUR) -> DataFrame:
+    """Readings whose status text differs from the previous reading of the same component.
+
+    The previous reading is the one with the greatest (Timestamp, ingest_ts, partition, offset,
+    pos) below the current one, found as a blocked prefix maximum rather than one window per
+    component.
+    """
+    r = (readings.where(F.col("MetricId").isin(STATE_METRICS) & F.col("NonNumericValue").isNotNull()
+                        & F.col("Timestamp").isNotNull())
+         .withColumn("_o", F.struct(*_READING_ORDER)))
+    block = F.floor(F.col("Timestamp") * F.lit(1000) / F.lit(block_micros))
+    r = prefix_max_before(r, ["RemoteAddr", "ContextID", "MetricId"], block, "_o",
+                          F.struct(F.col("_o"), F.col("NonNumericValue").alias("status")), "_prev")
+    r = r.withColumn("previous", F.col("_prev.status"))
     return (r.where(F.col("previous").isNotNull() & (F.col("previous") != F.col("NonNumericValue")))
             .select(*POSITION, "pos", F.col("RemoteAddr").alias("remote_addr"),
                     F.col("ContextID").alias("context_id"), F.col("MetricId").alias("metric_id"),

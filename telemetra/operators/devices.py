@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from telemetra.functions.timecols import utc_date
+from telemetra.functions.timecols import MICROS_PER_HOUR, utc_date
 
 _ORDER = ["ingest_ts", "partition", "offset"]
 
@@ -21,23 +21,35 @@ def device_daily_summary(rows: DataFrame) -> DataFrame:
                  F.max("value").alias("value_max")))
 
 
-def device_outage_intervals(rows: DataFrame) -> DataFrame:
-    """Maximal runs of consecutive failed readings per device (gaps and islands)."""
-    r = rows.where(F.col("deviceid").isNotNull()).withColumn(
-        "_failed", ~F.coalesce(F.col("success"), F.lit(False)))
-    order = ["time", *_ORDER]
-    w_all = Window.partitionBy("deviceid").orderBy(*order)
-    w_state = Window.partitionBy("deviceid", "_failed").orderBy(*order)
-    islands = (r.withColumn("_island", F.row_number().over(w_all) - F.row_number().over(w_state))
-               .where(F.col("_failed")))
-    first = F.struct("time", *_ORDER)
-    return (islands.groupBy("deviceid", "_island")
-            .agg(F.min_by(F.struct("partition", "offset", "time"), first).alias("_s"),
-                 F.max_by(F.col("time"), first).alias("end_time"),
-                 F.count(F.lit(1)).alias("failures"))
+def device_outage_intervals(rows: DataFrame, block_micros: int = MICROS_PER_HOUR) -> DataFrame:
+    """Maximal runs of consecutive failed readings per device.
+
+    Rows are ordered by (time, ingest_ts, partition, offset).  A failed row belongs to the run
+    opened after the latest successful row before it, so runs are grouped by that success's
+    order key.  The "latest success so far" is a prefix maximum computed per device and time block
+    (bounded window partitions, so one busy device never becomes one task) plus a carry from a
+    small per-block summary.
+    """
+    r = (rows.where(F.col("deviceid").isNotNull())
+         .withColumn("_failed", ~F.coalesce(F.col("success"), F.lit(False)))
+         .withColumn("_o", F.struct("time", *_ORDER))
+         .withColumn("_blk", F.coalesce(F.floor(F.unix_micros("time") / F.lit(block_micros)),
+                                        F.lit(-(2 ** 62)).cast("long"))))
+    ok_order = F.when(~F.col("_failed"), F.col("_o"))
+    per_block = r.groupBy("deviceid", "_blk").agg(F.max(ok_order).alias("_bmax"))
+    wb = Window.partitionBy("deviceid").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_block.select("deviceid", "_blk", F.max("_bmax").over(wb).alias("_carry"))
+    wr = (Window.partitionBy("deviceid", "_blk").orderBy("_o")
+          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    failed = (r.withColumn("_within", F.max(ok_order).over(wr))
+              .where(F.col("_failed"))
+              .join(carry, ["deviceid", "_blk"], "left")
+              .withColumn("_island", F.greatest("_within", "_carry")))
+    return (failed.groupBy("deviceid", "_island")
+            .agg(F.min("_o").alias("_s"), F.max("_o").alias("_e"), F.count(F.lit(1)).alias("failures"))
             .select("deviceid", F.col("_s.partition").alias("start_partition"),
                     F.col("_s.offset").alias("start_offset"), F.col("_s.time").alias("start_time"),
-                    "end_time", "failures"))
+                    F.col("_e.time").alias("end_time"), "failures"))
 
 
 def device_last_state(rows: DataFrame) -> DataFrame:

@@ -84,3 +84,27 @@ def test_outage_intervals_brute_force(spark, data_dir):
             run = []
     got = {tuple(r) for r in row_plans.device_outage_intervals(spark, folder).collect()}
     assert got == exp
+
+
+def test_state_changes_brute_force(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    from telemetra.operators import reports
+    from telemetra.operators.components import STATE_METRICS
+    from telemetra.plans import reports as report_plans
+    from telemetra.plans.common import log, table
+
+    readings = reports.flatten_reports(log(spark, folder, "report_log"), table(spark, folder, "racks")).collect()
+    per = {}
+    for r in readings:
+        if r["MetricId"] in STATE_METRICS and r["NonNumericValue"] is not None and r["Timestamp"] is not None:
+            per.setdefault((r["RemoteAddr"], r["ContextID"], r["MetricId"]), []).append(r)
+    exp = set()
+    for items in per.values():
+        items.sort(key=lambda r: (r["Timestamp"], r["ingest_ts"], r["partition"], r["offset"], r["pos"]))
+        for prev, cur in zip(items, items[1:]):
+            if prev["NonNumericValue"] != cur["NonNumericValue"]:
+                exp.add((cur["stream"], cur["partition"], cur["offset"], cur["pos"], prev["NonNumericValue"],
+                         cur["NonNumericValue"]))
+    got = {(r["stream"], r["partition"], r["offset"], r["pos"], r["previous"], r["status"])
+           for r in report_plans.component_state_changes(spark, folder).collect()}
+    assert got == exp and got
