@@ -68,7 +68,7 @@ def time_to_position(spark: SparkSession, folder: str,
     return pos.time_to_position(all_logs(spark, folder, ["stream", "partition", "offset", "ingest_ts"]), at)
 
 
-# Reference SQL (DuckDB) for the log jobs, over views named like the tables.
+# Expected-result SQL (DuckDB) for the log jobs, over views named like the tables.
 STREAM_SCAN_SQL = """
 SELECT stream, "partition", "offset", ingest_ts, payload FROM metric_log WHERE stream = 'plant-b/metrics'
 """
