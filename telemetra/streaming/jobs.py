@@ -41,9 +41,10 @@ class PointsIngest:
         _write_batch(bad, self.rejects_path, batch_id)
         classified.unpersist()
 
-    def run(self, log_path: str, streams=None, start="head", echo=False, trigger_seconds=None):
+    def run(self, log_path: str, streams=None, start="head", echo=False, trigger_seconds=None,
+            max_files_per_batch: int = 1000):
         return run_log_job(self.spark, log_path, self.checkpoint, self._process, streams, start,
-                           echo, trigger_seconds)
+                           echo, trigger_seconds, max_files_per_batch)
 
     def points(self) -> DataFrame:
         return read_store(self.spark, self.points_path)
@@ -161,7 +162,8 @@ def archive_raw(spark: SparkSession, log_path: str, archive_path: str, checkpoin
     q.awaitTermination()
 
 
-def reject_monitor(spark: SparkSession, log_path: str, out_path: str, checkpoint: str) -> None:
+def reject_monitor(spark: SparkSession, log_path: str, out_path: str, checkpoint: str,
+                   max_files_per_batch: int = 1000) -> None:
     """Running count of rejected metric events per stream, partition and reason.
 
     The counts are streaming state kept in the checkpoint; each micro-batch rewrites the snapshot
@@ -170,7 +172,7 @@ def reject_monitor(spark: SparkSession, log_path: str, out_path: str, checkpoint
     from telemetra.session import prepare_session
 
     prepare_session(spark)
-    rejects = points.json_rejects(read_log_stream(spark, log_path))
+    rejects = points.json_rejects(read_log_stream(spark, log_path, max_files_per_batch))
     counts = (rejects.groupBy("stream", "partition", "reason")
               .agg(F.count(F.lit(1)).alias("rejects"), F.max("offset").alias("last_offset")))
 

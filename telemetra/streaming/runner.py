@@ -60,8 +60,14 @@ def resolve_start(spark: SparkSession, log_path: str, checkpoint: str, start, st
     return cut
 
 
+# Files per micro-batch.  A backfill over a large log runs as many bounded micro-batches (each
+# checkpointed) instead of one batch holding the whole log.
+MAX_FILES_PER_BATCH = 1000
+
+
 def run_log_job(spark: SparkSession, log_path: str, checkpoint: str, process_batch,
-                streams=None, start="head", echo: bool = False, trigger_seconds: float | None = None):
+                streams=None, start="head", echo: bool = False, trigger_seconds: float | None = None,
+                max_files_per_batch: int = MAX_FILES_PER_BATCH):
     """Run ``process_batch(batch_df, batch_id)`` over the log from its saved progress.
 
     With ``trigger_seconds`` the job runs continuously on that interval and the handle is
@@ -71,7 +77,7 @@ def run_log_job(spark: SparkSession, log_path: str, checkpoint: str, process_bat
     """
     prepare_session(spark)
     cut = resolve_start(spark, log_path, checkpoint, start, streams)
-    src = read_log_stream(spark, log_path)
+    src = read_log_stream(spark, log_path, max_files_per_batch)
     if streams:
         src = src.where(F.col("stream").isin(list(streams)))
     if cut is not None:
