@@ -83,14 +83,21 @@ def reading_outliers(readings: DataFrame, min_readings: int = 10, sigmas: float
                     "mean", "sd", ((F.col("MetricValue") - F.col("mean")) / F.col("sd")).alias("z")))
 
 
-def report_sequence_gaps(reports: DataFrame) -> DataFrame:
-    """Gaps in each server's report sequence numbers per report id; retries are not gaps."""
+def report_sequence_gaps(reports: DataFrame, block: int = 1 << 16) -> DataFrame:
+    """Gaps in each server's report sequence numbers per report id; retries are not gaps.
+
+    The next number after each distinct sequence number is the smallest larger one, found as a
+    blocked prefix maximum over negated numbers, so no server's reports form one window partition.
+    """
     seqs = (reports.where(F.col("RemoteAddr").isNotNull() & F.col("Id").isNotNull()
                           & F.col("ReportSequence").isNotNull())
             .select(F.col("RemoteAddr").alias("remote_addr"), F.col("Id").alias("report_id"),
-                    F.col("ReportSequence").alias("seq")).distinct())
-    w = Window.partitionBy("remote_addr", "report_id").orderBy("seq")
-    nxt = seqs.withColumn("next_seq", F.lead("seq").over(w))
+                    F.col("ReportSequence").alias("seq"))
+            .distinct()
+            .withColumn("_neg", -F.col("seq")))
+    nxt = prefix_max_before(seqs, ["remote_addr", "report_id"], F.floor(F.col("_neg") / F.lit(block)),
+                            "_neg", F.col("_neg"), "_next_neg")
+    nxt = nxt.withColumn("next_seq", -F.col("_next_neg"))
     return (nxt.where(F.col("next_seq") - F.col("seq") > 1)
             .select("remote_addr", "report_id", F.col("seq").alias("after_seq"), "next_seq",
                     (F.col("next_seq") - F.col("seq") - 1).alias("missing")))

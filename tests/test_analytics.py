@@ -108,3 +108,23 @@ def test_state_changes_brute_force(spark, data_dir):
     got = {(r["stream"], r["partition"], r["offset"], r["pos"], r["previous"], r["status"])
            for r in report_plans.component_state_changes(spark, folder).collect()}
     assert got == exp and got
+
+
+def test_sequence_gaps_brute_force(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    from telemetra.operators import reports
+    from telemetra.plans import reports as report_plans
+    from telemetra.plans.common import log
+
+    seqs = {}
+    for r in reports.parse_reports(log(spark, folder, "report_log")).collect():
+        if r["RemoteAddr"] is not None and r["Id"] is not None and r["ReportSequence"] is not None:
+            seqs.setdefault((r["RemoteAddr"], r["Id"]), set()).add(r["ReportSequence"])
+    exp = set()
+    for (addr, rid), s in seqs.items():
+        ordered = sorted(s)
+        for a, b in zip(ordered, ordered[1:]):
+            if b - a > 1:
+                exp.add((addr, rid, a, b, b - a - 1))
+    got = {tuple(r) for r in report_plans.report_sequence_gaps(spark, folder).collect()}
+    assert got == exp and got
