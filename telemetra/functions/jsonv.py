@@ -17,11 +17,14 @@ def variant_type(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def is_json_number(value: Column) -> Column:
-    t = variant_type(value)
+def is_number_type(t: Column) -> Column:
     return (t == "BIGINT") | (t == "DOUBLE") | t.startswith("DECIMAL")
 
 
+def is_json_number(value: Column) -> Column:
+    return is_number_type(variant_type(value))
+
+
 def is_json_string(value: Column) -> Column:
     return variant_type(value) == "STRING"
 
@@ -53,13 +56,14 @@ def as_boolean(value: Column) -> Column:
     return F.variant_get(value, "$", "boolean")
 
 
-def number_truncated_to_long(value: Column) -> Column:
+def number_truncated_to_long(value: Column, t: Column | None = None) -> Column:
     """A JSON number with its fraction dropped toward zero, as a 64-bit integer.
 
     Null when the number is not finite or lies outside the 64-bit range.  Integers are exact,
-    decimals are cut on their exact text, doubles (exponent notation) are cut in binary.
+    decimals are cut on their exact text, doubles (exponent notation) are cut in binary.  ``t`` is
+    the value's variant type when already known.
     """
-    t = variant_type(value)
+    t = variant_type(value) if t is None else t
     dbl = F.try_variant_get(value, "$", "double")
     whole_text = F.regexp_extract(F.try_variant_get(value, "$", "string"), r"^-?[0-9]+", 0)
     return (F.when(t == "BIGINT", F.try_variant_get(value, "$", "bigint"))
@@ -71,3 +75,10 @@ def number_truncated_to_long(value: Column) -> Column:
 def keys_in_document_order(text: Column) -> Column:
     """Top-level keys of a JSON object text, in document order, each once (first occurrence)."""
     return F.array_distinct(F.json_object_keys(text))
+
+
+def typed_entries(obj: Column) -> Column:
+    """The object's entries as array<struct<k, t, v>>: key, variant type name and value, with the
+    type computed once per entry."""
+    return F.transform(F.map_entries(obj), lambda e: F.struct(
+        e["key"].alias("k"), variant_type(e["value"]).alias("t"), e["value"].alias("v")))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemetra.functions.jsonv import OBJECT_MAP_TYPE, keys_in_document_order
+from telemetra.functions.jsonv import OBJECT_MAP_TYPE, keys_in_document_order, typed_entries
 from telemetra.functions.text import decode_utf8, is_blank
 from telemetra.schemas import POSITION
 from telemetra.session import prepare_session
@@ -34,9 +34,10 @@ def computed_once(df: DataFrame, keep, exprs: dict) -> DataFrame:
     return df.select(*keep, F.inline(F.array(packed)))
 
 
-def parse_events(log: DataFrame, with_keys: bool = False) -> DataFrame:
+def parse_events(log: DataFrame, with_keys: bool = False, typed: bool = False) -> DataFrame:
     """Add ``text`` (decoded payload), ``obj`` (map<string,variant>, null unless accepted) and
-    ``reason`` (null when accepted).  With ``with_keys``, also ``keys`` in document order.
+    ``reason`` (null when accepted).  With ``with_keys``, also ``keys`` in document order; with
+    ``typed``, also ``ent``: the entries with their variant types (see ``typed_entries``).
 
     The payload is parsed exactly once per row: the parse happens inside a single-element
     ``inline`` so that later filters on ``reason`` cannot be pushed below it and re-parse.
@@ -53,6 +54,8 @@ def parse_events(log: DataFrame, with_keys: bool = False) -> DataFrame:
               .when(F.col("_bad"), F.lit("malformed"))
               .when(F.col("obj").isNull(), F.lit("not_object")))
     out = out.withColumn("reason", reason).drop("_bad")
+    if typed:
+        out = computed_once(out, out.columns, {"ent": typed_entries(F.col("obj"))})
     if with_keys:
         out = out.withColumn("keys", F.when(F.col("reason").isNull(),
                                             keys_in_document_order(F.col("text"))))

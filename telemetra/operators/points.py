@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.functions.jsonv import (
-    as_boolean, as_double, as_string, is_json_boolean, is_json_number, is_json_string,
-    keys_in_document_order, number_truncated_to_long,
+    as_boolean, as_double, as_string, is_number_type, keys_in_document_order,
+    number_truncated_to_long,
 )
 from telemetra.functions.timecols import ms_in_range, truncate_to_ms
 from telemetra.operators.parsing import computed_once, parse_events
@@ -35,10 +35,10 @@ TIME_KEYS = ["timestamp", "t", "Timestamp"]
 POINT_OUTPUT = [*POSITION, *POINT_COLUMNS]
 
 
-def _time_key(obj: Column, text: Column) -> Column:
+def _time_key(ent: Column, text: Column) -> Column:
     """Winning numeric time key: the only one, or the last in document order among several."""
-    numeric_time = F.map_filter(obj, lambda k, x: k.isin(TIME_KEYS) & is_json_number(x))
-    names = F.map_keys(numeric_time)
+    names = F.transform(F.filter(ent, lambda e: e["k"].isin(TIME_KEYS) & is_number_type(e["t"])),
+                        lambda e: e["k"])
     last_in_doc = F.try_element_at(
         F.filter(keys_in_document_order(text), lambda k: F.array_contains(names, k)), F.lit(-1))
     return (F.when(F.size(names) == 1, F.element_at(names, 1))
@@ -46,10 +46,13 @@ def _time_key(obj: Column, text: Column) -> Column:
 
 
 def with_event_time(parsed: DataFrame) -> DataFrame:
-    """Add ``time``, ``source`` (winning key or 'ingest') and ``time_ok`` to accepted events."""
-    key = _time_key(F.col("obj"), F.col("text"))
-    out = parsed.withColumn("source", key)
-    ms = number_truncated_to_long(F.try_element_at(F.col("obj"), F.col("source")))
+    """Add ``time``, ``source`` (winning key or 'ingest') and ``time_ok`` to accepted events.
+
+    ``parsed`` comes from ``parse_events(..., typed=True)``.
+    """
+    out = parsed.withColumn("source", _time_key(F.col("ent"), F.col("text")))
+    chosen = F.try_element_at(F.filter("ent", lambda e: e["k"] == F.col("source")), F.lit(1))
+    ms = number_truncated_to_long(chosen["v"], chosen["t"])
     out = out.withColumn("_ms", F.when(F.col("source").isNotNull(), ms))
     ok = F.col("source").isNull() | (F.col("_ms").isNotNull() & ms_in_range(F.col("_ms")))
     time = (F.when(F.col("source").isNull(), truncate_to_ms(F.col("ingest_ts")))
@@ -58,20 +61,20 @@ def with_event_time(parsed: DataFrame) -> DataFrame:
             .withColumn("source", F.coalesce(F.col("source"), F.lit("ingest"))).drop("_ms"))
 
 
-def tags_of(obj: Column) -> Column:
-    return F.transform_values(F.map_filter(obj, lambda k, x: is_json_string(x)),
-                              lambda k, x: as_string(x))
+def _pick(ent: Column, keep, value) -> Column:
+    return F.map_from_entries(F.transform(F.filter(ent, keep), lambda e: F.struct(e["k"], value(e["v"]))))
+
+
+def tags_of(ent: Column) -> Column:
+    return _pick(ent, lambda e: e["t"] == "STRING", as_string)
 
 
-def fields_of(obj: Column) -> Column:
-    return F.transform_values(
-        F.map_filter(obj, lambda k, x: is_json_number(x) & ~k.isin(TIME_KEYS)),
-        lambda k, x: as_double(x))
+def fields_of(ent: Column) -> Column:
+    return _pick(ent, lambda e: is_number_type(e["t"]) & ~e["k"].isin(TIME_KEYS), as_double)
 
 
-def flags_of(obj: Column) -> Column:
-    return F.transform_values(F.map_filter(obj, lambda k, x: is_json_boolean(x)),
-                              lambda k, x: as_boolean(x))
+def flags_of(ent: Column) -> Column:
+    return _pick(ent, lambda e: e["t"] == "BOOLEAN", as_boolean)
 
 
 def unwritable_reason(measurement: Column, tags: Column, fields: Column, flags: Column) -> Column:
@@ -89,16 +92,16 @@ def classify_points(log: DataFrame, keep=()) -> DataFrame:
     """Every log row with its point columns (null when rejected), ``reason`` (parse or bad_time
     rejects) and ``write_reason`` (why an accepted point is not writable).  Columns named in
     ``keep`` are carried through."""
-    parsed = with_event_time(parse_events(log))
+    parsed = with_event_time(parse_events(log, typed=True))
     accepted = F.col("reason").isNull()
     out = computed_once(parsed, [*POSITION, *keep, "ingest_ts", "payload"], {
         "reason": F.coalesce(F.col("reason"), F.when(~F.col("time_ok"), F.lit("bad_time"))),
         "measurement": F.col("stream"),
         "time": F.when(accepted, F.col("time")),
         "source": F.when(accepted, F.col("source")),
-        "tags": F.when(accepted, tags_of(F.col("obj"))),
-        "fields": F.when(accepted, fields_of(F.col("obj"))),
-        "flags": F.when(accepted, flags_of(F.col("obj"))),
+        "tags": F.when(accepted, tags_of(F.col("ent"))),
+        "fields": F.when(accepted, fields_of(F.col("ent"))),
+        "flags": F.when(accepted, flags_of(F.col("ent"))),
     })
     return out.withColumn(
         "write_reason",
@@ -120,7 +123,7 @@ def json_rejects(log: DataFrame) -> DataFrame:
 
 def event_time(log: DataFrame) -> DataFrame:
     """Event time and its source key for every accepted event with an in-range time."""
-    parsed = with_event_time(parse_events(log))
+    parsed = with_event_time(parse_events(log, typed=True))
     return (parsed.where(F.col("reason").isNull() & F.col("time_ok"))
             .select(*POSITION, "time", "source"))
 

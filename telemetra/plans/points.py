@@ -102,9 +102,9 @@ def heavy_hosts_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _timed(spark, folder) -> DataFrame:
-    c = points.with_event_time(parsing.parse_events(log(spark, folder, METRICS)))
+    c = points.with_event_time(parsing.parse_events(log(spark, folder, METRICS), typed=True))
     return (c.where(F.col("reason").isNull() & F.col("time_ok"))
-            .select(*POSITION, "ingest_ts", "time", "source", points.tags_of(F.col("obj")).alias("tags")))
+            .select(*POSITION, "ingest_ts", "time", "source", points.tags_of(F.col("ent")).alias("tags")))
 
 
 def ingest_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
