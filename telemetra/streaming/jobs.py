@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from telemetra.operators import documents, points, reports, tags
 from telemetra.schemas import POSITION
-from telemetra.sinks import chunked, jdbc
+from telemetra.sinks import bulk, chunked, jdbc, line_protocol
 from telemetra.sinks.document_index import DocumentIndex
 from telemetra.sources.tables import spread
 from telemetra.streaming.runner import read_log_stream, run_log_job
@@ -25,19 +25,46 @@ def read_store(spark: SparkSession, path: str, schema_like: DataFrame | None = N
     return spark.read.parquet(path).drop("batch")
 
 
+POINT_SINKS = ("table", "points", "documents", "discard")
+
+
 class PointsIngest:
-    """Metric stream -> time-series points, with rejects set aside and resumable progress."""
+    """Metric stream -> time-series points, with rejects set aside and resumable progress.
+
+    ``sink`` chooses where accepted points go: ``"table"`` (a Parquet point table in the job
+    folder), ``"points"`` (protocol lines in gzipped batches through ``transport``),
+    ``"documents"`` (one JSON document per point, bulk-indexed through ``transport``) or
+    ``"discard"``.  Any other name fails before an event is read.
+    """
 
-    def __init__(self, spark: SparkSession, job_dir: str):
+    def __init__(self, spark: SparkSession, job_dir: str, sink: str = "table", transport=None,
+                 index: str = "points"):
+        if sink not in POINT_SINKS:
+            raise ValueError(f"unknown sink {sink!r}; expected one of {POINT_SINKS}")
+        if sink in ("points", "documents") and transport is None:
+            raise ValueError(f"sink {sink!r} needs a transport")
         self.spark = spark
+        self.sink, self.transport, self.index = sink, transport, index
         self.points_path = os.path.join(job_dir, "points")
         self.rejects_path = os.path.join(job_dir, "rejects")
+        self.requests_path = os.path.join(job_dir, "requests")
         self.checkpoint = os.path.join(job_dir, "checkpoint")
 
+    def _deliver(self, good: DataFrame, batch_id: int) -> None:
+        if self.sink == "table":
+            _write_batch(good, self.points_path, batch_id)
+        elif self.sink == "points":
+            report = line_protocol.write_point_batches(line_protocol.encode_lines(good), self.transport)
+            _write_batch(report, self.requests_path, batch_id)
+        elif self.sink == "documents":
+            docs = points.points_to_documents(good).withColumnRenamed("doc", "source")
+            lines = documents.bulk_index_lines(docs, self.index)
+            _write_batch(bulk.send_bulk_requests(lines, self.transport), self.requests_path, batch_id)
+
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         classified = points.classify_points(spread(batch)).persist()
         good, bad = points.split_writable(classified)
-        _write_batch(good, self.points_path, batch_id)
+        self._deliver(good, batch_id)
         _write_batch(bad, self.rejects_path, batch_id)
         classified.unpersist()
 
@@ -49,6 +76,10 @@ class PointsIngest:
     def points(self) -> DataFrame:
         return read_store(self.spark, self.points_path)
 
+    def requests(self) -> DataFrame:
+        """One row per request sent by the ``points`` or ``documents`` sink."""
+        return read_store(self.spark, self.requests_path)
+
     def rejects(self) -> DataFrame:
         return read_store(self.spark, self.rejects_path)
 

@@ -84,3 +84,24 @@ def test_echo_leaves_main_output_unchanged(spark, data_dir, capsys):
     loud.run(table_path(folder, "metric_log"), echo=True)
     key = lambda df: sorted(tuple(r) for r in df.select("stream", "partition", "offset", "time").collect())
     assert key(quiet.points()) == key(loud.points())
+
+
+def test_points_job_routes_to_each_sink(spark, data_dir):
+    from telemetra.sources.tables import table_path
+    from telemetra.streaming.jobs import PointsIngest
+
+    folder = os.path.join(data_dir, "sf0.001")
+    log_path = table_path(folder, "metric_log")
+    expected = points.writable_points(read_log(spark, folder, "metric_log")).count()
+    with pytest.raises(ValueError):
+        PointsIngest(spark, new_run_dir(spark, "test-bad-sink"), sink="InfluxDB")
+    for sink in ("points", "documents"):
+        run = new_run_dir(spark, f"test-sink-{sink}")
+        req = os.path.join(run, "bodies")
+        job = PointsIngest(spark, os.path.join(run, "job"), sink=sink, transport=FileTransport(req))
+        job.run(log_path)
+        assert job.requests().agg(F.sum("points" if sink == "points" else "actions")).first()[0] == expected
+        assert _bodies(req)
+    quiet = PointsIngest(spark, new_run_dir(spark, "test-discard"), sink="discard")
+    quiet.run(log_path)
+    assert quiet.rejects().count() > 0
