@@ -15,6 +15,7 @@ METRIC_STREAMS = ("plant-a/metrics", "plant-b/metrics")
 
 
 def all_logs(spark: SparkSession, folder: str, columns=None) -> DataFrame:
+    """The union of the four logs, each scan pruned to ``columns``."""
     frames = [log(spark, folder, name, spread_out=False) for name in LOG_TABLES]
     if columns:
         frames = [f.select(*columns) for f in frames]
@@ -25,21 +26,25 @@ def all_logs(spark: SparkSession, folder: str, columns=None) -> DataFrame:
 
 
 def stream_scan(spark: SparkSession, folder: str, stream: str = "plant-b/metrics") -> DataFrame:
+    """Every event of one stream, envelope unchanged; an unknown stream name reads as empty."""
     return pos.stream_scan(log(spark, folder, "metric_log", spread_out=False), stream)
 
 
 def stream_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stream partition of all logs: head, tail (next offset to write), events and ingest-time span."""
     return pos.stream_bounds(all_logs(spark, folder, ["stream", "partition", "offset", "ingest_ts"]))
 
 
 def read_from_position(spark: SparkSession, folder: str, reader_group: str = "points-writer",
                        streams=METRIC_STREAMS) -> DataFrame:
+    """Events of the given streams from a consumer group's saved start cut onward; partitions without a saved position from the head."""
     cut = pos.Cut.from_table(table(spark, folder, "reader_positions"), reader_group, streams)
     return pos.read_from_cut(log(spark, folder, "metric_log", spread_out=False), streams, cut)
 
 
 def bounded_replay(spark: SparkSession, folder: str, start_group: str = "audit-replay",
                    end_group: str = "points-writer", streams=METRIC_STREAMS) -> DataFrame:
+    """Events between one group's saved positions (start, inclusive) and another's (end, exclusive); partitions without an end are skipped."""
     positions = table(spark, folder, "reader_positions")
     start = pos.Cut.from_table(positions, start_group, streams)
     end = pos.Cut.from_table(positions, end_group, streams)
@@ -47,24 +52,29 @@ def bounded_replay(spark: SparkSession, folder: str, start_group: str = "audit-r
 
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per consumer group and partition of the streams it reads: saved position, tail, pending events, position beyond tail."""
     return logstats.consumer_lag(all_logs(spark, folder, ["stream", "partition", "offset"]),
                                  table(spark, folder, "reader_positions"))
 
 
 def partition_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Events, payload bytes, share of the stream and largest payload per partition, to spot hot partitions."""
     return logstats.partition_load(all_logs(spark, folder, ["stream", "partition", "payload"]))
 
 
 def envelope_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Envelope checks per partition: repeated positions, ingest-time regressions, null and empty payloads."""
     return logstats.envelope_validation(all_logs(spark, folder))
 
 
 def replayed_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Payloads written at two or more offsets of one partition (producer retries)."""
     return logstats.replayed_payloads(all_logs(spark, folder))
 
 
 def time_to_position(spark: SparkSession, folder: str,
                      at: datetime = datetime(2026, 3, 10, tzinfo=timezone.utc)) -> DataFrame:
+    """A start cut for a wall-clock moment: per partition the first offset ingested at or after it, else the tail."""
     return pos.time_to_position(all_logs(spark, folder, ["stream", "partition", "offset", "ingest_ts"]), at)
 
 

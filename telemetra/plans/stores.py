@@ -40,18 +40,21 @@ def points_ingest(spark: SparkSession, folder: str, stream: str = "plant-a/metri
 
 
 def tag_rows_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows job run as a stream: SQL rows stored, undecodable events quarantined."""
     job = jobs.TagRowsIngest(spark, new_run_dir(spark, "tag-rows-ingest"))
     job.run(table_path(folder, "tag_log"))
     return job.rows().select(*POSITION, "time", "tagname", "devicename", "deviceid", "value", "success")
 
 
 def documents_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents job run as a stream: index created if absent, every accepted event indexed."""
     job = jobs.DocumentsIngest(spark, new_run_dir(spark, "documents-ingest"))
     job.run(table_path(folder, "doc_log"))
     return job.documents().select(*POSITION, "source", "id", "t", "v")
 
 
 def report_readings_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The report job run as a stream: readings stored as rows in seven-day chunks."""
     job = jobs.ReportReadingsIngest(spark, new_run_dir(spark, "report-readings-ingest"),
                                     table(spark, folder, "racks"))
     job.run(table_path(folder, "report_log"))
@@ -59,6 +62,7 @@ def report_readings_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_stream_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """A byte-exact streaming copy of the metric log into an archive folder, read back."""
     run = new_run_dir(spark, "raw-archive")
     archive = os.path.join(run, "archive")
     jobs.archive_raw(spark, table_path(folder, "metric_log"), archive, os.path.join(run, "checkpoint"))
@@ -66,6 +70,7 @@ def raw_stream_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_reject_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Running reject counts per partition and reason, kept as streaming state."""
     run = new_run_dir(spark, "reject-monitor")
     out = os.path.join(run, "counts")
     jobs.reject_monitor(spark, table_path(folder, "metric_log"), out, os.path.join(run, "checkpoint"))
@@ -88,18 +93,21 @@ def _chunked_table(spark: SparkSession, folder: str) -> str:
 
 
 def write_time_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """Time-series rows stored in seven-day chunks (a repeated batch rewritten in place), read back."""
     return chunked.read_table(spark, _chunked_table(spark, folder))
 
 
 def read_time_range_chunks(spark: SparkSession, folder: str,
                            start: datetime = datetime(2026, 3, 5, tzinfo=timezone.utc),
                            end: datetime = datetime(2026, 3, 8, tzinfo=timezone.utc)) -> DataFrame:
+    """A time range read from the chunked table, opening only overlapping chunks."""
     return chunked.read_time_range(spark, _chunked_table(spark, folder), start, end)
 
 
 def drop_expired_chunks(spark: SparkSession, folder: str,
                         now: datetime = datetime(2026, 3, 15, tzinfo=timezone.utc),
                         retention: timedelta = timedelta(days=2)) -> DataFrame:
+    """The chunked table after two-day retention: expired chunks deleted, the boundary chunk rewritten."""
     path = _chunked_table(spark, folder)
     chunked.drop_expired_chunks(spark, path, now - retention)
     return chunked.read_table(spark, path)
@@ -111,6 +119,7 @@ def _projected_docs(spark, folder) -> DataFrame:
 
 
 def replace_index(spark: SparkSession, folder: str, split_at: datetime = SPLIT_AT) -> DataFrame:
+    """A second load into an index in append mode and in replace mode, both indexes returned."""
     docs = _projected_docs(spark, folder)
     first = docs.where(F.col("ingest_ts") < F.lit(split_at)).drop("ingest_ts")
     second = docs.where(F.col("ingest_ts") >= F.lit(split_at)).drop("ingest_ts")
@@ -127,6 +136,7 @@ def replace_index(spark: SparkSession, folder: str, split_at: datetime = SPLIT_A
 
 
 def document_id_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents indexed twice under position-derived ids; the replay overwrites."""
     docs = _projected_docs(spark, folder).select(
         doc_ops.position_id().alias("doc_id"), "source", "id", "t", "v")
     index = DocumentIndex(spark, os.path.join(new_run_dir(spark, "index-upsert"), "index"))
@@ -137,12 +147,14 @@ def document_id_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bulk_request_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """Bulk index requests cut per partition by action count, bytes and age; one row per request sent."""
     lines = doc_plans.bulk_index_lines(spark, folder)
     transport = FileTransport(os.path.join(new_run_dir(spark, "bulk"), "requests"))
     return bulk.send_bulk_requests(lines, transport)
 
 
 def point_write_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Protocol lines sent in gzipped batches of up to 5,000 points; one row per request sent."""
     lines = point_plans.line_protocol_encode(spark, folder)
     transport = FileTransport(os.path.join(new_run_dir(spark, "line-protocol"), "requests"))
     return line_protocol.write_point_batches(lines, transport)
@@ -177,6 +189,7 @@ def jdbc_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tag_rows_upsert(spark: SparkSession, folder: str, split_at: datetime = SPLIT_AT) -> DataFrame:
+    """SQL rows kept once per device, tag and second, the latest event winning, loaded in two halves."""
     rows = tag_ops.tags_to_rows(log(spark, folder, "tag_log"), keep=("ingest_ts",))
     rows = rows.select("deviceid", "tagname", "time", "devicename", "value", "success",
                        F.struct("ingest_ts", "partition", "offset").alias("_order"))
@@ -188,6 +201,7 @@ def tag_rows_upsert(spark: SparkSession, folder: str, split_at: datetime = SPLIT
 
 
 def point_store_upsert(spark: SparkSession, folder: str, split_at: datetime = SPLIT_AT) -> DataFrame:
+    """A merged point table updated in place by a later batch (applied twice), read back."""
     pts = point_plans.writable_points_with_order(spark, folder)
     store = PointStore(spark, os.path.join(new_run_dir(spark, "point-store"), "store"))
     store.upsert(pts.where(F.col("ingest_ts") < F.lit(split_at)))
