@@ -15,14 +15,21 @@ from telemetra.sinks import line_protocol
 
 METRICS = "metric_log"
 
+# The stream the points job ingests; reports over the point store read that job's points.
+POINTS_STREAM = "plant-a/metrics"
+
 
 def _classified(spark, folder) -> DataFrame:
     return points.classify_points(log(spark, folder, METRICS))
 
 
-def writable_points_with_order(spark: SparkSession, folder: str) -> DataFrame:
-    """Writable points of the whole metric log, with ingest_ts for write ordering."""
-    c = _classified(spark, folder)
+def writable_points_with_order(spark: SparkSession, folder: str, stream: str | None = None) -> DataFrame:
+    """Writable points of the metric log (of one stream when given), with ingest_ts for write
+    ordering: the rows the points job stores."""
+    metrics = log(spark, folder, METRICS)
+    if stream is not None:
+        metrics = metrics.where(F.col("stream") == F.lit(stream))
+    c = points.classify_points(metrics)
     return (c.where(F.col("reason").isNull() & F.col("write_reason").isNull())
             .select(*points.POINT_OUTPUT, "ingest_ts"))
 
@@ -82,8 +89,8 @@ def tag_field_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.tag_field_conflicts(json_to_points(spark, folder))
 
 
-def _writable(spark, folder) -> DataFrame:
-    return writable_points_with_order(spark, folder)
+def _writable(spark, folder, stream: str = POINTS_STREAM) -> DataFrame:
+    return writable_points_with_order(spark, folder, stream)
 
 
 def series_cardinality(spark: SparkSession, folder: str) -> DataFrame:

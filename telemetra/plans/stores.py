@@ -166,10 +166,10 @@ def route_points(spark: SparkSession, folder: str, sink: str = "documents") -> D
         raise ValueError(f"unknown sink {sink!r}")
     if sink == "documents":
         return point_plans.points_to_documents(spark, folder).withColumnRenamed("doc", "body")
-    lines = point_plans.line_protocol_encode(spark, folder)
+    lines = line_protocol.encode_lines(point_plans.writable_points_with_order(spark, folder))
     if sink == "points":
         return lines.select(*POSITION, F.col("line").alias("body"))
-    return lines.select(*POSITION, F.col("line").alias("body")).limit(0)
+    return lines.select(*POSITION, F.col("line").alias("body")).where(F.lit(False))
 
 
 def jdbc_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,7 +202,7 @@ def tag_rows_upsert(spark: SparkSession, folder: str, split_at: datetime = SPLIT
 
 def point_store_upsert(spark: SparkSession, folder: str, split_at: datetime = SPLIT_AT) -> DataFrame:
     """A merged point table updated in place by a later batch (applied twice), read back."""
-    pts = point_plans.writable_points_with_order(spark, folder)
+    pts = point_plans.writable_points_with_order(spark, folder, point_plans.POINTS_STREAM)
     store = PointStore(spark, os.path.join(new_run_dir(spark, "point-store"), "store"))
     store.upsert(pts.where(F.col("ingest_ts") < F.lit(split_at)))
     later = pts.where(F.col("ingest_ts") >= F.lit(split_at))

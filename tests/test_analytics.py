@@ -9,7 +9,7 @@ from telemetra.plans import rows as row_plans
 
 def test_approximate_reports_within_bounds(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
-    w = point_plans.writable_points_with_order(spark, folder).cache()
+    w = point_plans.writable_points_with_order(spark, folder, point_plans.POINTS_STREAM).cache()
     exact = {(r[0], r[1]): r[2] for r in w.where(F.col("tags")["host"].isNotNull())
              .groupBy("measurement", F.col("tags")["host"]).count().collect()}
     total = {}
@@ -44,7 +44,8 @@ def test_approximate_reports_within_bounds(spark, data_dir):
 
 def test_busiest_hosts_brute_force(spark, data_dir):
     folder = os.path.join(data_dir, "odd")
-    pts = point_plans.writable_points_with_order(spark, folder).select("measurement", "tags").collect()
+    pts = point_plans.writable_points_with_order(spark, folder, point_plans.POINTS_STREAM).select(
+        "measurement", "tags").collect()
     counts, totals = {}, {}
     for r in pts:
         totals[r[0]] = totals.get(r[0], 0) + 1
