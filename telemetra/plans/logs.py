@@ -9,20 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from telemetra.operators import logstats
 from telemetra.plans.common import log, table
 from telemetra.sources import positions as pos
-from telemetra.sources.tables import LOG_TABLES, as_envelope
+from telemetra.sources.tables import read_all_logs
 
 METRIC_STREAMS = ("plant-a/metrics", "plant-b/metrics")
 
 
 def all_logs(spark: SparkSession, folder: str, columns=None) -> DataFrame:
     """The union of the four logs, each scan pruned to ``columns``."""
-    frames = [log(spark, folder, name, spread_out=False) for name in LOG_TABLES]
-    if columns:
-        frames = [f.select(*columns) for f in frames]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return read_all_logs(spark, folder, columns)
 
 
 def stream_scan(spark: SparkSession, folder: str, stream: str = "plant-b/metrics") -> DataFrame:

@@ -18,7 +18,7 @@ from telemetra.plans import documents as doc_plans
 from telemetra.plans import points as point_plans
 from telemetra.plans.common import log, table
 from telemetra.schemas import POSITION
-from telemetra.session import new_run_dir, prepare_session, work_root
+from telemetra.session import new_run_dir, prepare_session
 from telemetra.sinks import bulk, chunked, jdbc, line_protocol
 from telemetra.sinks.document_index import DocumentIndex
 from telemetra.sinks.keyed import KeyedTable

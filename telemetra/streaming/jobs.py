@@ -21,7 +21,8 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
 
 
-def read_store(spark: SparkSession, path: str, schema_like: DataFrame | None = None) -> DataFrame:
+def read_store(spark: SparkSession, path: str) -> DataFrame:
+    """A store written batch by batch, without its batch column."""
     return spark.read.parquet(path).drop("batch")
 
 

@@ -1,8 +1,6 @@
 import json
-import os
 from datetime import datetime, timezone
 
-from pyspark.sql import functions as F
 
 from telemetra.operators import documents, reports
 
