@@ -105,3 +105,31 @@ def test_points_job_routes_to_each_sink(spark, data_dir):
     quiet = PointsIngest(spark, new_run_dir(spark, "test-discard"), sink="discard")
     quiet.run(log_path)
     assert quiet.rejects().count() > 0
+
+
+def test_rows_job_appends_over_jdbc(spark, data_dir):
+    import uuid
+
+    from telemetra.sinks import jdbc
+    from telemetra.sources.tables import table_path
+    from telemetra.streaming.jobs import TagRowsIngest
+
+    folder = os.path.join(data_dir, "sf0.001")
+    url = f"jdbc:derby:memory:rows_{uuid.uuid4().hex[:8]};create=true"
+    conn = spark.sparkContext._jvm.java.sql.DriverManager.getConnection(url)
+    try:
+        conn.createStatement().execute(
+            'CREATE TABLE tag_rows ("time" TIMESTAMP, "tagname" CLOB, "devicename" CLOB, '
+            '"deviceid" CLOB, "value" DOUBLE, "success" BOOLEAN)')
+    finally:
+        conn.close()
+    with pytest.raises(ValueError):
+        jdbc.append_rows(spark.range(1).selectExpr("id AS value"), url, "missing_table")
+    job = TagRowsIngest(spark, new_run_dir(spark, "test-jdbc"), jdbc_url=url, jdbc_table="tag_rows")
+    job.run(table_path(folder, "tag_log"))
+    stored = jdbc.read_rows(spark, url, "tag_rows")
+    rows = job.rows()
+    assert stored.count() == rows.count() > 0
+    total = lambda df: round(df.agg(F.sum("value")).first()[0], 6)
+    assert total(stored) == total(rows)
+    assert rows.count() + job.quarantine().count() == read_log(spark, folder, "tag_log").count()
