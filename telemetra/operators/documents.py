@@ -110,3 +110,11 @@ def position_id() -> Column:
     """Document id from the stream position: 'stream/partition/offset'."""
     return F.concat_ws("/", F.col("stream"), F.col("partition").cast("string"),
                        F.col("offset").cast("string"))
+
+
+def position_bucket(doc_id: Column, block: int = 1 << 20) -> Column:
+    """Bucket of a position-derived id ('stream/partition/offset'): stream, partition and offset
+    block, so documents of one stretch of a partition share a bucket."""
+    offset = F.regexp_extract(doc_id, r"([0-9]+)$", 1).cast("long")
+    return F.concat(F.regexp_extract(doc_id, r"^(.*)/[0-9]+$", 1), F.lit("/"),
+                    F.floor(offset / F.lit(block)).cast("string"))

@@ -141,8 +141,9 @@ def document_id_upsert(spark: SparkSession, folder: str) -> DataFrame:
         doc_ops.position_id().alias("doc_id"), "source", "id", "t", "v")
     index = DocumentIndex(spark, os.path.join(new_run_dir(spark, "index-upsert"), "index"))
     index.create_if_absent(doc_ops.DEFAULT_MAPPING)
-    index.upsert(docs)
-    index.upsert(docs)  # a replay after a lost checkpoint overwrites
+    bucket = doc_ops.position_bucket(F.col("doc_id"))
+    index.upsert(docs, bucket=bucket)
+    index.upsert(docs, bucket=bucket)  # a replay after a lost checkpoint overwrites
     return index.read().select("doc_id", "source", "id", "t", "v")
 
 

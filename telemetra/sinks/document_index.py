@@ -4,7 +4,7 @@
 ``<root>/gen-<n>/`` and ``<root>/CURRENT`` names the live one.  Replacing the index starts a new
 generation (the old one is left for its owner to remove); appends go into the live generation,
 one ``batch=`` folder per micro-batch so a repeated batch replaces its own documents; upserts by
-document id write a new generation holding one document per id.
+document id keep one document per id and rewrite only the id buckets they touch.
 """
 
 from __future__ import annotations
@@ -62,24 +62,32 @@ class DocumentIndex:
         (docs.withColumn("batch", F.lit(int(batch_id))).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self._path()))
 
-    def upsert(self, docs: DataFrame, id_column: str = "doc_id") -> None:
-        """Index documents under explicit ids: a document with a known id overwrites it."""
-        current = self.read()
-        new = docs.withColumn("_rank", F.lit(1))
-        if current is not None:
-            old = current.join(docs.select(id_column), id_column, "left_anti").withColumn("_rank", F.lit(0))
-            merged = old.unionByName(new, allowMissingColumns=True)
+    def upsert(self, docs: DataFrame, id_column: str = "doc_id", bucket=None) -> None:
+        """Index documents under explicit ids: a document with a known id overwrites it.
+
+        Documents are stored in ``bucket=`` folders (``bucket`` is a column expression over the
+        documents; by default a hash of the id).  An upsert rewrites only the buckets its documents
+        fall in, so with position-derived ids a new micro-batch touches only the newest buckets.
+        """
+        bucket = F.pmod(F.xxhash64(F.col(id_column)), F.lit(256)) if bucket is None else bucket
+        new = docs.withColumn("bucket", bucket.cast("string")).withColumn("_rank", F.lit(1))
+        touched = [r[0] for r in new.select("bucket").distinct().collect()]
+        path = self._path()
+        if fs.exists(self.spark, path):
+            current = self.spark.read.parquet(path).where(F.col("bucket").isin(touched))
+            merged = current.withColumn("_rank", F.lit(0)).unionByName(new, allowMissingColumns=True)
         else:
             merged = new
+        others = [c for c in new.columns if c not in (id_column, "_rank")]
         latest = (merged.groupBy(id_column)
-                  .agg(F.max_by(F.struct(*[c for c in docs.columns if c != id_column]), F.col("_rank")).alias("_d"))
+                  .agg(F.max_by(F.struct(*others), F.col("_rank")).alias("_d"))
                   .select(id_column, "_d.*"))
-        mapping = self.mapping()
-        self._start_generation(mapping)
-        latest.withColumn("batch", F.lit(0)).write.mode("append").partitionBy("batch").parquet(self._path())
+        latest = latest.checkpoint(eager=True) if fs.exists(self.spark, path) else latest
+        (latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(path))
 
     def read(self) -> DataFrame | None:
         path = self._path()
         if not fs.exists(self.spark, path):
             return None
-        return self.spark.read.parquet(path).drop("batch")
+        return self.spark.read.parquet(path).drop("batch", "bucket")

@@ -133,3 +133,21 @@ def test_rows_job_appends_over_jdbc(spark, data_dir):
     total = lambda df: round(df.agg(F.sum("value")).first()[0], 6)
     assert total(stored) == total(rows)
     assert rows.count() + job.quarantine().count() == read_log(spark, folder, "tag_log").count()
+
+
+def test_index_upsert_overwrites_by_id(spark):
+    from telemetra.operators.documents import DEFAULT_MAPPING, position_bucket
+    from telemetra.sinks.document_index import DocumentIndex
+
+    index = DocumentIndex(spark, os.path.join(new_run_dir(spark, "test-upsert"), "ix"))
+    assert index.create_if_absent(DEFAULT_MAPPING) and not index.create_if_absent(DEFAULT_MAPPING)
+    cols = "doc_id string, source string, id string, v float"
+    first = spark.createDataFrame([("s/0/1", "{}", "a", 1.0), ("s/0/2", "{}", "b", 2.0),
+                                   ("s/1/5000000", "{}", "c", 3.0)], cols)
+    index.upsert(first, bucket=position_bucket(F.col("doc_id")))
+    index.upsert(spark.createDataFrame([("s/0/2", "{}", "b", 9.0)], cols), bucket=position_bucket(F.col("doc_id")))
+    got = {r["doc_id"]: r["v"] for r in index.read().collect()}
+    assert got == {"s/0/1": 1.0, "s/0/2": 9.0, "s/1/5000000": 3.0}
+    with pytest.raises(ValueError):
+        index.replace({"id": "keyword", "t": "Float"})
+    assert index.read().count() == 3
