@@ -95,10 +95,13 @@ def drop_expired_chunks(spark: SparkSession, path: str, cutoff: datetime,
             fs.delete_dir(spark, os.path.join(path, name))
             dropped.append(start)
         elif start_ts < cutoff:
+            # Write the kept rows beside the table first, then swap folders: a crash at any point
+            # leaves either the old chunk or the new one in place.
+            staging = os.path.join(path, "_rewrite", name)
             kept = (read_chunked(spark, path).where(F.col("chunk_day") == start)
-                    .where(F.col("time") >= F.lit(cutoff)))
-            kept = kept.checkpoint(eager=True)
+                    .where(F.col("time") >= F.lit(cutoff)).drop("chunk_day"))
+            kept.write.mode("errorifexists").partitionBy("batch").parquet(staging)
             fs.delete_dir(spark, os.path.join(path, name))
-            (kept.write.mode("append").partitionBy("chunk_day", "batch").parquet(path))
+            fs.rename(spark, staging, os.path.join(path, name))
             rewritten.append(start)
     return {"dropped": dropped, "rewritten": rewritten, "cutoff_day": cut_day}

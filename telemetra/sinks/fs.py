@@ -55,3 +55,10 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 def delete_dir(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.delete(p, True)
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> None:
+    fs, p = _fs(spark, src)
+    _, q = _fs(spark, dst)
+    if not fs.rename(p, q):
+        raise IOError(f"could not move {src} to {dst}")

@@ -70,9 +70,9 @@ class PointsIngest:
         classified.unpersist()
 
     def run(self, log_path: str, streams=None, start="head", echo=False, trigger_seconds=None,
-            max_files_per_batch: int = 1000):
+            max_files_per_batch: int = 1000, end=None):
         return run_log_job(self.spark, log_path, self.checkpoint, self._process, streams, start,
-                           echo, trigger_seconds, max_files_per_batch)
+                           echo, trigger_seconds, max_files_per_batch, end)
 
     def points(self) -> DataFrame:
         return read_store(self.spark, self.points_path)

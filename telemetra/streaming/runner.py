@@ -16,7 +16,7 @@ from telemetra.functions.text import decode_utf8
 from telemetra.schemas import ENVELOPE, POSITION
 from telemetra.session import prepare_session
 from telemetra.sinks import fs
-from telemetra.sources.positions import Cut, start_condition, tail_cut
+from telemetra.sources.positions import Cut, end_condition, start_condition, tail_cut
 from telemetra.sources.tables import as_envelope
 
 
@@ -67,13 +67,14 @@ MAX_FILES_PER_BATCH = 1000
 
 def run_log_job(spark: SparkSession, log_path: str, checkpoint: str, process_batch,
                 streams=None, start="head", echo: bool = False, trigger_seconds: float | None = None,
-                max_files_per_batch: int = MAX_FILES_PER_BATCH):
+                max_files_per_batch: int = MAX_FILES_PER_BATCH, end: Cut | None = None):
     """Run ``process_batch(batch_df, batch_id)`` over the log from its saved progress.
 
     With ``trigger_seconds`` the job runs continuously on that interval and the handle is
     returned; otherwise it processes everything available now and returns after it stops.
     ``echo`` starts a side query printing each raw event's text to the console; it does not touch
-    what the main flow writes.
+    what the main flow writes.  ``end`` bounds the read at an end cut (exclusive; partitions
+    without an end position are skipped), so a replay between two cuts stops by itself.
     """
     prepare_session(spark)
     cut = resolve_start(spark, log_path, checkpoint, start, streams)
@@ -82,6 +83,8 @@ def run_log_job(spark: SparkSession, log_path: str, checkpoint: str, process_bat
         src = src.where(F.col("stream").isin(list(streams)))
     if cut is not None:
         src = src.where(start_condition(cut))
+    if end is not None:
+        src = src.where(end_condition(end))
     writer = src.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process_batch)
     writer = (writer.trigger(processingTime=f"{trigger_seconds} seconds") if trigger_seconds
               else writer.trigger(availableNow=True))
