@@ -56,9 +56,12 @@ def busiest_hosts(points: DataFrame, top: int = 10) -> DataFrame:
     """Top hosts by point count per measurement (ties by host text), with their share."""
     per_host = points.groupBy("measurement", _tag("host").alias("host")).agg(F.count(F.lit(1)).alias("points"))
     totals = per_host.groupBy("measurement").agg(F.sum("points").alias("_total"))
-    w = Window.partitionBy("measurement").orderBy(F.col("points").desc(), F.col("host").asc())
-    ranked = (per_host.where(F.col("host").isNotNull())
-              .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top))
+    # Points without a host rank after every host, so they never take a top place; filtering them
+    # out only after ranking keeps both branches on the same aggregated input.
+    w = Window.partitionBy("measurement").orderBy(F.col("host").isNull(), F.col("points").desc(),
+                                                  F.col("host").asc())
+    ranked = (per_host.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
+              .where(F.col("host").isNotNull()))
     return (ranked.join(totals, "measurement")
             .select("measurement", F.col("rank").cast("int").alias("rank"), "host", "points",
                     (F.col("points") / F.col("_total")).alias("share")))

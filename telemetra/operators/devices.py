@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetra.functions.timecols import MICROS_PER_HOUR, utc_date
+from telemetra.operators.running import prefix_max_before
 
 _ORDER = ["ingest_ts", "partition", "offset"]
 
@@ -26,25 +27,15 @@ def device_outage_intervals(rows: DataFrame, block_micros: int = MICROS_PER_HOUR
 
     Rows are ordered by (time, ingest_ts, partition, offset).  A failed row belongs to the run
     opened after the latest successful row before it, so runs are grouped by that success's
-    order key.  The "latest success so far" is a prefix maximum computed per device and time block
-    (bounded window partitions, so one busy device never becomes one task) plus a carry from a
-    small per-block summary.
+    order key, found as a blocked prefix maximum (bounded window partitions per device and hour,
+    so one busy device never becomes one task).
     """
     r = (rows.where(F.col("deviceid").isNotNull())
          .withColumn("_failed", ~F.coalesce(F.col("success"), F.lit(False)))
-         .withColumn("_o", F.struct("time", *_ORDER))
-         .withColumn("_blk", F.coalesce(F.floor(F.unix_micros("time") / F.lit(block_micros)),
-                                        F.lit(-(2 ** 62)).cast("long"))))
-    ok_order = F.when(~F.col("_failed"), F.col("_o"))
-    per_block = r.groupBy("deviceid", "_blk").agg(F.max(ok_order).alias("_bmax"))
-    wb = Window.partitionBy("deviceid").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_block.select("deviceid", "_blk", F.max("_bmax").over(wb).alias("_carry"))
-    wr = (Window.partitionBy("deviceid", "_blk").orderBy("_o")
-          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    failed = (r.withColumn("_within", F.max(ok_order).over(wr))
-              .where(F.col("_failed"))
-              .join(carry, ["deviceid", "_blk"], "left")
-              .withColumn("_island", F.greatest("_within", "_carry")))
+         .withColumn("_o", F.struct("time", *_ORDER)))
+    block = F.coalesce(F.floor(F.unix_micros("time") / F.lit(block_micros)), F.lit(-(2 ** 62)).cast("long"))
+    r = prefix_max_before(r, ["deviceid"], block, "_o", F.when(~F.col("_failed"), F.col("_o")), "_island")
+    failed = r.where(F.col("_failed"))
     return (failed.groupBy("deviceid", "_island")
             .agg(F.min("_o").alias("_s"), F.max("_o").alias("_e"), F.count(F.lit(1)).alias("failures"))
             .select("deviceid", F.col("_s.partition").alias("start_partition"),
