@@ -1,41 +1,73 @@
 """Streaming point merge that keeps state only for a bounded lateness.
 
-Points are grouped by measurement, tag set and time under a watermark on the point time; a group
-is emitted once the watermark passes it and its state is dropped, so a point arriving later than
-the allowed lateness behind the newest time seen is discarded instead of merged.
+Each point key (measurement, tag set, time) is a group with state: the merged fields and flags
+with the write order that set each one, and the number of writes.  A group is emitted once the
+watermark (the newest point time seen minus the allowed lateness) passes its time, and its state
+is dropped.  A point arriving for a time the watermark has already passed finds no open group and
+is discarded instead of merged.
 """
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from telemetra.operators.store import series_key
 
-from telemetra.operators.store import series_key, write_order
+_OUT = ("measurement string, tags_json string, time_ms long, fields_json string, "
+        "flags_json string, writes long")
+_STATE = "merged string"
 
 
-def _latest_per_key(entries, kind: str):
-    mine = F.filter(entries, lambda e: e["kind"] == kind)
-    winners = F.filter(mine, lambda e: ~F.exists(mine, lambda o: (o["key"] == e["key"]) & (o["order"] > e["order"])))
-    return winners
+def _merge_group(key, frames, state):
+    measurement, tags_json, time_ms = key
+    if state.hasTimedOut:
+        merged = json.loads(state.get[0])
+        state.remove()
+        yield pd.DataFrame([{
+            "measurement": measurement, "tags_json": tags_json, "time_ms": time_ms,
+            "fields_json": json.dumps({k: v for k, (_, v) in merged["f"].items()}),
+            "flags_json": json.dumps({k: v for k, (_, v) in merged["b"].items()}),
+            "writes": merged["w"]}])
+        return
+    watermark = state.getCurrentWatermarkMs()
+    if not state.exists and time_ms < watermark:
+        for _ in frames:
+            pass  # later than the allowed lateness: dropped
+        return
+    merged = json.loads(state.get[0]) if state.exists else {"f": {}, "b": {}, "w": 0}
+    for pdf in frames:
+        for order, fields, flags in zip(pdf["order_json"], pdf["fields_json"], pdf["flags_json"]):
+            order = json.loads(order)
+            for part, values in (("f", json.loads(fields)), ("b", json.loads(flags))):
+                for k, v in values.items():
+                    if k not in merged[part] or merged[part][k][0] < order:
+                        merged[part][k] = [order, v]
+            merged["w"] += 1
+    state.update((json.dumps(merged),))
+    state.setTimeoutTimestamp(max(int(time_ms), int(watermark)))
 
 
 def bounded_lateness_merge(points: DataFrame, lateness: str = "1 second") -> DataFrame:
-    """Merged points (as in the store's overwrite rule) from a point stream with a watermark."""
-    entry_t = "struct<order:struct<ingest_ts:timestamp,partition:int,offset:bigint>,kind:string,key:string,d:double,b:boolean>"
-    f = F.transform(F.map_entries("fields"), lambda e: F.struct(
-        write_order().alias("order"), F.lit("f").alias("kind"), e["key"].alias("key"),
-        e["value"].alias("d"), F.lit(None).cast("boolean").alias("b")))
-    b = F.transform(F.map_entries("flags"), lambda e: F.struct(
-        write_order().alias("order"), F.lit("b").alias("kind"), e["key"].alias("key"),
-        F.lit(None).cast("double").alias("d"), e["value"].alias("b")))
-    rows = points.select("measurement", series_key(F.col("tags")).alias("_series"), "time",
-                         F.concat(f.cast(f"array<{entry_t}>"), b.cast(f"array<{entry_t}>")).alias("_e"))
-    grouped = (rows.withWatermark("time", lateness)
-               .groupBy("measurement", "_series", "time")
-               .agg(F.flatten(F.collect_list("_e")).alias("_e"), F.count(F.lit(1)).alias("writes")))
-    fields = F.map_from_entries(F.transform(_latest_per_key(F.col("_e"), "f"),
-                                            lambda e: F.struct(e["key"], e["d"])))
-    flags = F.map_from_entries(F.transform(_latest_per_key(F.col("_e"), "b"),
-                                           lambda e: F.struct(e["key"], e["b"])))
-    return grouped.select("measurement", F.map_from_entries("_series").alias("tags"), "time",
-                          fields.alias("fields"), flags.alias("flags"), "writes")
+    """Merged points (the store's overwrite rule) from a point stream, holding state for at most
+    ``lateness`` behind the newest point time and dropping points later than that."""
+    keyed = points.select(
+        "time", "measurement",
+        F.to_json(F.map_from_entries(series_key(F.col("tags")))).alias("tags_json"),
+        F.unix_millis("time").alias("time_ms"),
+        F.to_json(F.array(F.unix_micros("ingest_ts"), F.col("partition").cast("long"),
+                          F.col("offset"))).alias("order_json"),
+        F.to_json("fields").alias("fields_json"), F.to_json("flags").alias("flags_json"))
+    merged = (keyed.withWatermark("time", lateness)
+              .groupBy("measurement", "tags_json", "time_ms")
+              .applyInPandasWithState(_merge_group, _OUT, _STATE, "append",
+                                      GroupStateTimeout.EventTimeTimeout))
+    return merged.select(
+        "measurement", F.from_json("tags_json", "map<string,string>").alias("tags"),
+        F.timestamp_millis("time_ms").alias("time"),
+        F.from_json("fields_json", "map<string,double>").alias("fields"),
+        F.from_json("flags_json", "map<string,boolean>").alias("flags"), "writes")
