@@ -39,16 +39,33 @@ def points_ingest(spark: SparkSession, folder: str, stream: str = "plant-a/metri
     return job.points().select(*point_ops.POINT_OUTPUT)
 
 
+def _derby_tag_table(spark: SparkSession) -> str:
+    """An empty SQL row table in an in-process Derby database (stand-in for the production
+    server, which is reached with the same JDBC writer); returns its URL."""
+    url = f"jdbc:derby:memory:telemetra_{uuid.uuid4().hex[:10]};create=true"
+    ddl = ('CREATE TABLE tag_rows ("time" TIMESTAMP, "tagname" CLOB, '
+           '"devicename" CLOB, "deviceid" CLOB, "value" DOUBLE, "success" BOOLEAN)')
+    conn = spark.sparkContext._jvm.java.sql.DriverManager.getConnection(url)
+    try:
+        conn.createStatement().execute(ddl)
+    finally:
+        conn.close()
+    return url
+
+
 def tag_rows_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The rows job run as a stream: SQL rows stored, undecodable events quarantined."""
-    job = jobs.TagRowsIngest(spark, new_run_dir(spark, "tag-rows-ingest"))
+    job = jobs.TagRowsIngest(spark, new_run_dir(spark, "tag-rows-ingest"),
+                             jdbc_url=_derby_tag_table(spark), jdbc_table="tag_rows")
     job.run(table_path(folder, "tag_log"))
     return job.rows().select(*POSITION, "time", "tagname", "devicename", "deviceid", "value", "success")
 
 
 def documents_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The documents job run as a stream: index created if absent, every accepted event indexed."""
-    job = jobs.DocumentsIngest(spark, new_run_dir(spark, "documents-ingest"))
+    run = new_run_dir(spark, "documents-ingest")
+    job = jobs.DocumentsIngest(spark, run, transport=FileTransport(os.path.join(run, "bodies")),
+                               index_name="plant-a-events")
     job.run(table_path(folder, "doc_log"))
     return job.documents().select(*POSITION, "source", "id", "t", "v")
 
@@ -176,14 +193,7 @@ def route_points(spark: SparkSession, folder: str, sink: str = "documents") -> D
 def jdbc_append(spark: SparkSession, folder: str) -> DataFrame:
     """SQL rows appended to a relational table (an in-process Derby database stands in for the
     production server) and read back."""
-    url = f"jdbc:derby:memory:telemetra_{uuid.uuid4().hex[:10]};create=true"
-    ddl = ('CREATE TABLE tag_rows ("time" TIMESTAMP, "tagname" CLOB, '
-           '"devicename" CLOB, "deviceid" CLOB, "value" DOUBLE, "success" BOOLEAN)')
-    conn = spark.sparkContext._jvm.java.sql.DriverManager.getConnection(url)
-    try:
-        conn.createStatement().execute(ddl)
-    finally:
-        conn.close()
+    url = _derby_tag_table(spark)
     rows = tag_ops.tags_to_rows(log(spark, folder, "tag_log")).drop(*POSITION)
     jdbc.append_rows(rows, url, "tag_rows")
     return jdbc.read_rows(spark, url, "tag_rows")

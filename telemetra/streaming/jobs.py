@@ -120,19 +120,29 @@ class TagRowsIngest:
 
 
 class DocumentsIngest:
-    """Event stream -> documents in the index (created with its mapping if absent)."""
+    """Event stream -> documents in the index (created with its mapping if absent).
 
-    def __init__(self, spark: SparkSession, job_dir: str, mapping: dict = documents.DEFAULT_MAPPING):
+    With a ``transport``, accepted documents are also sent as bulk index requests (no id, so a
+    producer retry becomes a separate document) to a search service named ``index_name``.
+    """
+
+    def __init__(self, spark: SparkSession, job_dir: str, mapping: dict = documents.DEFAULT_MAPPING,
+                 transport=None, index_name: str = "events"):
         self.spark = spark
         self.index = DocumentIndex(spark, os.path.join(job_dir, "index"))
         self.rejects_path = os.path.join(job_dir, "rejects")
+        self.requests_path = os.path.join(job_dir, "requests")
         self.checkpoint = os.path.join(job_dir, "checkpoint")
         self.mapping = documents.validate_mapping(mapping)
+        self.transport, self.index_name = transport, index_name
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         c = documents.classify_documents(spread(batch), self.mapping).persist()
         ok = c.where(F.col("reason").isNull()).select(*POSITION, "source", *self.mapping.keys())
         self.index.append(ok, batch_id)
+        if self.transport is not None:
+            lines = documents.bulk_index_lines(ok, self.index_name)
+            _write_batch(bulk.send_bulk_requests(lines, self.transport), self.requests_path, batch_id)
         _write_batch(c.where(F.col("reason").isNotNull()).select(*POSITION, "reason", "payload"),
                      self.rejects_path, batch_id)
         c.unpersist()
@@ -145,6 +155,10 @@ class DocumentsIngest:
     def documents(self) -> DataFrame:
         return self.index.read()
 
+    def requests(self) -> DataFrame:
+        """One row per bulk request sent (with a transport)."""
+        return read_store(self.spark, self.requests_path)
+
     def rejects(self) -> DataFrame:
         return read_store(self.spark, self.rejects_path)
 
