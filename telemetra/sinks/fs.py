@@ -62,3 +62,8 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
     _, q = _fs(spark, dst)
     if not fs.rename(p, q):
         raise IOError(f"could not move {src} to {dst}")
+
+
+def mkdirs(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)

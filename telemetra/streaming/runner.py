@@ -28,6 +28,10 @@ def stream_source_path(path: str) -> str:
 
 
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A log folder as a stream of envelope rows.  A log that does not exist yet is created
+    empty, so a job can start before the first event arrives."""
+    if not fs.exists(spark, path):
+        fs.mkdirs(spark, path)
     reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
