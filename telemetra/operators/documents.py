@@ -8,12 +8,21 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from telemetra.functions.jsonv import as_string, is_json_number, number_truncated_to_long, variant_type
 from telemetra.functions.timecols import ms_in_range
 from telemetra.operators.parsing import parse_events
 from telemetra.schemas import POSITION
 
+# Indexed document with the default mapping.
+DOCUMENT = T.StructType([
+    T.StructField("stream", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()), T.StructField("source", T.StringType()),
+    T.StructField("id", T.StringType()), T.StructField("t", T.TimestampType()),
+    T.StructField("v", T.FloatType()),
+])
+
 # Mapping of the event index: mapped key -> index type.
 DEFAULT_MAPPING = {"id": "keyword", "t": "date", "v": "float"}
 

@@ -43,3 +43,15 @@ TAG_RECORD_FIELDS = [
 TAG_ROW_COLUMNS = ["time", "tagname", "devicename", "deviceid", "value", "success"]
 
 TIME_SERIES_ROW_COLUMNS = ["time", "remote_addr", "value", "metric_id", "rack_label", "context_id", "id"]
+
+TAG_ROW = T.StructType([
+    T.StructField("stream", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("time", T.TimestampType()),
+    T.StructField("tagname", T.StringType()),
+    T.StructField("devicename", T.StringType()),
+    T.StructField("deviceid", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("success", T.BooleanType()),
+])

@@ -7,10 +7,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from telemetra.operators import documents, points, reports, tags
-from telemetra.schemas import POSITION
-from telemetra.sinks import bulk, chunked, jdbc, line_protocol
+from telemetra.schemas import POINT, POSITION, REJECT, TAG_ROW
+from telemetra.sinks import bulk, chunked, fs, jdbc, line_protocol
 from telemetra.sinks.document_index import DocumentIndex
 from telemetra.sources.tables import spread
 from telemetra.streaming.runner import read_log_stream, run_log_job
@@ -21,13 +22,18 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """A store written batch by batch, without its batch column."""
-    return spark.read.parquet(path).drop("batch")
+def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A store written batch by batch, without its batch column; empty when nothing was written."""
+    if not fs.exists(spark, path) or not any(
+            name.startswith("batch=") for name in fs.list_dirs(spark, path)):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(path).drop("batch").select(*schema.fieldNames())
 
 
 POINT_SINKS = ("table", "points", "documents", "discard")
 
+READING_REJECT = T.StructType([*REJECT.fields[:3], T.StructField("pos", T.IntegerType()), *REJECT.fields[3:]])
+
 
 class PointsIngest:
     """Metric stream -> time-series points, with rejects set aside and resumable progress.
@@ -75,14 +81,15 @@ class PointsIngest:
                            echo, trigger_seconds, max_files_per_batch, end)
 
     def points(self) -> DataFrame:
-        return read_store(self.spark, self.points_path)
+        return read_store(self.spark, self.points_path, POINT)
 
     def requests(self) -> DataFrame:
         """One row per request sent by the ``points`` or ``documents`` sink."""
-        return read_store(self.spark, self.requests_path)
+        schema = line_protocol.BATCH_REPORT if self.sink == "points" else bulk.REQUEST_REPORT
+        return read_store(self.spark, self.requests_path, schema)
 
     def rejects(self) -> DataFrame:
-        return read_store(self.spark, self.rejects_path)
+        return read_store(self.spark, self.rejects_path, REJECT)
 
 
 class TagRowsIngest:
@@ -113,10 +120,10 @@ class TagRowsIngest:
                            False, trigger_seconds)
 
     def rows(self) -> DataFrame:
-        return read_store(self.spark, self.rows_path)
+        return read_store(self.spark, self.rows_path, TAG_ROW)
 
     def quarantine(self) -> DataFrame:
-        return read_store(self.spark, self.quarantine_path)
+        return read_store(self.spark, self.quarantine_path, REJECT)
 
 
 class DocumentsIngest:
@@ -153,14 +160,15 @@ class DocumentsIngest:
                            False, trigger_seconds)
 
     def documents(self) -> DataFrame:
-        return self.index.read()
+        docs = self.index.read()
+        return docs if docs is not None else self.spark.createDataFrame([], documents.DOCUMENT)
 
     def requests(self) -> DataFrame:
         """One row per bulk request sent (with a transport)."""
-        return read_store(self.spark, self.requests_path)
+        return read_store(self.spark, self.requests_path, bulk.REQUEST_REPORT)
 
     def rejects(self) -> DataFrame:
-        return read_store(self.spark, self.rejects_path)
+        return read_store(self.spark, self.rejects_path, REJECT)
 
 
 class ReportReadingsIngest:
@@ -196,7 +204,7 @@ class ReportReadingsIngest:
         return chunked.read_table(self.spark, self.table_path)
 
     def rejects(self) -> DataFrame:
-        return read_store(self.spark, self.rejects_path)
+        return read_store(self.spark, self.rejects_path, READING_REJECT)
 
 
 def archive_raw(spark: SparkSession, log_path: str, archive_path: str, checkpoint: str) -> None:
