@@ -1,10 +1,11 @@
 """Streaming point merge that keeps state only for a bounded lateness.
 
-Each point key (measurement, tag set, time) is a group with state: the merged fields and flags
-with the write order that set each one, and the number of writes.  A group is emitted once the
-watermark (the newest point time seen minus the allowed lateness) passes its time, and its state
-is dropped.  A point arriving for a time the watermark has already passed finds no open group and
-is discarded instead of merged.
+State is kept per series (measurement and tag set): the open point times of the series, each with
+its merged fields and flags (and the write order that set each one) and its number of writes.  A
+point time is emitted once the watermark (the newest point time seen minus the allowed lateness)
+passes it, and its state is dropped.  A point arriving for a time the watermark has already passed
+finds no open entry and is discarded instead of merged.  The state function runs once per active
+series and micro-batch, not once per point.
 """
 
 from __future__ import annotations
@@ -20,36 +21,48 @@ from telemetra.operators.store import series_key
 
 _OUT = ("measurement string, tags_json string, time_ms long, fields_json string, "
         "flags_json string, writes long")
-_STATE = "merged string"
+_STATE = "open string"
+_COLUMNS = ["measurement", "tags_json", "time_ms", "fields_json", "flags_json", "writes"]
 
 
-def _merge_group(key, frames, state):
-    measurement, tags_json, time_ms = key
-    if state.hasTimedOut:
-        merged = json.loads(state.get[0])
-        state.remove()
-        yield pd.DataFrame([{
-            "measurement": measurement, "tags_json": tags_json, "time_ms": time_ms,
-            "fields_json": json.dumps({k: v for k, (_, v) in merged["f"].items()}),
-            "flags_json": json.dumps({k: v for k, (_, v) in merged["b"].items()}),
-            "writes": merged["w"]}])
-        return
+def _emit(measurement, tags_json, open_points, watermark):
+    rows = []
+    for t in sorted(int(x) for x in open_points):
+        if t < watermark:
+            p = open_points.pop(str(t))
+            rows.append((measurement, tags_json, t,
+                         json.dumps({k: v for k, (_, v) in p["f"].items()}),
+                         json.dumps({k: v for k, (_, v) in p["b"].items()}), p["w"]))
+    return rows
+
+
+def _merge_series(key, frames, state):
+    measurement, tags_json = key
     watermark = state.getCurrentWatermarkMs()
-    if not state.exists and time_ms < watermark:
-        for _ in frames:
-            pass  # later than the allowed lateness: dropped
-        return
-    merged = json.loads(state.get[0]) if state.exists else {"f": {}, "b": {}, "w": 0}
-    for pdf in frames:
-        for order, fields, flags in zip(pdf["order_json"], pdf["fields_json"], pdf["flags_json"]):
-            order = json.loads(order)
-            for part, values in (("f", json.loads(fields)), ("b", json.loads(flags))):
-                for k, v in values.items():
-                    if k not in merged[part] or merged[part][k][0] < order:
-                        merged[part][k] = [order, v]
-            merged["w"] += 1
-    state.update((json.dumps(merged),))
-    state.setTimeoutTimestamp(max(int(time_ms), int(watermark)))
+    open_points = json.loads(state.get[0]) if state.exists else {}
+    if not state.hasTimedOut:
+        for pdf in frames:
+            for t, order, fields, flags in zip(pdf["time_ms"], pdf["order_json"], pdf["fields_json"],
+                                               pdf["flags_json"]):
+                slot = str(int(t))
+                if slot not in open_points:
+                    if int(t) < watermark:
+                        continue  # later than the allowed lateness: dropped
+                    open_points[slot] = {"f": {}, "b": {}, "w": 0}
+                point, order = open_points[slot], json.loads(order)
+                for part, values in (("f", json.loads(fields)), ("b", json.loads(flags))):
+                    for k, v in values.items():
+                        if k not in point[part] or point[part][k][0] < order:
+                            point[part][k] = [order, v]
+                point["w"] += 1
+    rows = _emit(measurement, tags_json, open_points, watermark)
+    if open_points:
+        state.update((json.dumps(open_points),))
+        state.setTimeoutTimestamp(max(min(int(x) for x in open_points), int(watermark)))
+    elif state.exists:
+        state.remove()
+    if rows:
+        yield pd.DataFrame(rows, columns=_COLUMNS)
 
 
 def bounded_lateness_merge(points: DataFrame, lateness: str = "1 second") -> DataFrame:
@@ -63,8 +76,8 @@ def bounded_lateness_merge(points: DataFrame, lateness: str = "1 second") -> Dat
                           F.col("offset"))).alias("order_json"),
         F.to_json("fields").alias("fields_json"), F.to_json("flags").alias("flags_json"))
     merged = (keyed.withWatermark("time", lateness)
-              .groupBy("measurement", "tags_json", "time_ms")
-              .applyInPandasWithState(_merge_group, _OUT, _STATE, "append",
+              .groupBy("measurement", "tags_json")
+              .applyInPandasWithState(_merge_series, _OUT, _STATE, "append",
                                       GroupStateTimeout.EventTimeTimeout))
     return merged.select(
         "measurement", F.from_json("tags_json", "map<string,string>").alias("tags"),
