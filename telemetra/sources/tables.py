@@ -50,6 +50,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    # Hash on the event position when present: deterministic like round-robin, but without the
+    # local sort Spark adds before a round-robin repartition.
+    position = [c for c in ("stream", "partition", "offset") if c in df.columns]
+    return df.repartition(target, *position) if position else df.repartition(target)
