@@ -45,20 +45,25 @@ def _time_key(ent: Column, text: Column) -> Column:
             .when(F.size(names) > 1, last_in_doc))
 
 
-def with_event_time(parsed: DataFrame) -> DataFrame:
-    """Add ``time``, ``source`` (winning key or 'ingest') and ``time_ok`` to accepted events.
+def with_event_time(parsed: DataFrame, fallback: str = "ingest") -> DataFrame:
+    """Add ``time``, ``source`` (winning key, or the fallback's name) and ``time_ok`` to accepted
+    events.  Without a numeric time key the time is the ingest time cut to the millisecond
+    (``fallback="ingest"``, stable across replays) or the processing clock (``"clock"``).
 
     ``parsed`` comes from ``parse_events(..., typed=True)``.
     """
+    if fallback not in ("ingest", "clock"):
+        raise ValueError("fallback must be 'ingest' or 'clock'")
+    default_time = truncate_to_ms(F.col("ingest_ts") if fallback == "ingest" else F.current_timestamp())
     out = parsed.withColumn("source", _time_key(F.col("ent"), F.col("text")))
     chosen = F.try_element_at(F.filter("ent", lambda e: e["k"] == F.col("source")), F.lit(1))
     ms = number_truncated_to_long(chosen["v"], chosen["t"])
     out = out.withColumn("_ms", F.when(F.col("source").isNotNull(), ms))
     ok = F.col("source").isNull() | (F.col("_ms").isNotNull() & ms_in_range(F.col("_ms")))
-    time = (F.when(F.col("source").isNull(), truncate_to_ms(F.col("ingest_ts")))
+    time = (F.when(F.col("source").isNull(), default_time)
             .when(ok, F.timestamp_millis(F.col("_ms"))))
     return (out.withColumn("time_ok", ok).withColumn("time", time)
-            .withColumn("source", F.coalesce(F.col("source"), F.lit("ingest"))).drop("_ms"))
+            .withColumn("source", F.coalesce(F.col("source"), F.lit(fallback))).drop("_ms"))
 
 
 def _pick(ent: Column, keep, value) -> Column:
@@ -88,11 +93,11 @@ def unwritable_reason(measurement: Column, tags: Column, fields: Column, flags:
     return F.when(no_field, F.lit("no_field")).when(has_time_key | newline, F.lit("invalid"))
 
 
-def classify_points(log: DataFrame, keep=()) -> DataFrame:
+def classify_points(log: DataFrame, keep=(), fallback: str = "ingest") -> DataFrame:
     """Every log row with its point columns (null when rejected), ``reason`` (parse or bad_time
     rejects) and ``write_reason`` (why an accepted point is not writable).  Columns named in
     ``keep`` are carried through."""
-    parsed = with_event_time(parse_events(log, typed=True))
+    parsed = with_event_time(parse_events(log, typed=True), fallback)
     accepted = F.col("reason").isNull()
     out = computed_once(parsed, [*POSITION, *keep, "ingest_ts", "payload"], {
         "reason": F.coalesce(F.col("reason"), F.when(~F.col("time_ok"), F.lit("bad_time"))),

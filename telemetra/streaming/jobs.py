@@ -45,13 +45,14 @@ class PointsIngest:
     """
 
     def __init__(self, spark: SparkSession, job_dir: str, sink: str = "table", transport=None,
-                 index: str = "points"):
+                 index: str = "points", time_fallback: str = "ingest"):
         if sink not in POINT_SINKS:
             raise ValueError(f"unknown sink {sink!r}; expected one of {POINT_SINKS}")
         if sink in ("points", "documents") and transport is None:
             raise ValueError(f"sink {sink!r} needs a transport")
         self.spark = spark
         self.sink, self.transport, self.index = sink, transport, index
+        self.time_fallback = time_fallback
         self.points_path = os.path.join(job_dir, "points")
         self.rejects_path = os.path.join(job_dir, "rejects")
         self.requests_path = os.path.join(job_dir, "requests")
@@ -69,7 +70,7 @@ class PointsIngest:
             _write_batch(bulk.send_bulk_requests(lines, self.transport), self.requests_path, batch_id)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        classified = points.classify_points(spread(batch)).persist()
+        classified = points.classify_points(spread(batch), fallback=self.time_fallback).persist()
         good, bad = points.split_writable(classified)
         self._deliver(good, batch_id)
         _write_batch(bad, self.rejects_path, batch_id)
@@ -94,19 +95,31 @@ class PointsIngest:
 
 class TagRowsIngest:
     """Device-tag stream -> six-column SQL rows (kept with positions in a row table, optionally
-    also appended over JDBC); undecodable events go to the quarantine."""
+    also appended over JDBC).
+
+    ``on_error="quarantine"`` sets undecodable events aside with a reason; ``"fail"`` stops the
+    job at the first one, naming its position.  ``lossless=True`` keeps milliseconds and
+    fractional values instead of whole seconds and truncated values.
+    """
 
     def __init__(self, spark: SparkSession, job_dir: str, jdbc_url: str | None = None,
-                 jdbc_table: str | None = None):
+                 jdbc_table: str | None = None, on_error: str = "quarantine", lossless: bool = False):
+        if on_error not in ("quarantine", "fail"):
+            raise ValueError("on_error must be 'quarantine' or 'fail'")
         self.spark = spark
+        self.on_error, self.lossless = on_error, lossless
         self.rows_path = os.path.join(job_dir, "rows")
         self.quarantine_path = os.path.join(job_dir, "quarantine")
         self.checkpoint = os.path.join(job_dir, "checkpoint")
         self.jdbc_url, self.jdbc_table = jdbc_url, jdbc_table
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        c = tags.classify_tags(spread(batch)).persist()
-        rows = tags.to_rows(c.where(F.col("error").isNull()))
+        c = tags.classify_tags(spread(batch))
+        if self.on_error == "fail":
+            c = tags.fail_on_error(c)
+        c = c.persist()
+        good = c.where(F.col("error").isNull())
+        rows = tags.to_lossless_rows(good) if self.lossless else tags.to_rows(good)
         _write_batch(rows, self.rows_path, batch_id)
         _write_batch(c.where(F.col("error").isNotNull())
                      .select(*POSITION, F.col("error").alias("reason"), "payload"),
@@ -129,12 +142,14 @@ class TagRowsIngest:
 class DocumentsIngest:
     """Event stream -> documents in the index (created with its mapping if absent).
 
-    With a ``transport``, accepted documents are also sent as bulk index requests (no id, so a
-    producer retry becomes a separate document) to a search service named ``index_name``.
+    With a ``transport``, accepted documents are also sent as bulk index requests to a search
+    service named ``index_name``.  By default documents carry no id, so a producer retry or a
+    replay becomes a separate document; with ``position_ids`` each document's id is
+    'stream/partition/offset' and a replay overwrites it.
     """
 
     def __init__(self, spark: SparkSession, job_dir: str, mapping: dict = documents.DEFAULT_MAPPING,
-                 transport=None, index_name: str = "events"):
+                 transport=None, index_name: str = "events", position_ids: bool = False):
         self.spark = spark
         self.index = DocumentIndex(spark, os.path.join(job_dir, "index"))
         self.rejects_path = os.path.join(job_dir, "rejects")
@@ -142,13 +157,18 @@ class DocumentsIngest:
         self.checkpoint = os.path.join(job_dir, "checkpoint")
         self.mapping = documents.validate_mapping(mapping)
         self.transport, self.index_name = transport, index_name
+        self.position_ids = position_ids
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         c = documents.classify_documents(spread(batch), self.mapping).persist()
         ok = c.where(F.col("reason").isNull()).select(*POSITION, "source", *self.mapping.keys())
-        self.index.append(ok, batch_id)
+        if self.position_ids:
+            keyed = ok.withColumn("doc_id", documents.position_id())
+            self.index.upsert(keyed, bucket=documents.position_bucket(F.col("doc_id")))
+        else:
+            self.index.append(ok, batch_id)
         if self.transport is not None:
-            lines = documents.bulk_index_lines(ok, self.index_name)
+            lines = documents.bulk_index_lines(ok, self.index_name, with_id=self.position_ids)
             _write_batch(bulk.send_bulk_requests(lines, self.transport), self.requests_path, batch_id)
         _write_batch(c.where(F.col("reason").isNotNull()).select(*POSITION, "reason", "payload"),
                      self.rejects_path, batch_id)
