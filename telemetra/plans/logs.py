@@ -19,8 +19,15 @@ def all_logs(spark: SparkSession, folder: str, columns=None) -> DataFrame:
     return read_all_logs(spark, folder, columns)
 
 
-def stream_scan(spark: SparkSession, folder: str, stream: str = "plant-b/metrics") -> DataFrame:
-    """Every event of one stream, envelope unchanged; an unknown stream name reads as empty."""
+def stream_scan(spark: SparkSession, folder: str, stream: str = "plant-b/metrics",
+                streaming: bool = False) -> DataFrame:
+    """Every event of one stream, envelope unchanged; an unknown stream name reads as empty.
+    With ``streaming`` the same scan is returned as a streaming DataFrame."""
+    if streaming:
+        from telemetra.sources.tables import table_path
+        from telemetra.streaming.runner import read_log_stream
+
+        return pos.stream_scan(read_log_stream(spark, table_path(folder, "metric_log")), stream)
     return pos.stream_scan(log(spark, folder, "metric_log", spread_out=False), stream)
 
 
