@@ -41,7 +41,8 @@ def component_state_changes(readings: DataFrame, block_micros: int = MICROS_PER_
          .withColumn("_o", F.struct(*_READING_ORDER)))
     block = F.floor(F.col("Timestamp") * F.lit(1000) / F.lit(block_micros))
     r = prefix_max_before(r, ["RemoteAddr", "ContextID", "MetricId"], block, "_o",
-                          F.struct(F.col("_o"), F.col("NonNumericValue").alias("status")), "_prev")
+                          F.struct(F.col("_o"), F.col("NonNumericValue").alias("status")), "_prev",
+                          materialize=True)
     r = r.withColumn("previous", F.col("_prev.status"))
     return (r.where(F.col("previous").isNotNull() & (F.col("previous") != F.col("NonNumericValue")))
             .select(*POSITION, "pos", F.col("RemoteAddr").alias("remote_addr"),
@@ -96,7 +97,7 @@ def report_sequence_gaps(reports: DataFrame, block: int = 1 << 16) -> DataFrame:
             .distinct()
             .withColumn("_neg", -F.col("seq")))
     nxt = prefix_max_before(seqs, ["remote_addr", "report_id"], F.floor(F.col("_neg") / F.lit(block)),
-                            "_neg", F.col("_neg"), "_next_neg")
+                            "_neg", F.col("_neg"), "_next_neg", materialize=True)
     nxt = nxt.withColumn("next_seq", -F.col("_next_neg"))
     return (nxt.where(F.col("next_seq") - F.col("seq") > 1)
             .select("remote_addr", "report_id", F.col("seq").alias("after_seq"), "next_seq",

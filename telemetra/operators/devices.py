@@ -34,7 +34,8 @@ def device_outage_intervals(rows: DataFrame, block_micros: int = MICROS_PER_HOUR
          .withColumn("_failed", ~F.coalesce(F.col("success"), F.lit(False)))
          .withColumn("_o", F.struct("time", *_ORDER)))
     block = F.coalesce(F.floor(F.unix_micros("time") / F.lit(block_micros)), F.lit(-(2 ** 62)).cast("long"))
-    r = prefix_max_before(r, ["deviceid"], block, "_o", F.when(~F.col("_failed"), F.col("_o")), "_island")
+    r = prefix_max_before(r, ["deviceid"], block, "_o", F.when(~F.col("_failed"), F.col("_o")), "_island",
+                          materialize=True)
     failed = r.where(F.col("_failed"))
     return (failed.groupBy("deviceid", "_island")
             .agg(F.min("_o").alias("_s"), F.max("_o").alias("_e"), F.count(F.lit(1)).alias("failures"))

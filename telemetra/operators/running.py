@@ -14,10 +14,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def prefix_max_before(df: DataFrame, keys, block: Column, order: str, value: Column, out: str) -> DataFrame:
+def prefix_max_before(df: DataFrame, keys, block: Column, order: str, value: Column, out: str,
+                      materialize: bool = False) -> DataFrame:
     """Add ``out``: the maximum of ``value`` over rows of the same ``keys`` (null equal to null)
-    that come strictly earlier in ``order``.  ``block`` must not decrease as ``order`` increases."""
+    that come strictly earlier in ``order``.  ``block`` must not decrease as ``order`` increases.
+
+    The input feeds two branches; with ``materialize`` it is computed once and written to the
+    session's checkpoint folder (reliable, so it also survives executor loss) instead of being
+    recomputed for the second branch.
+    """
     d = df.withColumn("_k", F.struct(*keys)).withColumn("_blk", block).withColumn("_val", value)
+    if materialize:
+        from telemetra.session import work_root
+
+        work_root(d.sparkSession)
+        d = d.checkpoint(eager=True)
     in_block = Window.partitionBy("_k", "_blk")
     within = (d.withColumn("_within", F.max("_val").over(
                   in_block.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)))
