@@ -35,9 +35,9 @@ TIME_KEYS = ["timestamp", "t", "Timestamp"]
 POINT_OUTPUT = [*POSITION, *POINT_COLUMNS]
 
 
-def _time_key(ent: Column, text: Column) -> Column:
+def _time_key(ent: Column, text: Column, time_keys=TIME_KEYS) -> Column:
     """Winning numeric time key: the only one, or the last in document order among several."""
-    names = F.transform(F.filter(ent, lambda e: e["k"].isin(TIME_KEYS) & is_number_type(e["t"])),
+    names = F.transform(F.filter(ent, lambda e: e["k"].isin(list(time_keys)) & is_number_type(e["t"])),
                         lambda e: e["k"])
     last_in_doc = F.try_element_at(
         F.filter(keys_in_document_order(text), lambda k: F.array_contains(names, k)), F.lit(-1))
@@ -45,7 +45,7 @@ def _time_key(ent: Column, text: Column) -> Column:
             .when(F.size(names) > 1, last_in_doc))
 
 
-def with_event_time(parsed: DataFrame, fallback: str = "ingest") -> DataFrame:
+def with_event_time(parsed: DataFrame, fallback: str = "ingest", time_keys=TIME_KEYS) -> DataFrame:
     """Add ``time``, ``source`` (winning key, or the fallback's name) and ``time_ok`` to accepted
     events.  Without a numeric time key the time is the ingest time cut to the millisecond
     (``fallback="ingest"``, stable across replays) or the processing clock (``"clock"``).
@@ -55,7 +55,7 @@ def with_event_time(parsed: DataFrame, fallback: str = "ingest") -> DataFrame:
     if fallback not in ("ingest", "clock"):
         raise ValueError("fallback must be 'ingest' or 'clock'")
     default_time = truncate_to_ms(F.col("ingest_ts") if fallback == "ingest" else F.current_timestamp())
-    out = parsed.withColumn("source", _time_key(F.col("ent"), F.col("text")))
+    out = parsed.withColumn("source", _time_key(F.col("ent"), F.col("text"), time_keys))
     chosen = F.try_element_at(F.filter("ent", lambda e: e["k"] == F.col("source")), F.lit(1))
     ms = number_truncated_to_long(chosen["v"], chosen["t"])
     out = out.withColumn("_ms", F.when(F.col("source").isNotNull(), ms))
@@ -74,8 +74,8 @@ def tags_of(ent: Column) -> Column:
     return _pick(ent, lambda e: e["t"] == "STRING", as_string)
 
 
-def fields_of(ent: Column) -> Column:
-    return _pick(ent, lambda e: is_number_type(e["t"]) & ~e["k"].isin(TIME_KEYS), as_double)
+def fields_of(ent: Column, time_keys=TIME_KEYS) -> Column:
+    return _pick(ent, lambda e: is_number_type(e["t"]) & ~e["k"].isin(list(time_keys)), as_double)
 
 
 def flags_of(ent: Column) -> Column:
@@ -93,19 +93,22 @@ def unwritable_reason(measurement: Column, tags: Column, fields: Column, flags:
     return F.when(no_field, F.lit("no_field")).when(has_time_key | newline, F.lit("invalid"))
 
 
-def classify_points(log: DataFrame, keep=(), fallback: str = "ingest") -> DataFrame:
+def classify_points(log: DataFrame, keep=(), fallback: str = "ingest", time_keys=TIME_KEYS,
+                    measurement: str | None = None) -> DataFrame:
     """Every log row with its point columns (null when rejected), ``reason`` (parse or bad_time
     rejects) and ``write_reason`` (why an accepted point is not writable).  Columns named in
-    ``keep`` are carried through."""
-    parsed = with_event_time(parse_events(log, typed=True), fallback)
+    ``keep`` are carried through.  ``time_keys`` names the keys read as event time, ``fallback``
+    the time of events without one, ``measurement`` a fixed measurement instead of the stream
+    name."""
+    parsed = with_event_time(parse_events(log, typed=True), fallback, time_keys)
     accepted = F.col("reason").isNull()
     out = computed_once(parsed, [*POSITION, *keep, "ingest_ts", "payload"], {
         "reason": F.coalesce(F.col("reason"), F.when(~F.col("time_ok"), F.lit("bad_time"))),
-        "measurement": F.col("stream"),
+        "measurement": F.col("stream") if measurement is None else F.lit(measurement),
         "time": F.when(accepted, F.col("time")),
         "source": F.when(accepted, F.col("source")),
         "tags": F.when(accepted, tags_of(F.col("ent"))),
-        "fields": F.when(accepted, fields_of(F.col("ent"))),
+        "fields": F.when(accepted, fields_of(F.col("ent"), time_keys)),
         "flags": F.when(accepted, flags_of(F.col("ent"))),
     })
     return out.withColumn(
@@ -115,9 +118,10 @@ def classify_points(log: DataFrame, keep=(), fallback: str = "ingest") -> DataFr
                                  F.col("flags"))))
 
 
-def json_to_points(log: DataFrame) -> DataFrame:
+def json_to_points(log: DataFrame, measurement: str | None = None, time_keys=TIME_KEYS) -> DataFrame:
     """Zero or one point per event (points without fields included)."""
-    return classify_points(log).where(F.col("reason").isNull()).select(*POINT_OUTPUT)
+    c = classify_points(log, time_keys=time_keys, measurement=measurement)
+    return c.where(F.col("reason").isNull()).select(*POINT_OUTPUT)
 
 
 def json_rejects(log: DataFrame) -> DataFrame:

@@ -71,9 +71,11 @@ BATCH_REPORT = T.StructType([
 ])
 
 
-def _batch_writer(transport, batch_points: int, flush_s: float, retries: int, precision: str):
-    headers = {"Content-Encoding": "gzip", "Content-Type": "text/plain; charset=utf-8",
-               "X-Precision": precision}
+def _batch_writer(transport, batch_points: int, flush_s: float, retries: int, precision: str,
+                  compress: bool):
+    headers = {"Content-Type": "text/plain; charset=utf-8", "X-Precision": precision}
+    if compress:
+        headers["Content-Encoding"] = "gzip"
 
     def run(frames):
         seq = 0
@@ -82,7 +84,7 @@ def _batch_writer(transport, batch_points: int, flush_s: float, retries: int, pr
         def flush():
             nonlocal seq, pending, first, started
             body = ("\n".join(pending) + "\n").encode("utf-8")
-            gz = gzip.compress(body)
+            gz = gzip.compress(body) if compress else body
             attempts = send_with_retries(transport, gz, headers, retries)
             out = (seq, len(pending), len(body), len(gz), attempts, *first)
             seq += 1
@@ -106,9 +108,11 @@ def _batch_writer(transport, batch_points: int, flush_s: float, retries: int, pr
 
 
 def write_point_batches(lines: DataFrame, transport, batch_points: int = BATCH_POINTS,
-                        flush_seconds: float = FLUSH_SECONDS, retries: int = 5) -> DataFrame:
-    """Send protocol lines in gzipped requests of at most ``batch_points`` lines, flushing a
-    partial request once ``flush_seconds`` passed since its first line.  Each task sends its own
-    partition's lines; the result lists one row per request sent (lazy: runs when consumed)."""
+                        flush_seconds: float = FLUSH_SECONDS, retries: int = 5,
+                        gzip_body: bool = True) -> DataFrame:
+    """Send protocol lines in requests of at most ``batch_points`` lines (gzipped unless
+    ``gzip_body`` is false), flushing a partial request once ``flush_seconds`` passed since its
+    first line.  Each task sends its own partition's lines; the result lists one row per request
+    sent (lazy: runs when consumed)."""
     return lines.select(*POSITION, "line").mapInPandas(
-        _batch_writer(transport, batch_points, flush_seconds, retries, "ms"), BATCH_REPORT)
+        _batch_writer(transport, batch_points, flush_seconds, retries, "ms", gzip_body), BATCH_REPORT)
