@@ -35,7 +35,7 @@ SPLIT_AT = datetime(2026, 3, 8, tzinfo=timezone.utc)
 def points_ingest(spark: SparkSession, folder: str, stream: str = "plant-a/metrics") -> DataFrame:
     """Whole points job over one metric stream, from the head; returns the point table."""
     job = jobs.PointsIngest(spark, new_run_dir(spark, "points-ingest"))
-    job.run(table_path(folder, "metric_log"), streams=[stream])
+    job.run(table_path(folder, "metric_log"), streams=[stream], start="head")
     return job.points().select(*point_ops.POINT_OUTPUT)
 
 
@@ -57,7 +57,7 @@ def tag_rows_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The rows job run as a stream: SQL rows stored, undecodable events quarantined."""
     job = jobs.TagRowsIngest(spark, new_run_dir(spark, "tag-rows-ingest"),
                              jdbc_url=_derby_tag_table(spark), jdbc_table="tag_rows")
-    job.run(table_path(folder, "tag_log"))
+    job.run(table_path(folder, "tag_log"), start="head")
     return job.rows().select(*POSITION, "time", "tagname", "devicename", "deviceid", "value", "success")
 
 
@@ -66,7 +66,7 @@ def documents_ingest(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "documents-ingest")
     job = jobs.DocumentsIngest(spark, run, transport=FileTransport(os.path.join(run, "bodies")),
                                index_name="plant-a-events")
-    job.run(table_path(folder, "doc_log"))
+    job.run(table_path(folder, "doc_log"), start="head")
     return job.documents().select(*POSITION, "source", "id", "t", "v")
 
 
@@ -74,7 +74,7 @@ def report_readings_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The report job run as a stream: readings stored as rows in seven-day chunks."""
     job = jobs.ReportReadingsIngest(spark, new_run_dir(spark, "report-readings-ingest"),
                                     table(spark, folder, "racks"))
-    job.run(table_path(folder, "report_log"))
+    job.run(table_path(folder, "report_log"), start="head")
     return job.table()
 
 

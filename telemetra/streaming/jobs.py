@@ -76,7 +76,7 @@ class PointsIngest:
         _write_batch(bad, self.rejects_path, batch_id)
         classified.unpersist()
 
-    def run(self, log_path: str, streams=None, start="head", echo=False, trigger_seconds=None,
+    def run(self, log_path: str, streams=None, start="tail", echo=False, trigger_seconds=None,
             max_files_per_batch: int = 1000, end=None):
         return run_log_job(self.spark, log_path, self.checkpoint, self._process, streams, start,
                            echo, trigger_seconds, max_files_per_batch, end)
@@ -128,7 +128,7 @@ class TagRowsIngest:
             jdbc.append_rows(rows.drop(*POSITION), self.jdbc_url, self.jdbc_table)
         c.unpersist()
 
-    def run(self, log_path: str, streams=None, start="head", trigger_seconds=None):
+    def run(self, log_path: str, streams=None, start="tail", trigger_seconds=None):
         return run_log_job(self.spark, log_path, self.checkpoint, self._process, streams, start,
                            False, trigger_seconds)
 
@@ -174,7 +174,7 @@ class DocumentsIngest:
                      self.rejects_path, batch_id)
         c.unpersist()
 
-    def run(self, log_path: str, streams=None, start="head", trigger_seconds=None):
+    def run(self, log_path: str, streams=None, start="tail", trigger_seconds=None):
         self.index.create_if_absent(self.mapping)
         return run_log_job(self.spark, log_path, self.checkpoint, self._process, streams, start,
                            False, trigger_seconds)
@@ -216,7 +216,7 @@ class ReportReadingsIngest:
         readings.unpersist()
         parsed.unpersist()
 
-    def run(self, log_path: str, streams=None, start="head", trigger_seconds=None):
+    def run(self, log_path: str, streams=None, start="tail", trigger_seconds=None):
         return run_log_job(self.spark, log_path, self.checkpoint, self._process, streams, start,
                            False, trigger_seconds)
 

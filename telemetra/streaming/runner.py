@@ -70,10 +70,14 @@ MAX_FILES_PER_BATCH = 1000
 
 
 def run_log_job(spark: SparkSession, log_path: str, checkpoint: str, process_batch,
-                streams=None, start="head", echo: bool = False, trigger_seconds: float | None = None,
+                streams=None, start="tail", echo: bool = False, trigger_seconds: float | None = None,
                 max_files_per_batch: int = MAX_FILES_PER_BATCH, end: Cut | None = None):
     """Run ``process_batch(batch_df, batch_id)`` over the log from its saved progress.
 
+    ``start`` is where a first launch begins: ``"tail"`` (the default: only events written from
+    now on), ``"head"`` (all history) or a saved :class:`Cut`; later launches resume from the
+    checkpoint and the start cut saved beside it.
+
     With ``trigger_seconds`` the job runs continuously on that interval and the handle is
     returned; otherwise it processes everything available now and returns after it stops.
     ``echo`` starts a side query printing each raw event's text to the console; it does not touch
@@ -81,8 +85,8 @@ def run_log_job(spark: SparkSession, log_path: str, checkpoint: str, process_bat
     without an end position are skipped), so a replay between two cuts stops by itself.
     """
     prepare_session(spark)
-    cut = resolve_start(spark, log_path, checkpoint, start, streams)
     src = read_log_stream(spark, log_path, max_files_per_batch)
+    cut = resolve_start(spark, log_path, checkpoint, start, streams)
     if streams:
         src = src.where(F.col("stream").isin(list(streams)))
     if cut is not None:

@@ -33,9 +33,9 @@ def test_rows_job_can_fail_on_a_bad_event_or_keep_fractions(spark):
     log = _stage(spark, run, [b'{"value":12.9,"timestamp":1999}', b'{"value":"yes"}'])
     strict = TagRowsIngest(spark, os.path.join(run, "strict"), on_error="fail")
     with pytest.raises(Exception, match="plant-x/tags/0/1"):
-        strict.run(log)
+        strict.run(log, start="head")
     lossless = TagRowsIngest(spark, os.path.join(run, "lossless"), lossless=True)
-    lossless.run(log)
+    lossless.run(log, start="head")
     row = lossless.rows().first()
     assert row["value"] == 12.9 and row["time"].replace(tzinfo=timezone.utc).timestamp() == 1.999
     assert lossless.quarantine().count() == 1
@@ -45,11 +45,11 @@ def test_position_ids_make_a_replay_overwrite(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     run = new_run_dir(spark, "test-doc-ids")
     first = DocumentsIngest(spark, run, position_ids=True)
-    first.run(table_path(folder, "doc_log"))
+    first.run(table_path(folder, "doc_log"), start="head")
     # a replay after a lost checkpoint: same index, fresh checkpoint
     replay = DocumentsIngest(spark, run, position_ids=True)
     replay.checkpoint = os.path.join(run, "checkpoint-replay")
-    replay.run(table_path(folder, "doc_log"))
+    replay.run(table_path(folder, "doc_log"), start="head")
     docs = replay.documents()
     accepted = read_log(spark, folder, "doc_log").count() - first.rejects().count()
     assert docs.select("doc_id").distinct().count() == docs.count() == accepted

@@ -79,9 +79,9 @@ def test_echo_leaves_main_output_unchanged(spark, data_dir, capsys):
 
     folder = os.path.join(data_dir, "sf0.001")
     quiet = PointsIngest(spark, new_run_dir(spark, "test-quiet"))
-    quiet.run(table_path(folder, "metric_log"))
+    quiet.run(table_path(folder, "metric_log"), start="head")
     loud = PointsIngest(spark, new_run_dir(spark, "test-loud"))
-    loud.run(table_path(folder, "metric_log"), echo=True)
+    loud.run(table_path(folder, "metric_log"), echo=True, start="head")
     key = lambda df: sorted(tuple(r) for r in df.select("stream", "partition", "offset", "time").collect())
     assert key(quiet.points()) == key(loud.points())
 
@@ -99,11 +99,11 @@ def test_points_job_routes_to_each_sink(spark, data_dir):
         run = new_run_dir(spark, f"test-sink-{sink}")
         req = os.path.join(run, "bodies")
         job = PointsIngest(spark, os.path.join(run, "job"), sink=sink, transport=FileTransport(req))
-        job.run(log_path)
+        job.run(log_path, start="head")
         assert job.requests().agg(F.sum("points" if sink == "points" else "actions")).first()[0] == expected
         assert _bodies(req)
     quiet = PointsIngest(spark, new_run_dir(spark, "test-discard"), sink="discard")
-    quiet.run(log_path)
+    quiet.run(log_path, start="head")
     assert quiet.rejects().count() > 0
 
 
@@ -126,7 +126,7 @@ def test_rows_job_appends_over_jdbc(spark, data_dir):
     with pytest.raises(ValueError):
         jdbc.append_rows(spark.range(1).selectExpr("id AS value"), url, "missing_table")
     job = TagRowsIngest(spark, new_run_dir(spark, "test-jdbc"), jdbc_url=url, jdbc_table="tag_rows")
-    job.run(table_path(folder, "tag_log"))
+    job.run(table_path(folder, "tag_log"), start="head")
     stored = jdbc.read_rows(spark, url, "tag_rows")
     rows = job.rows()
     assert stored.count() == rows.count() > 0
