@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from telemetra.functions.timecols import MICROS_PER_HOUR, utc_hour
 from telemetra.operators.running import prefix_max_before
+from telemetra.session import work_root
 from telemetra.schemas import POSITION
 
 # Metric ids that carry a component's status text.
@@ -69,7 +70,10 @@ def rack_power_hourly(readings: DataFrame) -> DataFrame:
 
 
 def reading_outliers(readings: DataFrame, min_readings: int = 10, sigmas: float = 3.0) -> DataFrame:
-    d = _distinct_numeric(readings, "CurrentReading")
+    # The distinct readings feed both the per-component statistics and the comparison; they are
+    # written once to the checkpoint folder instead of re-parsing the reports for the second use.
+    work_root(readings.sparkSession)
+    d = _distinct_numeric(readings, "CurrentReading").checkpoint(eager=True)
     key = ["RemoteAddr", "ContextID"]
     stats = (d.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), F.avg("MetricValue").alias("mean"),
                                  F.stddev_pop("MetricValue").alias("sd"))
