@@ -62,3 +62,29 @@ def test_flatten_and_split(spark, envelope):
     pts = {r["pos"]: r for r in reports.readings_to_points(reports.flatten_reports(df, racks)).collect()}
     assert len(pts) == 8 and pts[0]["fields"] == {"MetricValue": 2000.0}
     assert pts[0]["tags"]["MetricId"] == "TotalOutputPower" and "MetricValue" not in pts[1]["fields"]
+
+
+def test_reading_outliers_and_rack_power(spark, envelope):
+    from telemetra.operators import components
+
+    # Made-up sensor report: twelve fan readings, the last far above the others, sent twice
+    # (a retried report must not count twice).
+    values = [100] * 11 + [1000]
+    readings = ",".join(
+        '{"MetricId":"CurrentReading","MetricValue":"%d","Timestamp":"2026-03-01T10:%02d:00Z",'
+        '"Oem":{"Dell":{"ContextId":"Fan.1","DisplayName":"Fan 1"}}}' % (v, i) for i, v in enumerate(values))
+    power = ('{"MetricId":"TotalOutputPower","MetricValue":"300","Timestamp":"2026-03-01T10:30:00Z",'
+             '"Oem":{"Dell":{"ContextId":"PSU.1","DisplayName":"PSU 1"}}}')
+    report = ('{"Id":"FanSensor","remote_addr":"10.0.0.10","ReportSequence":1,"MetricValues":[%s,%s]}'
+              % (readings, power)).encode()
+    flat = reports.flatten_reports(envelope([report, report], stream="plant-a/reports"), None)
+    out = components.reading_outliers(flat).collect()
+    assert len(out) == 1
+    row = out[0]
+    mean = sum(values) / 12
+    sd = (sum((v - mean) ** 2 for v in values) / 12) ** 0.5
+    assert row["value"] == 1000.0 and abs(row["mean"] - mean) < 1e-9 and abs(row["sd"] - sd) < 1e-9
+    assert abs(row["z"] - (1000 - mean) / sd) < 1e-9
+    power_rows = components.rack_power_hourly(flat).collect()
+    assert len(power_rows) == 1 and power_rows[0]["readings"] == 1 and power_rows[0]["servers"] == 1
+    assert power_rows[0]["mean_watts"] == 300.0 and power_rows[0]["rack_label"] is None
