@@ -183,3 +183,106 @@ def test_document_daily_stats(spark, odd):
         assert g["docs"] == n and g["with_v"] == len(vs)
         assert _close(g["mean_v"], sum(vs) / len(vs) if vs else None)
         assert g["min_v"] == (min(vs) if vs else None) and g["max_v"] == (max(vs) if vs else None)
+
+
+def test_component_health_latest(spark, odd):
+    from telemetra.operators import reports
+    from telemetra.operators.components import HEALTH_METRICS
+    from telemetra.plans import reports as report_plans
+    from telemetra.plans.common import table
+
+    flat = reports.flatten_reports(log(spark, odd, "report_log"), table(spark, odd, "racks")).collect()
+    best = {}
+    for r in flat:
+        if r["MetricId"] in HEALTH_METRICS and r["NonNumericValue"] is not None and r["Timestamp"] is not None:
+            k = (r["RemoteAddr"], r["ContextID"], r["MetricId"])
+            order = (r["Timestamp"], _utc(r["ingest_ts"]), r["partition"], r["offset"], r["pos"])
+            if k not in best or order > best[k][0]:
+                best[k] = (order, (r["NonNumericValue"], r["Timestamp"], r["RackLabel"]))
+    got = {(r["remote_addr"], r["context_id"], r["metric_id"]):
+           (r["status"], int(_utc(r["time"]).timestamp() * 1000 + 0.5), r["rack_label"])
+           for r in report_plans.component_health_latest(spark, odd).collect()}
+    assert got == {k: v[1] for k, v in best.items()}
+
+
+def test_tag_rows_upsert_keeps_latest_per_key(spark, odd):
+    from telemetra.operators import tags
+    from telemetra.plans import stores
+
+    rows = tags.tags_to_rows(log(spark, odd, "tag_log"), keep=("ingest_ts",)).collect()
+    best = {}
+    for r in rows:
+        k = (r["deviceid"], r["tagname"], _utc(r["time"]))
+        order = (_utc(r["ingest_ts"]), r["partition"], r["offset"])
+        if k not in best or order > best[k][0]:
+            best[k] = (order, (r["devicename"], r["value"], r["success"]))
+    got = {(r["deviceid"], r["tagname"], _utc(r["time"])): (r["devicename"], r["value"], r["success"])
+           for r in stores.tag_rows_upsert(spark, odd).collect()}
+    assert got == {k: v[1] for k, v in best.items()}
+
+
+def test_series_cardinality_and_gapfill(spark, odd):
+    pts = point_plans.writable_points_with_order(spark, odd, point_plans.POINTS_STREAM).collect()
+    card = defaultdict(lambda: [set(), 0, set()])
+    for p in pts:
+        c = card[(p["measurement"], _utc(p["time"]).date())]
+        c[0].add(tuple(sorted(p["tags"].items())))
+        c[1] += 1
+        if "host" in p["tags"]:
+            c[2].add(p["tags"]["host"])
+    got = {(r["measurement"], r["day"]): (r["series"], r["points"], r["hosts"])
+           for r in point_plans.series_cardinality(spark, odd).collect()}
+    assert got == {k: (len(v[0]), v[1], len(v[2])) for k, v in card.items()}
+
+    start, end_hour = datetime(2026, 3, 1, tzinfo=timezone.utc), datetime(2026, 3, 14, 23, tzinfo=timezone.utc)
+    per_hour = {}
+    for m in point_plans.merge_points(spark, odd).collect():
+        t = _utc(m["time"])
+        host, kind = m["tags"].get("host"), m["tags"].get("kind")
+        if host is None or kind is None or not (start <= t < end_hour + timedelta(hours=1)):
+            continue
+        hour = t.replace(minute=0, second=0, microsecond=0)
+        for f, v in m["fields"].items():
+            k = (m["measurement"], host, kind, f)
+            cur = per_hour.setdefault(k, {}).get(hour)
+            if cur is None or (t, v) > cur:
+                per_hour[k][hour] = (t, v)
+    exp = {}
+    for k, hours in per_hour.items():
+        h, value = min(hours), None
+        while h <= end_hour:
+            filled = h not in hours
+            value = value if filled else hours[h][1]
+            exp[(*k, h)] = (value, filled)
+            h += timedelta(hours=1)
+    got_g = {(r["measurement"], r["host"], r["kind"], r["field"], _utc(r["hour"])): (r["value"], r["filled"])
+             for r in point_plans.gapfill_hourly(spark, odd).collect()}
+    assert got_g == exp
+
+
+def test_points_to_documents_round_trip(spark, odd):
+    import json
+
+    pts = {(p["stream"], p["partition"], p["offset"]): p for p in point_plans.json_to_points(spark, odd).collect()}
+    docs = point_plans.points_to_documents(spark, odd).collect()
+    assert len(docs) == len(pts)
+    for d in docs:
+        p = pts[(d["stream"], d["partition"], d["offset"])]
+        doc = json.loads(d["doc"])
+        assert doc["measurement"] == p["measurement"] and doc["tags"] == p["tags"]
+        assert doc["time"] == int(round(_utc(p["time"]).timestamp() * 1000))
+        assert {k: float(v) for k, v in doc["fields"].items()} == p["fields"] and doc["flags"] == p["flags"]
+
+
+def test_replace_and_append_loads(spark, odd):
+    from telemetra.plans import stores
+
+    split = datetime(2026, 3, 8, tzinfo=timezone.utc)
+    docs = log(spark, odd, "doc_log").select("stream", "partition", "offset", "ingest_ts").join(
+        doc_plans.index_projection(spark, odd), ["stream", "partition", "offset"]).collect()
+    second = {(d["stream"], d["partition"], d["offset"]) for d in docs if _utc(d["ingest_ts"]) >= split}
+    out = defaultdict(set)
+    for r in stores.replace_index(spark, odd).collect():
+        out[r["mode"]].add((r["stream"], r["partition"], r["offset"]))
+    assert out["append"] == {(d["stream"], d["partition"], d["offset"]) for d in docs}
+    assert out["replace"] == second
