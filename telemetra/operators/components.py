@@ -19,6 +19,9 @@ _READING_ORDER = ["Timestamp", "ingest_ts", "partition", "offset", "pos"]
 
 
 def component_health_latest(readings: DataFrame) -> DataFrame:
+
+
+    """Latest status text per server, component and status metric, with its time and rack."""
     r = readings.where(F.col("MetricId").isin(HEALTH_METRICS) & F.col("NonNumericValue").isNotNull()
                        & F.col("Timestamp").isNotNull())
     last = (r.groupBy("RemoteAddr", "ContextID", "MetricId")
@@ -60,6 +63,9 @@ def _distinct_numeric(readings: DataFrame, metric: str) -> DataFrame:
 
 
 def rack_power_hourly(readings: DataFrame) -> DataFrame:
+
+
+    """Servers, readings, mean and peak watts of power-supply output per rack and UTC hour, each distinct reading counted once."""
     d = _distinct_numeric(readings, "TotalOutputPower")
     return (d.groupBy(F.col("RackLabel").alias("rack_label"),
                       utc_hour(F.timestamp_millis("Timestamp")).alias("hour"))
@@ -70,6 +76,9 @@ def rack_power_hourly(readings: DataFrame) -> DataFrame:
 
 
 def reading_outliers(readings: DataFrame, min_readings: int = 10, sigmas: float = 3.0) -> DataFrame:
+
+
+    """Sensor readings more than ``sigmas`` population standard deviations from their component's mean (components with at least ``min_readings`` distinct readings)."""
     # The distinct readings feed both the per-component statistics and the comparison; they are
     # written once to the checkpoint folder instead of re-parsing the reports for the second use.
     work_root(readings.sparkSession)

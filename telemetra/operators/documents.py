@@ -74,6 +74,9 @@ _TYPERS = {"keyword": keyword_value, "date": date_value, "float": float_value}
 
 
 def validate_mapping(mapping: dict) -> dict:
+
+
+    """Check that every mapped key has a supported index type; returns a copy."""
     for key, kind in mapping.items():
         if kind not in _TYPERS:
             raise ValueError(f"unsupported index type {kind!r} for key {key!r}")
@@ -94,11 +97,17 @@ def classify_documents(log: DataFrame, mapping: dict = DEFAULT_MAPPING, keep=())
 
 
 def index_projection(log: DataFrame, mapping: dict = DEFAULT_MAPPING) -> DataFrame:
+
+
+    """Indexable documents: position, source text and the typed mapped keys."""
     c = classify_documents(log, mapping)
     return c.where(F.col("reason").isNull()).select(*POSITION, "source", *mapping.keys())
 
 
 def document_rejects(log: DataFrame, mapping: dict = DEFAULT_MAPPING) -> DataFrame:
+
+
+    """Events the index refuses, with position, reason and raw payload."""
     c = classify_documents(log, mapping)
     return c.where(F.col("reason").isNotNull()).select(*POSITION, "reason", "payload")
 

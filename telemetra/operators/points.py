@@ -147,6 +147,9 @@ def split_writable(classified: DataFrame):
 
 
 def writable_points(log: DataFrame) -> DataFrame:
+
+
+    """The points the time-series store can hold (see :func:`unwritable_reason`)."""
     return split_writable(classify_points(log))[0]
 
 

@@ -58,6 +58,9 @@ def parse_reports(log: DataFrame) -> DataFrame:
 
 
 def reports_from_parsed(parsed: DataFrame) -> DataFrame:
+
+
+    """Header columns and reading array of the accepted reports of ``parse_events`` output."""
     parsed = parsed.where(F.col("reason").isNull())
     obj = F.col("obj")
     seq = F.try_element_at(obj, F.lit("ReportSequence"))
@@ -94,6 +97,9 @@ def flatten(reports: DataFrame, racks: DataFrame | None) -> DataFrame:
 
 
 def flatten_reports(log: DataFrame, racks: DataFrame | None = None) -> DataFrame:
+
+
+    """Flat readings of a report log, rack labels looked up in ``racks`` when given."""
     return flatten(parse_reports(log), racks)
 
 

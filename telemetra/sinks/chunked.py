@@ -45,6 +45,9 @@ def write_chunked(df: DataFrame, path: str, batch_id: int, chunk: timedelta = DE
 
 
 def read_chunked(spark: SparkSession, path: str) -> DataFrame:
+
+
+    """The stored files of a chunked table, with partition columns chunk_day and batch."""
     df = spark.read.option("basePath", path).parquet(path)
     return df
 

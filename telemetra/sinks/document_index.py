@@ -87,6 +87,8 @@ class DocumentIndex:
          .partitionBy("bucket").parquet(path))
 
     def read(self) -> DataFrame | None:
+
+        """The live generation's documents, or None before the first write."""
         path = self._path()
         if not fs.exists(self.spark, path):
             return None

@@ -32,6 +32,8 @@ class KeyedTable:
         return g.select(*self.key, "_v.*", self.order)
 
     def upsert(self, rows: DataFrame) -> None:
+
+        """Merge rows into the table, rewriting only the days they touch; the latest ``order`` wins."""
         work_root(self.spark)
         rows = rows.withColumn("_day", _day(self.time_col))
         days = [r[0] for r in rows.select("_day").distinct().collect()]
@@ -45,4 +47,6 @@ class KeyedTable:
          .partitionBy("_day").parquet(self.path))
 
     def read(self) -> DataFrame:
+
+        """The stored rows without their bookkeeping columns."""
         return self.spark.read.parquet(self.path).drop("_day", self.order)

@@ -64,4 +64,6 @@ class PointStore:
         batch.unpersist()
 
     def read(self) -> DataFrame:
+
+        """The merged points as stored."""
         return self.spark.read.parquet(self.data).select(*MERGED_COLUMNS)

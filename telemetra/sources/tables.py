@@ -17,6 +17,9 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+
+
+    """One table of a data folder."""
     return spark.read.parquet(table_path(folder, name))
 
 

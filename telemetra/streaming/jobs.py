@@ -78,6 +78,7 @@ class PointsIngest:
 
     def run(self, log_path: str, streams=None, start="tail", echo=False, trigger_seconds=None,
             max_files_per_batch: int = 1000, end=None):
+        """Process the log at ``log_path`` from the saved progress (see ``run_log_job``)."""
         return run_log_job(self.spark, log_path, self.checkpoint, self._process, streams, start,
                            echo, trigger_seconds, max_files_per_batch, end)
 
@@ -129,6 +130,7 @@ class TagRowsIngest:
         c.unpersist()
 
     def run(self, log_path: str, streams=None, start="tail", trigger_seconds=None):
+        """Process the log at ``log_path`` from the saved progress (see ``run_log_job``)."""
         return run_log_job(self.spark, log_path, self.checkpoint, self._process, streams, start,
                            False, trigger_seconds)
 
@@ -175,6 +177,7 @@ class DocumentsIngest:
         c.unpersist()
 
     def run(self, log_path: str, streams=None, start="tail", trigger_seconds=None):
+        """Process the log at ``log_path`` from the saved progress (see ``run_log_job``)."""
         self.index.create_if_absent(self.mapping)
         return run_log_job(self.spark, log_path, self.checkpoint, self._process, streams, start,
                            False, trigger_seconds)
@@ -217,6 +220,7 @@ class ReportReadingsIngest:
         parsed.unpersist()
 
     def run(self, log_path: str, streams=None, start="tail", trigger_seconds=None):
+        """Process the log at ``log_path`` from the saved progress (see ``run_log_job``)."""
         return run_log_job(self.spark, log_path, self.checkpoint, self._process, streams, start,
                            False, trigger_seconds)
 
