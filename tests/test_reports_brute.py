@@ -286,3 +286,20 @@ def test_replace_and_append_loads(spark, odd):
         out[r["mode"]].add((r["stream"], r["partition"], r["offset"]))
     assert out["append"] == {(d["stream"], d["partition"], d["offset"]) for d in docs}
     assert out["replace"] == second
+
+
+def test_report_job_table_reads_back_as_the_projection(spark, data_dir):
+    from telemetra.plans import reports as report_plans
+    from telemetra.plans import stores
+
+    folder = os.path.join(data_dir, "sf0.001")
+    epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
+    expected = {}
+    for r in report_plans.readings_to_rows(spark, folder).collect():
+        t = _utc(r["time"])
+        chunk = epoch + timedelta(days=((t - epoch).days // 7) * 7)
+        expected[(r["stream"], r["partition"], r["offset"], r["pos"])] = (t, r["value"], r["metric_id"], r["id"], chunk)
+    got = {(r["stream"], r["partition"], r["offset"], r["pos"]):
+           (_utc(r["time"]), r["value"], r["metric_id"], r["id"], _utc(r["chunk"]))
+           for r in stores.report_readings_ingest(spark, folder).collect()}
+    assert got == expected
