@@ -303,3 +303,18 @@ def test_report_job_table_reads_back_as_the_projection(spark, data_dir):
            (_utc(r["time"]), r["value"], r["metric_id"], r["id"], _utc(r["chunk"]))
            for r in stores.report_readings_ingest(spark, folder).collect()}
     assert got == expected
+
+
+def test_rows_and_documents_jobs_read_back_as_their_projections(spark, data_dir):
+    from telemetra.plans import stores
+
+    folder = os.path.join(data_dir, "sf0.001")
+    key = ["stream", "partition", "offset"]
+    rows_cols = key + ["time", "tagname", "devicename", "deviceid", "value", "success"]
+    expected = sorted(tuple(r) for r in row_plans.tags_to_rows(spark, folder).select(*rows_cols).collect())
+    got = sorted(tuple(r) for r in stores.tag_rows_ingest(spark, folder).select(*rows_cols).collect())
+    assert got == expected
+    doc_cols = key + ["source", "id", "t", "v"]
+    expected = sorted(tuple(r) for r in doc_plans.index_projection(spark, folder).select(*doc_cols).collect())
+    got = sorted(tuple(r) for r in stores.documents_ingest(spark, folder).select(*doc_cols).collect())
+    assert got == expected
