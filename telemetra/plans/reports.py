@@ -59,3 +59,19 @@ def reading_outliers(spark: SparkSession, folder: str) -> DataFrame:
 def report_sequence_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Gaps in each server's report sequence numbers per report type (lost reports)."""
     return components.report_sequence_gaps(reports.parse_reports(log(spark, folder, REPORTS)))
+
+
+def report_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """What the report job sets aside: reports that are not JSON objects (pos null) and readings
+    without a valid time (reason bad_time), with their positions."""
+    from pyspark.sql import functions as F
+
+    from telemetra.operators.parsing import parse_events
+
+    parsed = parse_events(log(spark, folder, REPORTS))
+    bad_reports = parsed.where(F.col("reason").isNotNull()).select(
+        *POSITION, F.lit(None).cast("int").alias("pos"), "reason")
+    readings = reports.flatten(reports.reports_from_parsed(parsed), None)
+    no_time = readings.where(F.col("Timestamp").isNull()).select(
+        *POSITION, "pos", F.lit("bad_time").alias("reason"))
+    return bad_reports.unionByName(no_time)

@@ -318,3 +318,15 @@ def test_rows_and_documents_jobs_read_back_as_their_projections(spark, data_dir)
     expected = sorted(tuple(r) for r in doc_plans.index_projection(spark, folder).select(*doc_cols).collect())
     got = sorted(tuple(r) for r in stores.documents_ingest(spark, folder).select(*doc_cols).collect())
     assert got == expected
+
+
+def test_report_rejects_cover_what_the_projection_drops(spark, odd):
+    from telemetra.plans import reports as report_plans
+
+    flat = report_plans.flatten_reports(spark, odd).count()
+    rows = report_plans.readings_to_rows(spark, odd).count()
+    rejects = report_plans.report_rejects(spark, odd)
+    assert rejects.where("reason = 'bad_time'").count() == flat - rows
+    n_reports = log(spark, odd, "report_log").count()
+    accepted = sum(1 for r in log(spark, odd, "report_log").collect() if parse_object(r["payload"]) is not None)
+    assert rejects.where("pos IS NULL").count() == n_reports - accepted
