@@ -53,6 +53,13 @@ def _derby_tag_table(spark: SparkSession) -> str:
     return url
 
 
+def points_ingest_all_streams(spark: SparkSession, folder: str) -> DataFrame:
+    """The points job over every stream of the metric log in one run, one measurement per stream."""
+    job = jobs.PointsIngest(spark, new_run_dir(spark, "points-ingest-all"))
+    job.run(table_path(folder, "metric_log"), start="head")
+    return job.points().select(*point_ops.POINT_OUTPUT)
+
+
 def tag_rows_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The rows job run as a stream: SQL rows stored, undecodable events quarantined."""
     job = jobs.TagRowsIngest(spark, new_run_dir(spark, "tag-rows-ingest"),

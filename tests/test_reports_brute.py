@@ -330,3 +330,12 @@ def test_report_rejects_cover_what_the_projection_drops(spark, odd):
     n_reports = log(spark, odd, "report_log").count()
     accepted = sum(1 for r in log(spark, odd, "report_log").collect() if parse_object(r["payload"]) is not None)
     assert rejects.where("pos IS NULL").count() == n_reports - accepted
+
+
+def test_points_job_over_all_streams_equals_writable_points(spark, data_dir):
+    from telemetra.plans import stores
+
+    folder = os.path.join(data_dir, "sf0.001")
+    key = lambda df: sorted(tuple(r) for r in df.select("stream", "partition", "offset", "measurement").collect())
+    assert key(stores.points_ingest_all_streams(spark, folder)) == key(
+        point_plans.writable_points_with_order(spark, folder))
