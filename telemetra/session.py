@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # JSON objects with a repeated key are valid input: the last value wins.  Without this
 # setting Spark's JSON-to-variant parser returns null for such objects.
@@ -27,12 +27,15 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for stores, checkpoints and cut files.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir`` (it must be visible to all
-    executors).  Only when the session names none, as in local tests, a fresh folder is made.
+    executors).  Only when the session names none and runs on this machine alone, as in local tests, a
+    fresh folder is made; a cluster without the setting is refused.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="telemetra-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
@@ -45,3 +48,9 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame once and keep it in the shared work folder, cut off from how it was made."""
+    work_root(frame.sparkSession)
+    return frame.checkpoint()
