@@ -6,16 +6,22 @@ docstring says otherwise.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.llm import credentials, personal, quality, sharding, spans
+from telemetra.llm import bpe, credentials, packing, personal, quality, sharding, spans, substrings
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 
+def _tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Counting rules, score against trusted text and verdict of every document."""
     docs = _table(spark, tables, "documents")
@@ -42,3 +48,18 @@ def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
     """Certain and classified personal data of every document."""
     found = personal.scan(_table(spark, tables, "documents"))
     return found.select("doc_id", *(_count("base", k) for k in personal.KINDS), spans.sha256(spans.written(F.col("base"))).alias("base_sha256"), spans.written(F.col("found")).alias("spans"))
+
+
+def passages_removed(spark: SparkSession, tables: str) -> DataFrame:
+    """Words of every document, and how many lie in 50-word passages that an earlier document holds."""
+    return substrings.remove_repeats(_table(spark, tables, "documents"), 50).drop("text")
+
+
+def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """Number and digests of every document's tokens, and of the text decoded from them."""
+    return bpe.round_trip(_table(spark, tables, "documents"), _tokenizer())
+
+
+def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """Pieces of all documents in training sequences of 2048 tokens; one row per piece."""
+    return packing.pack(_table(spark, tables, "documents"), _tokenizer())
