@@ -172,6 +172,12 @@ class Transducer:
             end -= self._length(last[end])
         return path[::-1]
 
+    def word_ids(self, word: str) -> list[int]:
+        """Ids of one word, written in byte symbols."""
+        short = len(word) < 8 * self.lookahead
+        tokens = self.short(word + self.end) if short else self.tokens([*word[:-1], word[-1] + self.end])
+        return [self.ids[t] for t in tokens]
+
     def _encode_chunk(self, chunk: str) -> bytes:
         """Ids of a text without white space."""
         plain = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
@@ -181,11 +187,7 @@ class Transducer:
                 found.append(known)
                 continue
             written = word if word.isascii() and word.isprintable() else "".join([self.bytes[b] for b in word.encode()])
-            if len(written) < 8 * self.lookahead:
-                tokens = self.short(written + self.end)
-            else:
-                tokens = self.tokens([*written[:-1], written[-1] + self.end])
-            known = self.cache[word] = np.array([self.ids[t] for t in tokens], "<u4").tobytes()
+            known = self.cache[word] = np.array(self.word_ids(written), "<u4").tobytes()
             found.append(known)
         return b"".join(found)
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.llm import bpe, credentials, packing, personal, quality, sharding, spans, substrings
+from telemetra.llm import bpe, credentials, near_duplicates, neighbours, packing, personal, quality, sharding, spans, substrings
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -63,3 +63,14 @@ def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Pieces of all documents in training sequences of 2048 tokens; one row per piece."""
     return packing.pack(_table(spark, tables, "documents"), _tokenizer())
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector; one row per query and rank."""
+    vectors = _table(spark, tables, "embeddings")
+    return neighbours.search(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Component of every document under links of at least 85 % shared five-word shingles."""
+    return near_duplicates.group(_table(spark, tables, "documents"))

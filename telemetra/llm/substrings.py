@@ -79,7 +79,7 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([r[at] for r in rows], kind) for at, kind in enumerate(kinds)], [c.split()[0] for c in _PACKET.split(", ")])
 
 
-def repeated_intervals(docs: DataFrame, window: int, batch_windows: int = 1 << 21) -> DataFrame:
+def repeated_intervals(docs: DataFrame, window: int, batch_windows: int = 1 << 20) -> DataFrame:
     """Runs of words (id, start, end) of ``docs`` (id, text) covered by windows that an earlier id holds."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = math.ceil(size / min(max(size // 128, 8 << 20), 256 << 20)) or 1
