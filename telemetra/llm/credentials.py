@@ -73,7 +73,7 @@ def scan(docs: DataFrame, reach: int = 300) -> DataFrame:
 
 def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """Replace every reported span in ``text``; other columns stay as they are."""
-    found = scan(docs).where(F.size("found") > 0).select(F.col("key").alias("_key"), F.col("found").alias("_found")).dropDuplicates(["_key"])
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
-    text = F.when(F.col("_found").isNull(), F.col("text")).otherwise(spans.replace(F.col("text"), F.col("_found"), mark))
-    return keyed.join(found, "_key", "left").withColumn("text", text).select(*docs.columns)
+    found = scan(docs).where(F.size("found") > 0).select("key", "found").dropDuplicates(["key"])
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", F.coalesce("text", F.lit(""))).alias("key"))
+    text = F.when(F.col("found").isNull(), F.col("row.text")).otherwise(spans.replace(F.col("row.text"), F.col("found"), mark))
+    return keyed.join(found, "key", "left").select(*(text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns))

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from telemetra.llm.blocks import IN_WORD, RangeHasher, Texts, mix, slices, windows
 from telemetra.session import materialize
@@ -108,7 +109,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> Quali
     share = lambda counts: (counts + 1) / (counts.sum() + len(counts))
     model = QualityModel(np.log(share(trusted) / share(raw)))
     held_out = measure(labelled.where("not good or not counted"), model, ["good"]).where("n_words > 0")
-    scored = held_out.select("good", "score").toPandas()
+    scored = held_out.select("row.good", "score").toPandas()
     model.threshold = choose_threshold(scored["score"].to_numpy(), scored["good"].to_numpy(bool))
     return model
 
@@ -128,14 +129,14 @@ def choose_threshold(scores: np.ndarray, good: np.ndarray, cost: float = 20.0) -
 
 
 def measure(docs: DataFrame, model: QualityModel, keep: list[str]) -> DataFrame:
-    """The counts of the rules and the score of every document, beside the columns in ``keep``.
+    """The counts of the rules and the score of every document, and ``row``, a struct of the columns in ``keep``.
 
     A null or empty text has no words and score 0.
     """
     ratio = model.ratio
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in slices(batches, "_text"):
+        for batch, texts in slices(batches):
             block = Texts(texts)
             bucket, text = _ngrams(block)
             total = np.bincount(text, ratio[bucket], len(texts))
@@ -144,11 +145,11 @@ def measure(docs: DataFrame, model: QualityModel, keep: list[str]) -> DataFrame:
                 np.diff(block.first_words), block.per_text(IN_WORD[block.data] & leading), block.per_text(_SYMBOL[block.data]),
                 _repeated_lines(block), _repeats(block), total / np.maximum(np.bincount(text, minlength=len(texts)), 1),
             ]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *map(pa.array, values)], [*keep, *(c.split()[0] for c in STATS.split(", "))])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), *map(pa.array, values)], schema.names)
 
-    kept = docs.select(*keep)
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema), STATS])
-    return docs.select(*keep, F.col("text").alias("_text")).mapInArrow(run, schema)
+    own = docs.select(F.struct(*keep).alias("row"), "text")
+    schema = StructType([own.schema["row"], *StructType.fromDDL(STATS)])
+    return own.mapInArrow(run, schema)
 
 
 def judge(docs: DataFrame, model: QualityModel, keep: list[str]) -> DataFrame:

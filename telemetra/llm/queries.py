@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.llm import bpe, credentials, near_duplicates, neighbours, packing, personal, quality, sharding, spans, substrings
+from telemetra.llm import bpe, credentials, near_duplicates, neighbours, packing, personal, quality, sharding, spans, substrings, suffixes
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -25,7 +25,7 @@ def _tokenizer() -> str:
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Counting rules, score against trusted text and verdict of every document."""
     docs = _table(spark, tables, "documents")
-    return quality.judge(docs, quality.fit(docs, _table(spark, tables, "labels")), ["doc_id"])
+    return quality.judge(docs, quality.fit(docs, _table(spark, tables, "labels")), ["doc_id"]).select("row.*", "*").drop("row")
 
 
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:
@@ -52,7 +52,7 @@ def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
 
 def passages_removed(spark: SparkSession, tables: str) -> DataFrame:
     """Words of every document, and how many lie in 50-word passages that an earlier document holds."""
-    return substrings.remove_repeats(_table(spark, tables, "documents"), 50).drop("text")
+    return substrings.remove_repeats(_table(spark, tables, "documents"), 50, ["doc_id"]).select("row.doc_id", "n_words", "n_removed", "kept_sha256")
 
 
 def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
@@ -74,3 +74,8 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Component of every document under links of at least 85 % shared five-word shingles."""
     return near_duplicates.group(_table(spark, tables, "documents"))
+
+
+def long_repeats_removed(spark: SparkSession, tables: str) -> DataFrame:
+    """Bytes of every document, and how many lie in 400-byte strings that occur anywhere else."""
+    return suffixes.remove_repeats(_table(spark, tables, "documents")).drop("kept")

@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from telemetra.llm.blocks import RangeHasher, Texts, mix, slices, windows
 
@@ -146,33 +147,29 @@ def covered(count: int, intervals: list[dict]) -> np.ndarray:
     return np.cumsum(steps[:-1]) > 0
 
 
-def remove_repeats(docs: DataFrame, window: int = 50, keep: list[str] | None = None) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int, keep: list[str]) -> DataFrame:
     """Cut repeated passages of at least ``window`` words.
 
-    Returns the columns in ``keep`` (default: doc_id), with ``text`` reduced to the kept words, joined by single
-    spaces where anything was cut, and ``n_words``, ``n_removed`` and ``kept_sha256`` (of the kept words joined by
+    Returns ``row`` (a struct of the columns in ``keep``), ``text`` reduced to the kept words (joined by single
+    spaces where anything was cut), ``n_words``, ``n_removed`` and ``kept_sha256`` (of the kept words joined by
     single spaces).  A null text has no words and stays null.  Rows that share a doc_id count as one document:
     what repeats in one is cut in all.  A null doc_id comes before all others.
     """
-    keep = keep or ["doc_id"]
-    identity = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
-    found = repeated_intervals(docs.select(identity.alias("id"), "text"), window)
-    found = found.groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("start", "end")).alias("_cut"))
-    own = docs.select(*(F.col(c) for c in keep if c != "text"), F.col("text").alias("_text"), identity.alias("_id"))
-    kept = [f for f in own.schema if not f.name.startswith("_")]
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "text string, n_words long, n_removed long, kept_sha256 string"])
+    identity = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id")
+    found = repeated_intervals(docs.select(identity, "text"), window).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("cut"))
+    own = docs.select(F.struct(*keep).alias("row"), "text", identity)
+    schema = StructType([own.schema["row"], *StructType.fromDDL("text string, n_words long, n_removed long, kept_sha256 string")])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in slices(batches, "_text"):
+        for batch, texts in slices(batches):
             rows = []
-            for text, intervals in zip(texts, batch.column("_cut").to_pylist()):
+            for text, intervals in zip(texts, batch.column("cut").to_pylist()):
                 words = text.split()
                 left = [w for w, gone in zip(words, covered(len(words), intervals).tolist()) if not gone] if intervals else words
                 joined = b" ".join(left)
                 rows.append((joined if len(left) < len(words) else text, len(words), len(words) - len(left), hashlib.sha256(joined).hexdigest()))
-            text = pa.array([r[0].decode() for r in rows], pa.string())
-            text = pc.if_else(batch.column("_text").is_valid(), text, None)
+            text = pc.if_else(batch.column("text").is_valid(), pa.array([r[0].decode() for r in rows], pa.string()), None)
             rest = [pa.array([r[at] for r in rows], kind) for at, kind in ((1, pa.int64()), (2, pa.int64()), (3, pa.string()))]
-            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), text, *rest], [*(f.name for f in kept), "text", "n_words", "n_removed", "kept_sha256"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), text, *rest], schema.names)
 
-    return own.join(found, "_id", "left").drop("_id").mapInArrow(cut, schema)
+    return own.join(found, "id", "left").select("row", "text", "cut").mapInArrow(cut, schema)
