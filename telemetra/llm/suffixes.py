@@ -129,7 +129,7 @@ def runs(docs: DataFrame, least: int) -> DataFrame:
 
 def repeated_spans(docs: DataFrame, least: int, parts: int) -> DataFrame:
     """Spans of bytes (id, start, end) of ``docs`` (id, text) covered by repeated strings of ``least`` bytes."""
-    found = runs(docs, least)
+    found = materialize(runs(docs, least))
     equal = found.groupBy("anchor", "digest", "n").agg(F.count("*").alias("copies"), F.min(F.struct("id", "start")).alias("first"), F.max("own").alias("own"))
     shared = equal.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("copies").alias("all"), F.max("own").alias("any_own"), F.min("copies").alias("fewest")).where("all > 1 or any_own")
     # Only anchors with a repeat go on: copied runs are settled, the others are compared with one of each kind.
@@ -168,7 +168,7 @@ def repeated_spans(docs: DataFrame, least: int, parts: int) -> DataFrame:
     return settled.union(texts.groupBy("part").applyInArrow(compare, "id long, start int, end int"))
 
 
-def remove_repeats(docs: DataFrame, least: int = 400, block_bytes: int = 4 << 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, least: int = 400, block_bytes: int = 1 << 20) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans, kept_sha256 and ``kept`` (the remaining bytes) of every document.
 
     Repeats count within and across documents, and every copy is removed.  A null text is empty.  Rows that share
