@@ -12,6 +12,7 @@ import hashlib
 import json
 import re
 import unicodedata
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -180,14 +181,14 @@ class Transducer:
 
     def _encode_chunk(self, chunk: str) -> bytes:
         """Ids of a text without white space."""
-        plain = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
+        plain = chunk.lower() if chunk.isascii() else unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
         found: list[bytes] = []
         for word in self.words.findall(plain):
             if word != chunk and (known := self.cache.get(word)):
                 found.append(known)
                 continue
             written = word if word.isascii() and word.isprintable() else "".join([self.bytes[b] for b in word.encode()])
-            known = self.cache[word] = np.array(self.word_ids(written), "<u4").tobytes()
+            known = self.cache[word] = array("I", self.word_ids(written)).tobytes()
             found.append(known)
         return b"".join(found)
 
