@@ -68,7 +68,7 @@ def number_truncated_to_long(value: Column, t: Column | None = None) -> Column:
     whole_text = F.regexp_extract(F.try_variant_get(value, "$", "string"), r"^-?[0-9]+", 0)
     return (F.when(t == "BIGINT", F.try_variant_get(value, "$", "bigint"))
             .when(t == "DOUBLE",
-                  F.when(F.abs(dbl) < F.lit(9.2e18), dbl.cast("long")))
+                  F.when((dbl >= F.lit(-2.0**63)) & (dbl < F.lit(2.0**63)), dbl.cast("long")))
             .when(t.startswith("DECIMAL"), whole_text.try_cast("long")))
 
 

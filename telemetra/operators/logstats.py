@@ -32,7 +32,8 @@ def envelope_validation(log: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     partitions, so one hot partition never lands in a single task) and carried across blocks from
     a small per-block summary.
     """
-    keyed = log.select("stream", "partition", "offset", "ingest_ts", "payload",
+    keyed = log.select("stream", "partition", "offset", "ingest_ts", F.col("payload").isNull().alias("_none"),
+                       (F.octet_length("payload") == 0).alias("_blank"),
                        F.floor(F.col("offset") / block).alias("_blk"))
     blk_max = keyed.groupBy("stream", "partition", "_blk").agg(F.max("ingest_ts").alias("_bmax"))
     wb = (Window.partitionBy("stream", "partition").orderBy("_blk")
@@ -45,13 +46,13 @@ def envelope_validation(log: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
             within["partition"].eqNullSafe(carry["partition"]),
             within["_blk"].eqNullSafe(carry["_blk"])]
     rows = (within.join(carry, cond, "left")
-            .select(within["stream"], within["partition"], "offset", "ingest_ts", "payload",
+            .select(within["stream"], within["partition"], "offset", "ingest_ts", "_none", "_blank",
                     F.greatest("_prev", "_carry").alias("_before")))
     late = F.when(F.col("ingest_ts") < F.col("_before"), 1).otherwise(0)
     per_offset = (rows.groupBy("stream", "partition", "offset")
                   .agg(F.count(F.lit(1)).alias("_c"), F.sum(late).alias("_late"),
-                       F.sum(F.when(F.col("payload").isNull(), 1).otherwise(0)).alias("_null"),
-                       F.sum(F.when(F.octet_length("payload") == 0, 1).otherwise(0)).alias("_empty")))
+                       F.sum(F.when(F.col("_none"), 1).otherwise(0)).alias("_null"),
+                       F.sum(F.when(F.col("_blank"), 1).otherwise(0)).alias("_empty")))
     return (per_offset.groupBy("stream", "partition")
             .agg(F.sum("_c").cast("long").alias("events"),
                  F.sum(F.col("_c") - 1).cast("long").alias("duplicate_positions"),

@@ -18,10 +18,10 @@ from telemetra.schemas import POSITION
 
 # A plain decimal number: optional minus, digits, optional fraction.  No spaces, '+', exponent,
 # separators, NaN or Infinity.
-PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # ISO-8601 date-time with a zone designator (Z or a numeric offset).
-ISO_ZONED_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})$"
+ISO_ZONED_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})\z"
 
 READING_COLUMNS = ["Id", "Name", "RemoteAddr", "Timestamp", "MetricId", "MetricValue",
                    "NonNumericValue", "ContextID", "Label", "RackLabel"]

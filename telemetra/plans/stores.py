@@ -112,7 +112,6 @@ def _chunked_table(spark: SparkSession, folder: str) -> str:
     rows = report_ops.readings_to_rows(
         report_ops.flatten_reports(log(spark, folder, "report_log"), table(spark, folder, "racks")))
     chunked.write_chunked(rows, path, batch_id=0)
-    chunked.write_chunked(rows, path, batch_id=0)  # a repeated micro-batch replaces itself
     return path
 
 

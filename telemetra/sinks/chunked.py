@@ -35,21 +35,37 @@ def with_chunk(df: DataFrame, chunk: timedelta = DEFAULT_CHUNK) -> DataFrame:
 def write_chunked(df: DataFrame, path: str, batch_id: int, chunk: timedelta = DEFAULT_CHUNK) -> None:
     """Write one micro-batch; writing the same batch id again replaces its rows."""
     spark = df.sparkSession
+    if fs.exists(spark, os.path.join(path, MARKER)) and stored_chunk(spark, path) != chunk:
+        raise ValueError(f"{path} is stored in chunks of {stored_chunk(spark, path).days} days")
+    fs.write_json(spark, os.path.join(path, MARKER), {"chunk_days": _chunk_days(chunk)})
     out = with_chunk(df, chunk)
     out = (out.withColumn("chunk_day", (F.unix_micros("chunk") / F.lit(MICROS_PER_DAY)).cast("long"))
            .withColumn("batch", F.lit(int(batch_id)))
            .drop("chunk"))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("chunk_day", "batch").parquet(path))
-    fs.write_json(spark, os.path.join(path, MARKER), {"chunk_days": _chunk_days(chunk)})
 
 
-def read_chunked(spark: SparkSession, path: str) -> DataFrame:
+def stored_chunk(spark: SparkSession, path: str) -> timedelta:
+    """The chunk size a table was written with."""
+    if not fs.exists(spark, os.path.join(path, MARKER)):
+        raise ValueError(f"{path} is not a chunked table written by this library")
+    return timedelta(days=fs.read_json(spark, os.path.join(path, MARKER))["chunk_days"])
 
 
+def recover(spark: SparkSession, path: str) -> None:
+    """Finish rewrites of chunks that stopped between taking the old chunk away and moving the new one in."""
+    staged = os.path.join(path, "_rewrite")
+    for name in fs.list_dirs(spark, staged):
+        complete = fs.exists(spark, os.path.join(staged, name, "_SUCCESS"))
+        if complete and not fs.exists(spark, os.path.join(path, name)):
+            fs.rename(spark, os.path.join(staged, name), os.path.join(path, name))
+
+
+def read_chunked(spark: SparkSession, path: str) -> DataFrame:
     """The stored files of a chunked table, with partition columns chunk_day and batch."""
-    df = spark.read.option("basePath", path).parquet(path)
-    return df
+    recover(spark, path)
+    return spark.read.option("basePath", path).parquet(path)
 
 
 def _finish(df: DataFrame) -> DataFrame:
@@ -66,26 +82,23 @@ def _day(ts: datetime) -> int:
     return int((ts - datetime(1970, 1, 1, tzinfo=timezone.utc)).total_seconds() // 86400)
 
 
-def read_time_range(spark: SparkSession, path: str, start: datetime, end: datetime,
-                    chunk: timedelta = DEFAULT_CHUNK) -> DataFrame:
+def read_time_range(spark: SparkSession, path: str, start: datetime, end: datetime) -> DataFrame:
     """Rows with start <= time < end, opening only chunks that overlap the range (the chunk
     predicate is a plain comparison on the partition column, so it prunes folders)."""
-    days = _chunk_days(chunk)
+    days = stored_chunk(spark, path).days
     first = _day(start) // days * days
     last = _day(end - timedelta(microseconds=1)) // days * days
     df = read_chunked(spark, path).where(F.col("chunk_day").between(first, last))
     return _finish(df.where((F.col("time") >= F.lit(start)) & (F.col("time") < F.lit(end))))
 
 
-def drop_expired_chunks(spark: SparkSession, path: str, cutoff: datetime,
-                        chunk: timedelta = DEFAULT_CHUNK) -> dict:
+def drop_expired_chunks(spark: SparkSession, path: str, cutoff: datetime) -> dict:
     """Retention on a chunked table written by :func:`write_chunked`: chunks ending at or before
     ``cutoff`` are deleted whole; the chunk holding ``cutoff`` is rewritten with its rows at or
     after the cutoff.  Only ``chunk_day=`` folders of a table carrying the marker are touched.
     """
-    if not fs.exists(spark, os.path.join(path, MARKER)):
-        raise ValueError(f"{path} is not a chunked table written by this library")
-    days = _chunk_days(chunk)
+    days = stored_chunk(spark, path).days
+    recover(spark, path)
     cut_day = _day(cutoff)
     dropped, rewritten = [], []
     for name in fs.list_dirs(spark, path):
@@ -98,12 +111,12 @@ def drop_expired_chunks(spark: SparkSession, path: str, cutoff: datetime,
             fs.delete_dir(spark, os.path.join(path, name))
             dropped.append(start)
         elif start_ts < cutoff:
-            # Write the kept rows beside the table first, then swap folders: a crash at any point
-            # leaves either the old chunk or the new one in place.
+            # The kept rows are complete beside the table before the old chunk goes; ``recover`` moves
+            # them in if this stops half-way.
             staging = os.path.join(path, "_rewrite", name)
             kept = (read_chunked(spark, path).where(F.col("chunk_day") == start)
                     .where(F.col("time") >= F.lit(cutoff)).drop("chunk_day"))
-            kept.write.mode("errorifexists").partitionBy("batch").parquet(staging)
+            kept.write.mode("overwrite").partitionBy("batch").parquet(staging)
             fs.delete_dir(spark, os.path.join(path, name))
             fs.rename(spark, staging, os.path.join(path, name))
             rewritten.append(start)

@@ -1,24 +1,24 @@
-"""A merged point table updated in place by batches of new points.
+"""A merged point table updated by batches of new points, in any order of their positions.
 
-Rows are stored per UTC day of the point time (``day=`` folders) with, per field and flag, the
-order of the write that won, so a later batch merges exactly as one merge over everything would.
-An upsert rewrites only the days its points touch.  The applied tail of every log partition is
-saved with the table; points below it were applied before and are skipped, so applying the same
-batch again changes nothing.
+Rows are stored per UTC day of the point time with, per field and flag, the order of the write that won, so a
+later batch merges exactly as one merge over everything would.  An upsert writes new folders for the days its
+points touch, then publishes them and the batch's id together by adding one manifest file.  A crash before that
+leaves the table as it was; a batch whose id is published changes nothing when it comes again.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.functions.timecols import MICROS_PER_DAY
 from telemetra.operators.store import MERGED_COLUMNS, merge_points, upsert_merged
-from telemetra.session import work_root
+from telemetra.session import materialize
 from telemetra.sinks import fs
-from telemetra.sources.positions import Cut, start_condition
+
 
 def _day():
     us = F.unix_micros("time")
@@ -29,41 +29,44 @@ class PointStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.data = os.path.join(path, "merged")
-        self.applied_file = os.path.join(path, "applied.json")
+        self.manifests = os.path.join(path, "manifests")
 
-    def _applied(self) -> Cut:
-        if not fs.exists(self.spark, self.applied_file):
-            return Cut({})
-        return Cut({(s, int(p)): o for s, p, o in fs.read_json(self.spark, self.applied_file)})
+    def _published(self) -> tuple[int, dict]:
+        """Number and content of the newest manifest: the folder of each day, and the ids of applied batches."""
+        numbers = [int(name.split(".")[0]) for name in fs.list_files(self.spark, self.manifests) if name.endswith(".json")]
+        if not numbers:
+            return 0, {"days": {}, "batches": []}
+        return max(numbers), fs.read_json(self.spark, os.path.join(self.manifests, f"{max(numbers):010d}.json"))
 
-    def _save_applied(self, cut: Cut, batch: DataFrame) -> None:
-        tails = (batch.groupBy("stream", "partition").agg((F.max("offset") + 1).alias("t")).collect())
-        merged = dict(cut.offsets)
-        for r in tails:
-            key = (r["stream"], r["partition"])
-            merged[key] = max(merged.get(key) or 0, r["t"])
-        fs.write_json(self.spark, self.applied_file, [[s, p, o] for (s, p), o in sorted(merged.items())])
+    def _publish(self, number: int, manifest: dict) -> None:
+        draft = os.path.join(self.manifests, f"{uuid.uuid4().hex}.draft")
+        fs.write_json(self.spark, draft, manifest)
+        fs.rename(self.spark, draft, os.path.join(self.manifests, f"{number:010d}.json"))
 
-    def upsert(self, points: DataFrame) -> None:
-        """Merge new points (with ingest_ts and position) into the table."""
-        work_root(self.spark)
-        applied = self._applied()
-        batch = points.where(start_condition(applied)).persist()
-        days = [r[0] for r in batch.select(_day().cast("long").alias("d")).distinct().collect()]
-        if days:
-            if fs.exists(self.spark, self.data):
-                stored = self.spark.read.parquet(self.data).where(F.col("day").isin(days)).drop("day")
-                merged = upsert_merged(stored, batch)
-            else:
-                merged = merge_points(batch, keep_order=True)
-            merged = merged.withColumn("day", _day().cast("long")).checkpoint(eager=True)
-            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("day").parquet(self.data))
-        self._save_applied(applied, batch)
-        batch.unpersist()
+    def upsert(self, points: DataFrame, batch_id: str | None = None) -> None:
+        """Merge new points (with ingest_ts and position) into the table.
 
-    def read(self) -> DataFrame:
+        ``batch_id`` names the batch; by default the id is made from the positions it holds.
+        """
+        batch = materialize(points)
+        if batch_id is None:
+            sums = batch.agg(F.count("*"), F.sum(F.xxhash64("stream", "partition", "offset").cast("decimal(38,0)"))).first()
+            batch_id = f"{sums[0]}:{sums[1]}"
+        number, manifest = self._published()
+        days = [str(r[0]) for r in batch.select(_day().cast("long")).distinct().collect()]
+        if batch_id in manifest["batches"] or not days:
+            return
+        known = sorted({manifest["days"][d] for d in days if d in manifest["days"]})
+        merged = upsert_merged(self.spark.read.parquet(*known), batch) if known else merge_points(batch, keep_order=True)
+        folder = os.path.join(self.path, "data", uuid.uuid4().hex)
+        merged.withColumn("day", _day().cast("long")).write.partitionBy("day").parquet(folder)
+        manifest["days"].update({d: os.path.join(folder, f"day={d}") for d in days})
+        manifest["batches"].append(batch_id)
+        self._publish(number + 1, manifest)
 
-        """The merged points as stored."""
-        return self.spark.read.parquet(self.data).select(*MERGED_COLUMNS)
+    def read(self) -> DataFrame:
+        """The merged points as published."""
+        folders = sorted(self._published()[1]["days"].values())
+        if not folders:
+            raise ValueError(f"{self.path} holds no points yet")
+        return self.spark.read.parquet(*folders).select(*MERGED_COLUMNS)

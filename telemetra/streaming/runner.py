@@ -8,8 +8,9 @@ at first launch, and saved beside the checkpoint, so a restart never recomputes
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.functions.text import decode_utf8
@@ -70,7 +71,7 @@ MAX_FILES_PER_BATCH = 1000
 
 
 def run_log_job(spark: SparkSession, log_path: str, checkpoint: str, process_batch,
-                streams=None, start="tail", echo: bool = False, trigger_seconds: float | None = None,
+                streams=None, start="tail", echo: bool | Callable[[Row], None] = False, trigger_seconds: float | None = None,
                 max_files_per_batch: int = MAX_FILES_PER_BATCH, end: Cut | None = None):
     """Run ``process_batch(batch_df, batch_id)`` over the log from its saved progress.
 
@@ -80,8 +81,8 @@ def run_log_job(spark: SparkSession, log_path: str, checkpoint: str, process_bat
 
     With ``trigger_seconds`` the job runs continuously on that interval and the handle is
     returned; otherwise it processes everything available now and returns after it stops.
-    ``echo`` starts a side query printing each raw event's text to the console; it does not touch
-    what the main flow writes.  ``end`` bounds the read at an end cut (exclusive; partitions
+    ``echo`` starts a side query in which the tasks print every raw event's text, or hand it to a given
+    function; it does not touch what the main flow writes.  ``end`` bounds the read at an end cut (exclusive; partitions
     without an end position are skipped), so a replay between two cuts stops by itself.
     """
     prepare_session(spark)
@@ -99,11 +100,8 @@ def run_log_job(spark: SparkSession, log_path: str, checkpoint: str, process_bat
     query = writer.start()
     tap = None
     if echo:
-        tap = (tap_frame(src).writeStream.format("console").option("truncate", "false")
-               .option("checkpointLocation", checkpoint.rstrip("/") + ".tap")
-               .trigger(availableNow=True) if not trigger_seconds else
-               tap_frame(src).writeStream.format("console").option("truncate", "false")
-               .option("checkpointLocation", checkpoint.rstrip("/") + ".tap")).start()
+        tap = tap_frame(src).writeStream.option("checkpointLocation", checkpoint.rstrip("/") + ".tap").foreach(echo if callable(echo) else print_event)
+        tap = (tap if trigger_seconds else tap.trigger(availableNow=True)).start()
     if trigger_seconds:
         return query
     query.awaitTermination()
@@ -112,6 +110,11 @@ def run_log_job(spark: SparkSession, log_path: str, checkpoint: str, process_bat
     return query
 
 
+def print_event(event: Row) -> None:
+    """Write one event to the log of the task that read it."""
+    print(event["stream"], event["partition"], event["offset"], event["text"], flush=True)
+
+
 def tap_frame(log: DataFrame) -> DataFrame:
     """Raw events as text for inspection: position and decoded payload (null stays null)."""
     return log.select(*POSITION, decode_utf8(F.col("payload")).alias("text"))

@@ -30,7 +30,7 @@ REPORT = b'''{
   "ReportSequence": 7, "remote_addr": "10.0.0.10",
   "MetricValues": [
     {"MetricId": "TotalOutputPower", "MetricValue": "2000", "Timestamp": "2026-03-01T10:00:00.123456789Z",
-     "Oem": {"Dell": {"ContextId": "PSU.Slot.1", "DisplayName": "Power Supply 1"}}},
+     "Oem": {"AcmeParts": {"ContextId": "PSU.Slot.1", "DisplayName": "Power Supply 1"}}},
     {"MetricId": "PrimaryStatus", "MetricValue": "OK", "Timestamp": "2026-13-01T10:00:00Z"},
     {"MetricId": "Model", "MetricValue": "PWR SPLY,1100W,RDNT", "Timestamp": "2026-03-01T10:00:00+01:00"},
     {"MetricId": "PartNumber", "MetricValue": "0RYMG6A00", "Timestamp": "2026-02-30T00:00:00Z"},
@@ -72,9 +72,9 @@ def test_reading_outliers_and_rack_power(spark, envelope):
     values = [100] * 11 + [1000]
     readings = ",".join(
         '{"MetricId":"CurrentReading","MetricValue":"%d","Timestamp":"2026-03-01T10:%02d:00Z",'
-        '"Oem":{"Dell":{"ContextId":"Fan.1","DisplayName":"Fan 1"}}}' % (v, i) for i, v in enumerate(values))
+        '"Oem":{"AcmeParts":{"ContextId":"Fan.1","DisplayName":"Fan 1"}}}' % (v, i) for i, v in enumerate(values))
     power = ('{"MetricId":"TotalOutputPower","MetricValue":"300","Timestamp":"2026-03-01T10:30:00Z",'
-             '"Oem":{"Dell":{"ContextId":"PSU.1","DisplayName":"PSU 1"}}}')
+             '"Oem":{"AcmeParts":{"ContextId":"PSU.1","DisplayName":"PSU 1"}}}')
     report = ('{"Id":"FanSensor","remote_addr":"10.0.0.10","ReportSequence":1,"MetricValues":[%s,%s]}'
               % (readings, power)).encode()
     flat = reports.flatten_reports(envelope([report, report], stream="plant-a/reports"), None)

@@ -73,6 +73,25 @@ def test_route_points_by_sink_name(spark, data_dir):
         stores.route_points(spark, folder, "Documents")
 
 
+def test_echo_hands_over_every_event_of_a_batch(spark):
+    import datetime
+
+    from telemetra.schemas import ENVELOPE
+    from telemetra.streaming.jobs import PointsIngest
+
+    run = new_run_dir(spark, "test-echo")
+    seen = os.path.join(run, "seen")
+    os.makedirs(seen)
+    rows = [("s/metrics", 0, i, datetime.datetime(2026, 3, 1), b'{"v": %d}' % i) for i in range(100)]
+    spark.createDataFrame(rows, ENVELOPE).coalesce(1).write.parquet(os.path.join(run, "log"))
+
+    def note(event):
+        open(os.path.join(seen, str(event["offset"])), "w").close()
+
+    PointsIngest(spark, os.path.join(run, "job")).run(os.path.join(run, "log"), echo=note, start="head")
+    assert sorted(map(int, os.listdir(seen))) == list(range(100))
+
+
 def test_echo_leaves_main_output_unchanged(spark, data_dir, capsys):
     from telemetra.streaming.jobs import PointsIngest
     from telemetra.sources.tables import table_path

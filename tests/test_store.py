@@ -1,11 +1,13 @@
 import os
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from telemetra.operators import points, store
 from telemetra.plans import points as point_plans
 from telemetra.sinks.line_protocol import encode_lines
+from telemetra.sinks import chunked
 from telemetra.sinks.point_store import PointStore
 from telemetra.session import new_run_dir
 
@@ -49,6 +51,67 @@ def test_upsert_equals_merge_and_is_idempotent(spark, data_dir):
     assert got == exp
 
 
+def test_older_batch_after_newer_is_kept(spark, data_dir):
+    pts = point_plans.writable_points_with_order(spark, os.path.join(data_dir, "sf0.001"))
+    split = datetime(2026, 3, 8, tzinfo=timezone.utc)
+    ps = PointStore(spark, os.path.join(new_run_dir(spark, "test-backfill"), "s"))
+    ps.upsert(pts.where(F.col("ingest_ts") >= F.lit(split)))
+    ps.upsert(pts.where(F.col("ingest_ts") < F.lit(split)))
+    rows = lambda df: sorted((r["measurement"], sorted(r["tags"].items()), r["time"], sorted(r["fields"].items()), r["writes"]) for r in df.collect())
+    assert rows(ps.read()) == rows(store.merge_points(pts))
+
+
+def test_unpublished_batch_leaves_the_table_as_it_was(spark, data_dir, monkeypatch):
+    pts = point_plans.writable_points_with_order(spark, os.path.join(data_dir, "sf0.001"))
+    split = datetime(2026, 3, 8, tzinfo=timezone.utc)
+    ps = PointStore(spark, os.path.join(new_run_dir(spark, "test-crash"), "s"))
+    ps.upsert(pts.where(F.col("ingest_ts") < F.lit(split)))
+    before = ps.read().count()
+
+    def stop(*_):
+        raise RuntimeError("stopped before publishing")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(ps, "_publish", stop)
+        with pytest.raises(RuntimeError):
+            ps.upsert(pts.where(F.col("ingest_ts") >= F.lit(split)))
+    assert ps.read().count() == before
+    ps.upsert(pts.where(F.col("ingest_ts") >= F.lit(split)))
+    assert ps.read().count() == store.merge_points(pts).count()
+
+
+@pytest.mark.parametrize("days", [1, 28])
+def test_chunk_size_is_read_from_the_table(spark, days):
+    from datetime import timedelta
+
+    path = os.path.join(new_run_dir(spark, "test-chunks"), "t")
+    start = datetime(2026, 3, 1, tzinfo=timezone.utc)
+    rows = spark.createDataFrame([(start + timedelta(days=d), d) for d in range(10)], "time timestamp, v int")
+    chunked.write_chunked(rows, path, 0, timedelta(days=days))
+    values = lambda df: sorted(r["v"] for r in df.collect())
+    assert values(chunked.read_time_range(spark, path, start + timedelta(days=2), start + timedelta(days=9))) == list(range(2, 9))
+    chunked.drop_expired_chunks(spark, path, start + timedelta(days=3))
+    assert values(chunked.read_table(spark, path)) == list(range(3, 10))
+
+
+def test_interrupted_chunk_rewrite_is_finished(spark, monkeypatch):
+    from datetime import timedelta
+
+    path = os.path.join(new_run_dir(spark, "test-rewrite"), "t")
+    start = datetime(2026, 3, 1, tzinfo=timezone.utc)
+    rows = spark.createDataFrame([(start + timedelta(days=d), d) for d in range(10)], "time timestamp, v int")
+    chunked.write_chunked(rows, path, 0, timedelta(days=28))
+
+    def stop(*_):
+        raise RuntimeError("stopped between delete and rename")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(chunked.fs, "rename", stop)
+        with pytest.raises(RuntimeError):
+            chunked.drop_expired_chunks(spark, path, start + timedelta(days=3))
+    assert sorted(r["v"] for r in chunked.read_table(spark, path).collect()) == list(range(3, 10))
+
+
 def _parse_line(line):
     """Split a protocol line honouring backslash escapes; return (series parts, fields, time)."""
     parts, cur, i = [], "", 0
