@@ -129,10 +129,10 @@ class TagRowsIngest:
             jdbc.append_rows(rows.drop(*POSITION), self.jdbc_url, self.jdbc_table)
         c.unpersist()
 
-    def run(self, log_path: str, streams=None, start="tail", trigger_seconds=None):
+    def run(self, log_path: str, streams=None, start="tail", trigger_seconds=None, end=None):
         """Process the log at ``log_path`` from the saved progress (see ``run_log_job``)."""
         return run_log_job(self.spark, log_path, self.checkpoint, self._process, streams, start,
-                           False, trigger_seconds)
+                           False, trigger_seconds, end=end)
 
     def rows(self) -> DataFrame:
         return read_store(self.spark, self.rows_path, TAG_ROW)
@@ -176,11 +176,11 @@ class DocumentsIngest:
                      self.rejects_path, batch_id)
         c.unpersist()
 
-    def run(self, log_path: str, streams=None, start="tail", trigger_seconds=None):
+    def run(self, log_path: str, streams=None, start="tail", trigger_seconds=None, end=None):
         """Process the log at ``log_path`` from the saved progress (see ``run_log_job``)."""
         self.index.create_if_absent(self.mapping)
         return run_log_job(self.spark, log_path, self.checkpoint, self._process, streams, start,
-                           False, trigger_seconds)
+                           False, trigger_seconds, end=end)
 
     def documents(self) -> DataFrame:
         docs = self.index.read()
@@ -219,10 +219,10 @@ class ReportReadingsIngest:
         readings.unpersist()
         parsed.unpersist()
 
-    def run(self, log_path: str, streams=None, start="tail", trigger_seconds=None):
+    def run(self, log_path: str, streams=None, start="tail", trigger_seconds=None, end=None):
         """Process the log at ``log_path`` from the saved progress (see ``run_log_job``)."""
         return run_log_job(self.spark, log_path, self.checkpoint, self._process, streams, start,
-                           False, trigger_seconds)
+                           False, trigger_seconds, end=end)
 
     def table(self) -> DataFrame:
         return chunked.read_table(self.spark, self.table_path)

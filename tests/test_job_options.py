@@ -53,3 +53,24 @@ def test_position_ids_make_a_replay_overwrite(spark, data_dir):
     docs = replay.documents()
     accepted = read_log(spark, folder, "doc_log").count() - first.rejects().count()
     assert docs.select("doc_id").distinct().count() == docs.count() == accepted
+
+
+def test_rows_and_documents_jobs_stop_at_an_end_cut(spark):
+    import datetime
+    import os
+
+    from telemetra.schemas import ENVELOPE
+    from telemetra.session import new_run_dir
+    from telemetra.sources.positions import Cut
+    from telemetra.streaming.jobs import DocumentsIngest, TagRowsIngest
+
+    run = new_run_dir(spark, "test-end")
+    payload = b'{"tagName": "t", "deviceName": "d", "timestamp": 1772323200000, "id": "a", "v": 1}'
+    rows = [("s/events", 0, i, datetime.datetime(2026, 3, 1), payload) for i in range(20)]
+    log = os.path.join(run, "log")
+    spark.createDataFrame(rows, ENVELOPE).write.parquet(log)
+    end = Cut({("s/events", 0): 12})
+    tags, docs = TagRowsIngest(spark, os.path.join(run, "rows")), DocumentsIngest(spark, os.path.join(run, "docs"))
+    tags.run(log, start="head", end=end)
+    docs.run(log, start="head", end=end)
+    assert tags.rows().count() == 12 and docs.documents().count() == 12
