@@ -37,17 +37,22 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
     for at in range(step):  # the first few symbols fit one value
         key <<= bits
         key[:max(0, size - at)] |= symbols[at:] + 1
-    rank = np.empty(size, np.int64)
+    order = np.argsort(key)
+    key = key[order]
+    rank = np.full(size + 1, -1)
+    tied = np.arange(size)  # places in the order that are not settled yet
     while True:
-        order = np.argsort(key)
-        ordered = key[order]
-        new = np.zeros(size, np.int64)
-        new[1:] = ordered[1:] != ordered[:-1]
-        rank[order] = np.cumsum(new)
-        if rank[order[-1]] == size - 1:
+        new = np.ones(len(tied) + 1, bool)
+        new[1:-1] = key[1:] != key[:-1]
+        first = np.flatnonzero(new)
+        rank[order[tied]] = np.repeat(tied[first[:-1]], np.diff(first))
+        tied = tied[~(new[:-1] & new[1:])]
+        if not len(tied):
             return order
-        key = rank * (size + 1)
-        key[:-step] += rank[step:] + 1
+        suffix = order[tied]
+        key = rank[suffix] * (size + 1) + rank[np.minimum(suffix + step, size)] + 1
+        by_key = np.argsort(key)
+        order[tied], key = suffix[by_key], key[by_key]
         step *= 2
 
 
@@ -61,6 +66,8 @@ def shares_prefix(symbols: np.ndarray, order: np.ndarray, least: int) -> np.ndar
     by_symbol = np.argsort(last, kind="stable")
     follow = np.empty(size, np.int64)
     follow[by_symbol] = np.arange(size)
+    before = symbols[order]
+    bits = size.bit_length()
     unset = np.ones(size + 1, bool)
     unset[[0, size]] = False
     low, high = np.array([0]), np.array([size])
@@ -73,19 +80,18 @@ def shares_prefix(symbols: np.ndarray, order: np.ndarray, least: int) -> np.ndar
         rows = np.arange(spread.sum()) - np.repeat(np.cumsum(spread) - spread, spread) + low[interval]
         moved = follow[rows]
         if spread.max() > 1:
-            order_ = np.lexsort([moved, interval])
-            moved, interval = moved[order_], interval[order_]
-            symbol = symbols[order[moved]]
+            together = np.sort(interval << bits | moved)
+            interval, moved = together >> bits, together & (1 << bits) - 1
+            symbol = before[moved]
             new = np.ones(len(moved), bool)
             new[1:] = (interval[1:] != interval[:-1]) | (symbol[1:] != symbol[:-1])
             first = np.flatnonzero(new)
             low, high = moved[first], moved[np.append(first[1:], len(moved)) - 1] + 1
         else:
             low, high = moved, moved + 1
-        fresh = np.flatnonzero(unset[high])
+        # Intervals of one length never overlap, so each end occurs once.
+        fresh = unset[high]
         low, high = low[fresh], high[fresh]
-        high, one = np.unique(high, return_index=True)
-        low = low[one]
         unset[high] = False
     return unset[:-1]
 
