@@ -80,28 +80,27 @@ def replayed_payloads(log: DataFrame) -> DataFrame:
                     F.col("copies").cast("long").alias("copies"), "first_ingest", "last_ingest"))
 
 
-def consumer_lag(log: DataFrame, positions: DataFrame) -> DataFrame:
+def consumer_lag(log: DataFrame, positions: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     """For each consumer group and every partition of the streams it reads: saved position, tail,
     events still pending and whether the position lies beyond the tail.
 
-    ``positions`` (one row per group and partition) is a control table whose size does not grow
-    with the log; it is joined to per-partition summaries, and pending counts come from one pass
-    over the log joined to that small table on (stream, partition).
+    The log is summed up once per block of offsets.  Blocks after a saved position count as a whole; only the
+    block that holds the position is counted event by event.
     """
     saved = (positions.groupBy("reader_group", "stream", "partition")
              .agg(F.max("position").alias("position")))
-    bounds = log.groupBy("stream", "partition").agg((F.max("offset") + 1).alias("tail"),
-                                                    F.count(F.lit(1)).alias("_all"))
-    groups = saved.select("reader_group", "stream").distinct()
-    frame = (groups.join(bounds, "stream")
-             .join(saved, ["reader_group", "stream", "partition"], "left"))
-    cut = frame.where(F.col("position").isNotNull()).select("reader_group", "stream", "partition", "position")
-    offsets = log.select("stream", "partition", "offset")
-    pending_rows = (offsets.join(cut, ["stream", "partition"])
-                    .where(F.col("offset") >= F.col("position"))
-                    .groupBy("reader_group", "stream", "partition").agg(F.count(F.lit(1)).alias("_p")))
-    out = frame.join(pending_rows, ["reader_group", "stream", "partition"], "left")
+    block_of = lambda c: F.floor(F.col(c) / block)
+    offsets = log.select("stream", "partition", "offset", block_of("offset").alias("_blk"))
+    blocks = offsets.groupBy("stream", "partition", "_blk").agg(F.count(F.lit(1)).alias("_c"), F.max("offset").alias("_last"))
+    bounds = blocks.groupBy("stream", "partition").agg((F.max("_last") + 1).alias("tail"), F.sum("_c").alias("_all"))
+    cut = saved.where(F.col("position").isNotNull()).withColumn("_at", block_of("position"))
+    group = ["reader_group", "stream", "partition"]
+    later = cut.join(blocks, ["stream", "partition"]).where(F.col("_blk") > F.col("_at")).select(*group, "_c")
+    within = (cut.withColumnRenamed("_at", "_blk").join(offsets, ["stream", "partition", "_blk"])
+              .where(F.col("offset") >= F.col("position")).select(*group, F.lit(1).cast("long").alias("_c")))
+    ahead = later.union(within).groupBy(*group).agg(F.sum("_c").alias("_p"))
+    out = (saved.select("reader_group", "stream").distinct().join(bounds, "stream")
+           .join(saved, group, "left").join(ahead, group, "left"))
     pending = F.when(F.col("position").isNull(), F.col("_all")).otherwise(F.coalesce("_p", F.lit(0)))
-    return out.select("reader_group", "stream", "partition", "position", "tail",
-                      pending.cast("long").alias("pending"),
+    return out.select(*group, "position", "tail", pending.cast("long").alias("pending"),
                       F.coalesce(F.col("position") > F.col("tail"), F.lit(False)).alias("beyond_tail"))

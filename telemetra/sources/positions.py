@@ -11,12 +11,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A cut larger than this is not a per-partition control table; refuse to inline it.
 MAX_CUT_ENTRIES = 100_000
+# Up to so many partitions of a stream, each has its own comparison in the scan.
+PUSHED_PARTITIONS = 64
+NO_POSITION = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -40,22 +44,57 @@ class Cut:
         return Cut({(r["stream"], r["partition"]): r["position"] for r in rows})
 
 
-def _in_partition(stream: str, partition: int) -> Column:
-    return (F.col("stream") == F.lit(stream)) & (F.col("partition") == F.lit(partition))
+def _position(found: dict[int, int]) -> Column:
+    """The position saved for a row's partition, below every offset where there is none.
+
+    Positions are one constant array, so a cut over thousands of partitions stays one short expression.
+    """
+    low, high = min(found), max(found)
+    numbers = lambda values: F.split(F.lit(",".join(map(str, values))), ",")
+    if high - low < 64 * len(found) + 1024:
+        saved = F.get(numbers(found.get(p, NO_POSITION) for p in range(low, high + 1)).cast("array<bigint>"), F.col("partition") - low)
+    else:
+        saved = F.map_from_arrays(numbers(found).cast("array<int>"), numbers(found.values()).cast("array<bigint>"))[F.col("partition")]
+    return F.coalesce(saved, F.lit(NO_POSITION))
+
+
+def _by_stream(cut: Cut) -> list[tuple[Column, dict[int, int]]]:
+    """For each stream of the cut: its test, and the positions saved for its partitions."""
+    streams: dict[str, dict] = {}
+    for (stream, partition), position in sorted(cut.offsets.items()):
+        if position is not None:
+            streams.setdefault(stream, {})[partition] = position
+    return [(F.col("stream") == F.lit(stream), found) for stream, found in streams.items()]
+
+
+def _each(found: dict[int, int]) -> list[tuple[Column, int]]:
+    return [(F.col("partition") == F.lit(p), position) for p, position in found.items()]
 
 
 def start_condition(cut: Cut) -> Column:
     """Rows at or after the start cut; partitions without a saved position read from the head."""
-    conds = [~_in_partition(s, p) | (F.col("offset") >= F.lit(pos))
-             for (s, p), pos in sorted(cut.offsets.items()) if pos is not None]
-    return reduce(lambda a, b: a & b, conds, F.lit(True))
+    offset, conditions = F.col("offset"), []
+    for stream, found in _by_stream(cut):
+        if len(found) <= PUSHED_PARTITIONS:
+            conditions += [~(stream & partition) | (offset >= position) for partition, position in _each(found)]
+        else:
+            # The first part reaches the scan: no partition of the stream is read before its least position.
+            outside = ~stream | (F.col("partition") < min(found)) | (F.col("partition") > max(found))
+            whole = len(found) == max(found) - min(found) + 1
+            conditions += [outside | (offset >= min(found.values()))] if whole else []
+            conditions.append(~stream | (offset >= _position(found)))
+    return reduce(and_, conditions, F.lit(True))
 
 
 def end_condition(cut: Cut) -> Column:
     """Rows strictly before the end cut; partitions without an end position are skipped."""
-    conds = [_in_partition(s, p) & (F.col("offset") < F.lit(pos))
-             for (s, p), pos in sorted(cut.offsets.items()) if pos is not None]
-    return reduce(lambda a, b: a | b, conds, F.lit(False))
+    offset, conditions = F.col("offset"), []
+    for stream, found in _by_stream(cut):
+        if len(found) <= PUSHED_PARTITIONS:
+            conditions += [stream & partition & (offset < position) for partition, position in _each(found)]
+        else:
+            conditions.append(stream & (offset < max(found.values())) & (offset < _position(found)))
+    return reduce(or_, conditions, F.lit(False))
 
 
 def stream_scan(log: DataFrame, stream: str) -> DataFrame:
