@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetra.functions.timecols import seconds_between, utc_date
-from telemetra.operators.store import series_key
+from telemetra.operators.store import series_digest, series_key
 from telemetra.schemas import POSITION
 
 
@@ -20,7 +20,7 @@ def _tag(name: str):
 def series_cardinality(points: DataFrame) -> DataFrame:
     """Exact distinct tag sets, points and hosts per measurement and UTC day."""
     return (points.groupBy("measurement", utc_date(F.col("time")).alias("day"))
-            .agg(F.count_distinct(series_key(F.col("tags"))).alias("series"),
+            .agg(F.count_distinct(series_digest(F.col("tags"))).alias("series"),
                  F.count(F.lit(1)).alias("points"),
                  F.count_distinct(_tag("host")).alias("hosts")))
 

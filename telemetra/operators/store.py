@@ -27,35 +27,48 @@ def write_order() -> Column:
     return F.struct(F.col("ingest_ts"), F.col("partition"), F.col("offset"))
 
 
+_ORDER = "struct<ingest_ts:timestamp,partition:int,offset:bigint>"
+_TAGS = "array<struct<key:string,value:string>>"
+_ENTRY = f"struct<_order:{_ORDER},_kind:string,_key:string,_d:double,_b:boolean,_n:bigint,_tags:{_TAGS}>"
+
+
+def series_digest(tags: Column) -> Column:
+    """32 bytes that stand for a tag set, whatever the order of its keys."""
+    return F.unhex(F.sha2(F.to_json(series_key(tags), {"ignoreNullFields": "false"}), 256))
+
+
+def _entry(order: Column, kind: str, key=None, number=None, flag=None, writes=0, tags=None) -> Column:
+    return F.struct(*(c if isinstance(c, Column) else F.lit(c) for c in (order, kind, key, number, flag, writes, tags)))
+
+
+def _long_form(points: DataFrame, field_order, flag_order, write: Column) -> DataFrame:
+    """One row per field and per flag, and one for the write, which alone carries the tags."""
+    fields = F.transform(F.map_entries("fields"), lambda e: _entry(field_order(e["key"]), "f", e["key"], number=e["value"]))
+    flags = F.transform(F.map_entries("flags"), lambda e: _entry(flag_order(e["key"]), "b", e["key"], flag=e["value"]))
+    entries = F.concat(*(part.cast(f"array<{_ENTRY}>") for part in (fields, flags, F.array(write))))
+    # The digest is made before the rows multiply.
+    keyed = points.select("measurement", series_digest(F.col("tags")).alias("_series"), "time", entries.alias("_entries"))
+    return keyed.select("measurement", "_series", "time", F.inline("_entries"))
+
+
 def _entries(points: DataFrame) -> DataFrame:
-    """Long form in one pass: one row per field, per flag, and one 'write' row per point."""
-    entry = "struct<_kind:string,_key:string,_d:double,_b:boolean>"
-    f = F.transform(F.map_entries("fields"), lambda e: F.struct(
-        F.lit("f").alias("_kind"), e["key"].alias("_key"), e["value"].alias("_d"),
-        F.lit(None).cast("boolean").alias("_b")))
-    b = F.transform(F.map_entries("flags"), lambda e: F.struct(
-        F.lit("b").alias("_kind"), e["key"].alias("_key"), F.lit(None).cast("double").alias("_d"),
-        e["value"].alias("_b")))
-    w = F.array(F.struct(F.lit("w").alias("_kind"), F.lit(None).cast("string").alias("_key"),
-                         F.lit(None).cast("double").alias("_d"), F.lit(None).cast("boolean").alias("_b")))
-    return points.select("measurement", series_key(F.col("tags")).alias("_series"), "time",
-                         write_order().alias("_order"),
-                         F.inline(F.concat(f.cast(f"array<{entry}>"), b.cast(f"array<{entry}>"),
-                                           w.cast(f"array<{entry}>"))))
+    """New points in long form; a write is named by its position, so a position logged twice counts once."""
+    position = F.to_json(F.struct("stream", "partition", "offset")) if "stream" in points.columns else F.to_json(F.struct("partition", "offset"))
+    order = write_order()
+    return _long_form(points, lambda _: order, lambda _: order, _entry(order, "w", position, writes=1, tags=series_key(F.col("tags"))))
 
 
 def merge_entries(entries: DataFrame) -> DataFrame:
-    """Collapse long-form entries (with per-entry write order and write counts) into merged rows.
+    """Collapse long-form entries into merged rows.
 
     Both aggregations are partial (map-side) aggregations, so a group with very many writes never
     gathers its rows in one task.
     """
-    if "_n" not in entries.columns:
-        entries = entries.withColumn("_n", F.lit(1).cast("long"))
     per_key = (entries.groupBy("measurement", "_series", "time", "_kind", "_key")
                .agg(F.max_by(F.struct("_d", "_b"), F.col("_order")).alias("_v"),
                     F.max("_order").alias("_order"),
-                    F.sum("_n").alias("_n")))
+                    F.max("_n").alias("_n"),
+                    F.first("_tags", ignorenulls=True).alias("_tags")))
     field_e = F.when(F.col("_kind") == "f", F.struct(F.col("_key"), F.col("_v._d")))
     flag_e = F.when(F.col("_kind") == "b", F.struct(F.col("_key"), F.col("_v._b")))
     field_o = F.when(F.col("_kind") == "f", F.struct(F.col("_key"), F.col("_order")))
@@ -65,15 +78,16 @@ def merge_entries(entries: DataFrame) -> DataFrame:
                     F.map_from_entries(F.collect_list(flag_e)).alias("flags"),
                     F.map_from_entries(F.collect_list(field_o)).alias("_field_order"),
                     F.map_from_entries(F.collect_list(flag_o)).alias("_flag_order"),
-                    F.sum(F.when(F.col("_kind") == "w", F.col("_n"))).alias("writes")))
-    return grouped.withColumn("tags", F.map_from_entries("_series"))
+                    F.sum(F.when(F.col("_kind") == "w", F.col("_n"))).alias("writes"),
+                    F.first("_tags", ignorenulls=True).alias("_tags")))
+    return grouped.withColumn("tags", F.map_from_entries("_tags"))
 
 
 def merge_points(points: DataFrame, keep_order: bool = False) -> DataFrame:
     """Apply the overwrite rule to points carrying ingest_ts and their position.
 
-    ``writes`` counts the event positions merged into the row, so producer retries collapse into
-    one row with writes 2 or more.  With ``keep_order`` the per-key winning write order is kept in
+    ``writes`` counts the distinct event positions merged into the row, so producer retries collapse
+    into one row with writes 2 or more.  With ``keep_order`` the per-key winning write order is kept in
     ``_field_order`` / ``_flag_order`` for later upserts.
     """
     merged = merge_entries(_entries(points))
@@ -82,23 +96,9 @@ def merge_points(points: DataFrame, keep_order: bool = False) -> DataFrame:
 
 
 def merged_as_entries(merged: DataFrame) -> DataFrame:
-    """Stored merged rows (with their per-key order) back into long-form entries, in one pass."""
-    order_t = "struct<ingest_ts:timestamp,partition:int,offset:bigint>"
-    entry = f"struct<_order:{order_t},_kind:string,_key:string,_d:double,_b:boolean,_n:bigint>"
-    f = F.transform(F.map_entries("fields"), lambda e: F.struct(
-        F.col("_field_order")[e["key"]].alias("_order"), F.lit("f").alias("_kind"),
-        e["key"].alias("_key"), e["value"].alias("_d"), F.lit(None).cast("boolean").alias("_b"),
-        F.lit(0).cast("long").alias("_n")))
-    b = F.transform(F.map_entries("flags"), lambda e: F.struct(
-        F.col("_flag_order")[e["key"]].alias("_order"), F.lit("b").alias("_kind"),
-        e["key"].alias("_key"), F.lit(None).cast("double").alias("_d"), e["value"].alias("_b"),
-        F.lit(0).cast("long").alias("_n")))
-    w = F.array(F.struct(F.lit(None).cast(order_t).alias("_order"), F.lit("w").alias("_kind"),
-                         F.lit(None).cast("string").alias("_key"), F.lit(None).cast("double").alias("_d"),
-                         F.lit(None).cast("boolean").alias("_b"), F.col("writes").cast("long").alias("_n")))
-    return merged.select("measurement", series_key(F.col("tags")).alias("_series"), "time",
-                         F.inline(F.concat(f.cast(f"array<{entry}>"), b.cast(f"array<{entry}>"),
-                                           w.cast(f"array<{entry}>"))))
+    """Stored merged rows (with their per-key order) back into long form."""
+    write = _entry(F.lit(None), "w", writes=F.col("writes"), tags=series_key(F.col("tags")))
+    return _long_form(merged, lambda key: F.col("_field_order")[key], lambda key: F.col("_flag_order")[key], write)
 
 
 def upsert_merged(stored: DataFrame, batch_points: DataFrame) -> DataFrame:
@@ -107,8 +107,7 @@ def upsert_merged(stored: DataFrame, batch_points: DataFrame) -> DataFrame:
     ``stored`` must carry the per-key order columns (see ``merge_points(keep_order=True)``).
     Only groups the batch touches need rewriting; callers restrict ``stored`` accordingly.
     """
-    new_entries = _entries(batch_points).withColumn("_n", F.lit(1).cast("long"))
-    entries = merged_as_entries(stored).unionByName(new_entries)
+    entries = merged_as_entries(stored).unionByName(_entries(batch_points))
     return merge_entries(entries).select(*MERGED_COLUMNS, "_field_order", "_flag_order")
 
 

@@ -158,3 +158,14 @@ def test_retention_and_hourly(spark, envelope):
                    f'{{"t":{ms(now + timedelta(hours=1))},"v":3}}'.encode()])
     kept = store.apply_retention(points.json_to_points(df), now).collect()
     assert sorted(r["fields"]["v"] for r in kept) == [2.0, 3.0]
+
+
+def test_repeated_positions_count_once_and_field_rows_carry_no_tags(spark):
+    from datetime import datetime
+
+    point = ("s", 0, 5, datetime(2026, 3, 1), "m", datetime(2026, 3, 1), {"host": "h", "msg": "long text"}, {"a": 1.0, "b": 2.0}, {})
+    later = (*point[:2], 6, *point[3:7], {"a": 3.0}, {"up": True})
+    pts = spark.createDataFrame([point, point, later], "stream string, partition int, offset long, ingest_ts timestamp, measurement string, time timestamp, tags map<string,string>, fields map<string,double>, flags map<string,boolean>")
+    row, = store.merge_points(pts).collect()
+    assert (row["writes"], row["fields"], row["flags"], row["tags"]) == (2, {"a": 3.0, "b": 2.0}, {"up": True}, point[6])
+    assert {r["_kind"] for r in store._entries(pts).where("_tags IS NOT NULL").collect()} == {"w"}
