@@ -54,3 +54,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and keep it in the shared work folder, cut off from how it was made."""
     work_root(frame.sparkSession)
     return frame.checkpoint()
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """Write a frame to a new folder below the shared work folder, exactly once, and return what was written."""
+    path = os.path.join(new_run_dir(frame.sparkSession, name), "table")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

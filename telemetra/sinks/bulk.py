@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from telemetra.session import stored
 from telemetra.sinks.transport import send_with_retries
 
 MAX_ACTIONS = 20_000
@@ -66,7 +67,10 @@ def _request_writer(transport, max_actions, max_bytes, flush_s, retries):
 def send_bulk_requests(lines: DataFrame, transport, max_actions: int = MAX_ACTIONS,
                        max_bytes: int = MAX_BYTES, flush_seconds: float = FLUSH_SECONDS,
                        retries: int = 3) -> DataFrame:
-    """Send bulk lines (action + source per document) as requests; one report row per request."""
+    """Send bulk lines (action + source per document) as requests; one stored report row per request.
+
+    The requests are sent by this call; reading the report sends nothing again.
+    """
     cols = ["stream", "partition", "offset", "action", "source_line"]
-    return lines.select(*cols).mapInPandas(
-        _request_writer(transport, max_actions, max_bytes, flush_seconds, retries), REQUEST_REPORT)
+    return stored(lines.select(*cols).mapInPandas(
+        _request_writer(transport, max_actions, max_bytes, flush_seconds, retries), REQUEST_REPORT), "requests")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from telemetra.schemas import POSITION
+from telemetra.session import stored
 from telemetra.sinks.transport import send_with_retries
 
 BATCH_POINTS = 5000
@@ -112,7 +113,7 @@ def write_point_batches(lines: DataFrame, transport, batch_points: int = BATCH_P
                         gzip_body: bool = True) -> DataFrame:
     """Send protocol lines in requests of at most ``batch_points`` lines (gzipped unless
     ``gzip_body`` is false), flushing a partial request once ``flush_seconds`` passed since its
-    first line.  Each task sends its own partition's lines; the result lists one row per request
-    sent (lazy: runs when consumed)."""
-    return lines.select(*POSITION, "line").mapInPandas(
-        _batch_writer(transport, batch_points, flush_seconds, retries, "ms", gzip_body), BATCH_REPORT)
+    first line.  Each task sends its own partition's lines.  The requests are sent by this call; the
+    result is the stored report, one row per request, and reading it sends nothing again."""
+    return stored(lines.select(*POSITION, "line").mapInPandas(
+        _batch_writer(transport, batch_points, flush_seconds, retries, "ms", gzip_body), BATCH_REPORT), "requests")

@@ -6,14 +6,15 @@
 
 from __future__ import annotations
 
-import os
 import time
 import urllib.request
 import uuid
 
+from pyarrow.fs import FileSystem, LocalFileSystem
+
 
 class FileTransport:
-    """Records each request as one file in ``folder`` (a shared folder on a cluster)."""
+    """Records each request as one file in ``folder``, a path or URI that all executors share."""
 
     def __init__(self, folder: str, fail_first: int = 0):
         self.folder = folder
@@ -22,12 +23,12 @@ class FileTransport:
     def send(self, body: bytes, headers: dict, attempt: int) -> None:
         if attempt < self.fail_first:
             raise IOError("injected transport failure")
-        os.makedirs(self.folder, exist_ok=True)
+        files, folder = FileSystem.from_uri(self.folder) if ":/" in self.folder else (LocalFileSystem(), self.folder)
+        files.create_dir(folder, recursive=True)
         name = f"req-{uuid.uuid4().hex}.bin"
-        tmp = os.path.join(self.folder, "." + name)
-        with open(tmp, "wb") as fh:
-            fh.write(body)
-        os.replace(tmp, os.path.join(self.folder, name))
+        with files.open_output_stream(f"{folder}/.{name}") as out:
+            out.write(body)
+        files.move(f"{folder}/.{name}", f"{folder}/{name}")
 
 
 class HttpTransport:

@@ -170,3 +170,12 @@ def test_index_upsert_overwrites_by_id(spark):
     with pytest.raises(ValueError):
         index.replace({"id": "keyword", "t": "Float"})
     assert index.read().count() == 3
+
+
+def test_reading_a_request_report_again_sends_nothing(spark, data_dir):
+    log = read_log(spark, os.path.join(data_dir, "sf0.001"), "metric_log").coalesce(2)
+    lines = encode_lines(points.writable_points(log))
+    out = os.path.join(new_run_dir(spark, "test-once"), "req")
+    report = write_point_batches(lines, FileTransport("file://" + out), batch_points=200, flush_seconds=60)
+    sent = len(_bodies(out))
+    assert report.count() == len(report.collect()) == sent == len(_bodies(out))
