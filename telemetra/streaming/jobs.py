@@ -147,11 +147,14 @@ class DocumentsIngest:
     With a ``transport``, accepted documents are also sent as bulk index requests to a search
     service named ``index_name``.  By default documents carry no id, so a producer retry or a
     replay becomes a separate document; with ``position_ids`` each document's id is
-    'stream/partition/offset' and a replay overwrites it.
+    'stream/partition/offset' and a replay overwrites it.  With ``replace_index`` a first start
+    drops what the index holds and recreates it with the mapping; a job that resumes from its
+    checkpoint always keeps the index.
     """
 
     def __init__(self, spark: SparkSession, job_dir: str, mapping: dict = documents.DEFAULT_MAPPING,
-                 transport=None, index_name: str = "events", position_ids: bool = False):
+                 transport=None, index_name: str = "events", position_ids: bool = False,
+                 replace_index: bool = False):
         self.spark = spark
         self.index = DocumentIndex(spark, os.path.join(job_dir, "index"))
         self.rejects_path = os.path.join(job_dir, "rejects")
@@ -160,6 +163,7 @@ class DocumentsIngest:
         self.mapping = documents.validate_mapping(mapping)
         self.transport, self.index_name = transport, index_name
         self.position_ids = position_ids
+        self.replace_index = replace_index
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         c = documents.classify_documents(spread(batch), self.mapping).persist()
@@ -178,7 +182,11 @@ class DocumentsIngest:
 
     def run(self, log_path: str, streams=None, start="tail", trigger_seconds=None, end=None):
         """Process the log at ``log_path`` from the saved progress (see ``run_log_job``)."""
-        self.index.create_if_absent(self.mapping)
+        resumes = fs.exists(self.spark, os.path.join(self.checkpoint, "metadata"))
+        if self.replace_index and not resumes:
+            self.index.replace(self.mapping)
+        else:
+            self.index.create_if_absent(self.mapping)
         return run_log_job(self.spark, log_path, self.checkpoint, self._process, streams, start,
                            False, trigger_seconds, end=end)
 

@@ -74,3 +74,38 @@ def test_rows_and_documents_jobs_stop_at_an_end_cut(spark):
     tags.run(log, start="head", end=end)
     docs.run(log, start="head", end=end)
     assert tags.rows().count() == 12 and docs.documents().count() == 12
+
+
+def test_documents_job_replaces_its_index_only_at_a_first_start(spark):
+    import datetime
+    import os
+
+    import pytest
+
+    from telemetra.schemas import ENVELOPE
+    from telemetra.session import new_run_dir
+    from telemetra.streaming.jobs import DocumentsIngest
+
+    run = new_run_dir(spark, "test-replace")
+    log = os.path.join(run, "log")
+
+    def write(first, count):
+        rows = [("s/events", 0, i, datetime.datetime(2026, 3, 1), b'{"id": "a", "v": 1, "timestamp": 1772323200000}') for i in range(first, first + count)]
+        spark.createDataFrame(rows, ENVELOPE).write.mode("append").parquet(log)
+
+    write(0, 5)
+    DocumentsIngest(spark, run).run(log, start="head")
+    assert DocumentsIngest(spark, run).documents().count() == 5
+    with pytest.raises(ValueError):
+        DocumentsIngest(spark, run, mapping={"v": "no such type"}, replace_index=True)
+    assert DocumentsIngest(spark, run).documents().count() == 5
+    # The job resumes: what it indexed before stays.
+    write(5, 3)
+    again = DocumentsIngest(spark, run, replace_index=True)
+    again.run(log, start="head")
+    assert again.documents().count() == 8
+    # A new checkpoint is a first start.
+    fresh = DocumentsIngest(spark, run, replace_index=True)
+    fresh.checkpoint = os.path.join(run, "checkpoint-2")
+    fresh.run(log, start="head")
+    assert fresh.documents().count() == 8 and fresh.index._generation() == "gen-1"
