@@ -75,6 +75,26 @@ def rack_power_hourly(readings: DataFrame) -> DataFrame:
                  F.max("MetricValue").alias("max_watts")))
 
 
+def rack_power_headroom(readings: DataFrame) -> DataFrame:
+    """Rated capacity of each rack's power supplies against their highest output.
+
+    A supply is a server's component with a capacity or output reading; its latest capacity counts.  Supplies
+    without a capacity are counted as unrated and left out of the sums, which are null when none is rated.
+    """
+    used = readings.where(F.col("MetricId").isin("EffectiveCapacity", "TotalOutputPower") & F.col("MetricValue").isNotNull()
+                          & F.col("Timestamp").isNotNull() & F.col("RemoteAddr").isNotNull() & F.col("ContextID").isNotNull())
+    rating = F.when(F.col("MetricId") == "EffectiveCapacity", F.struct(*_READING_ORDER, "MetricValue"))
+    output = F.when(F.col("MetricId") == "TotalOutputPower", F.col("MetricValue"))
+    supplies = (used.groupBy("RemoteAddr", "ContextID")
+                .agg(F.max("RackLabel").alias("rack_label"), F.max(rating)["MetricValue"].alias("capacity"),
+                     F.coalesce(F.max(output), F.lit(0.0)).alias("peak")))
+    racks = (supplies.groupBy("rack_label")
+             .agg(F.count_distinct("RemoteAddr").alias("servers"), F.count("capacity").alias("rated"),
+                  F.count_if(F.col("capacity").isNull()).alias("unrated"), F.sum("capacity").alias("capacity_watts"),
+                  F.sum(F.when(F.col("capacity").isNotNull(), F.col("peak"))).alias("peak_watts")))
+    return racks.withColumn("headroom_watts", F.col("capacity_watts") - F.col("peak_watts"))
+
+
 def reading_outliers(readings: DataFrame, min_readings: int = 10, sigmas: float = 3.0) -> DataFrame:
 
 

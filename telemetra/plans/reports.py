@@ -51,6 +51,11 @@ def rack_power_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return components.rack_power_hourly(_readings(spark, folder))
 
 
+def rack_power_headroom(spark: SparkSession, folder: str) -> DataFrame:
+    """Capacity, peak output and headroom of each rack's power supplies, for deciding where new servers fit."""
+    return components.rack_power_headroom(_readings(spark, folder))
+
+
 def reading_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Sensor readings more than three standard deviations from their component's mean."""
     return components.reading_outliers(_readings(spark, folder))

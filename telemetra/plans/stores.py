@@ -10,6 +10,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemetra.functions.timecols import utc_date
 from telemetra.operators import documents as doc_ops
 from telemetra.operators import points as point_ops
 from telemetra.operators import reports as report_ops
@@ -17,17 +18,18 @@ from telemetra.operators import tags as tag_ops
 from telemetra.plans import documents as doc_plans
 from telemetra.plans import points as point_plans
 from telemetra.plans.common import log, table
+from telemetra.plans.unified import numeric_readings
 from telemetra.schemas import POSITION
-from telemetra.session import new_run_dir, prepare_session
-from telemetra.sinks import bulk, chunked, jdbc, line_protocol
+from telemetra.session import new_run_dir
+from telemetra.sinks import bulk, chunked, fs, jdbc, line_protocol
 from telemetra.sinks.document_index import DocumentIndex
 from telemetra.sinks.keyed import KeyedTable
 from telemetra.sinks.point_store import PointStore
 from telemetra.sinks.transport import FileTransport
 from telemetra.sources.tables import table_path
 from telemetra.streaming import jobs
-from telemetra.streaming.merge import bounded_lateness_merge
-from telemetra.streaming.runner import read_log_stream, tap_frame
+from telemetra.streaming.merge import LatenessMerge
+from telemetra.streaming.runner import tap_frame
 
 SPLIT_AT = datetime(2026, 3, 8, tzinfo=timezone.utc)
 
@@ -228,16 +230,29 @@ def point_store_upsert(spark: SparkSession, folder: str, split_at: datetime = SP
     return store.read()
 
 
-def late_point_merge(spark: SparkSession, folder: str, lateness: str = "1 second") -> DataFrame:
+def late_point_merge(spark: SparkSession, folder: str, lateness: timedelta = timedelta(seconds=1)) -> DataFrame:
     """Points of the metric log merged by a stream that drops points later than ``lateness``."""
-    prepare_session(spark)
-    run = new_run_dir(spark, "late-merge")
-    stream = read_log_stream(spark, table_path(folder, "metric_log"))
-    classified = point_ops.classify_points(stream)
-    pts = classified.where(F.col("reason").isNull() & F.col("write_reason").isNull())
-    merged = bounded_lateness_merge(pts, lateness)
-    out = os.path.join(run, "merged")
-    q = (merged.writeStream.outputMode("append").format("parquet").option("path", out)
-         .option("checkpointLocation", os.path.join(run, "checkpoint")).trigger(availableNow=True).start())
-    q.awaitTermination()
-    return spark.read.parquet(out)
+    job = LatenessMerge(spark, new_run_dir(spark, "late-merge"), lateness)
+    job.run(table_path(folder, "metric_log"))
+    return job.points()
+
+
+def late_point_merge_by_day(spark: SparkSession, folder: str, lateness: timedelta = timedelta(seconds=1)) -> DataFrame:
+    """The same merge fed one micro-batch per UTC day of ingest, so that which late points are dropped is fixed."""
+    run = new_run_dir(spark, "late-merge-by-day")
+    days, feed = os.path.join(run, "days"), os.path.join(run, "feed")
+    metrics = log(spark, folder, "metric_log", spread_out=False)
+    metrics.withColumn("ingest_day", utc_date(F.col("ingest_ts"))).write.partitionBy("ingest_day").parquet(days)
+    fs.mkdirs(spark, feed)
+    job = LatenessMerge(spark, os.path.join(run, "job"), lateness)
+    for day in sorted(fs.list_dirs(spark, days)):
+        fs.rename(spark, os.path.join(days, day), os.path.join(feed, day))
+        job.run(feed, max_files_per_batch=0)
+    return job.points()
+
+
+def unified_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Numeric readings of all four logs in one table divided by day, read back; a repeated load replaces itself."""
+    path = os.path.join(new_run_dir(spark, "unified-readings"), "table")
+    chunked.write_chunked(numeric_readings(spark, folder), path, batch_id=0, chunk=timedelta(days=1))
+    return chunked.read_table(spark, path).withColumn("day", utc_date(F.col("time"))).drop("chunk")

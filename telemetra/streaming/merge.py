@@ -1,86 +1,72 @@
-"""Streaming point merge that keeps state only for a bounded lateness.
+"""Merge a metric stream into points while holding state only for a bounded lateness.
 
-State is kept per series (measurement and tag set): the open point times of the series, each with
-its merged fields and flags (and the write order that set each one) and its number of writes.  A
-point time is emitted once the watermark (the newest point time seen minus the allowed lateness)
-passes it, and its state is dropped.  A point arriving for a time the watermark has already passed
-finds no open entry and is discarded instead of merged.  The state function runs once per active
-series and micro-batch, not once per point.
+After each micro-batch a limit is set: the newest point time seen so far minus the allowed lateness.  Merged points
+at or before it are settled and never read again; newer ones stay open and take part in the next batch.  A point
+that arrives at or before the limit of the batches before its own is dropped.  Points of one batch never make each
+other late, so the order within a batch doesn't matter.
 """
 
 from __future__ import annotations
 
-import json
+import os
+from datetime import timedelta
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from telemetra.operators.store import series_key
+from telemetra.operators.points import POINT_OUTPUT, classify_points
+from telemetra.operators.store import MERGED_COLUMNS, merge_points, upsert_merged
+from telemetra.sinks import fs
+from telemetra.sources.tables import spread
+from telemetra.streaming.runner import run_log_job
 
-_OUT = ("measurement string, tags_json string, time_ms long, fields_json string, "
-        "flags_json string, writes long")
-_STATE = "open string"
-_COLUMNS = ["measurement", "tags_json", "time_ms", "fields_json", "flags_json", "writes"]
+_MERGED = ("measurement string, tags map<string,string>, time timestamp, fields map<string,double>, flags map<string,boolean>, writes long, "
+           "_field_order map<string,struct<ingest_ts:timestamp,partition:int,offset:long>>, "
+           "_flag_order map<string,struct<ingest_ts:timestamp,partition:int,offset:long>>")
 
 
-def _emit(measurement, tags_json, open_points, watermark):
-    rows = []
-    for t in sorted(int(x) for x in open_points):
-        if t < watermark:
-            p = open_points.pop(str(t))
-            rows.append((measurement, tags_json, t,
-                         json.dumps({k: v for k, (_, v) in p["f"].items()}),
-                         json.dumps({k: v for k, (_, v) in p["b"].items()}), p["w"]))
-    return rows
+class LatenessMerge:
+    """Metric stream -> merged points; each batch's result replaces itself when the batch is repeated."""
 
+    def __init__(self, spark: SparkSession, job_dir: str, lateness: timedelta = timedelta(seconds=1)):
+        self.spark = spark
+        self.lateness = lateness // timedelta(microseconds=1)
+        self.merged = os.path.join(job_dir, "merged")
+        self.newest = os.path.join(job_dir, "newest")
+        self.checkpoint = os.path.join(job_dir, "checkpoint")
 
-def _merge_series(key, frames, state):
-    measurement, tags_json = key
-    watermark = state.getCurrentWatermarkMs()
-    open_points = json.loads(state.get[0]) if state.exists else {}
-    if not state.hasTimedOut:
-        for pdf in frames:
-            for t, order, fields, flags in zip(pdf["time_ms"], pdf["order_json"], pdf["fields_json"],
-                                               pdf["flags_json"]):
-                slot = str(int(t))
-                if slot not in open_points:
-                    if int(t) < watermark:
-                        continue  # later than the allowed lateness: dropped
-                    open_points[slot] = {"f": {}, "b": {}, "w": 0}
-                point, order = open_points[slot], json.loads(order)
-                for part, values in (("f", json.loads(fields)), ("b", json.loads(flags))):
-                    for k, v in values.items():
-                        if k not in point[part] or point[part][k][0] < order:
-                            point[part][k] = [order, v]
-                point["w"] += 1
-    rows = _emit(measurement, tags_json, open_points, watermark)
-    if open_points:
-        state.update((json.dumps(open_points),))
-        state.setTimeoutTimestamp(max(min(int(x) for x in open_points), int(watermark)))
-    elif state.exists:
-        state.remove()
-    if rows:
-        yield pd.DataFrame(rows, columns=_COLUMNS)
+    def _newest(self, batch_id: int) -> int | None:
+        """Newest point time (epoch microseconds) up to a batch."""
+        return fs.read_json(self.spark, os.path.join(self.newest, f"{batch_id}.json")) if batch_id >= 0 else None
 
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        classified = classify_points(spread(batch))
+        points = classified.where(F.col("reason").isNull() & F.col("write_reason").isNull()).select(*POINT_OUTPUT, "ingest_ts").persist()
+        before = self._newest(batch_id - 1)
+        seen = [t for t in (before, points.agg(F.max(F.unix_micros("time"))).first()[0]) if t is not None]
+        in_time = points if before is None else points.where(F.unix_micros("time") > before - self.lateness)
+        if batch_id:
+            still_open = self.spark.read.schema(_MERGED).parquet(os.path.join(self.merged, f"batch={batch_id - 1}", "open=1"))
+            merged = upsert_merged(still_open, in_time)
+        else:
+            merged = merge_points(in_time, keep_order=True)
+        newest = max(seen, default=None)
+        is_open = F.lit(True) if newest is None else F.unix_micros("time") > newest - self.lateness
+        folder = os.path.join(self.merged, f"batch={batch_id}")
+        merged.withColumn("open", is_open.cast("int")).write.mode("overwrite").partitionBy("open").parquet(folder)
+        fs.mkdirs(self.spark, os.path.join(folder, "open=1"))  # a batch without points leaves none open
+        fs.write_json(self.spark, os.path.join(self.newest, f"{batch_id}.json"), newest)
+        points.unpersist()
 
-def bounded_lateness_merge(points: DataFrame, lateness: str = "1 second") -> DataFrame:
-    """Merged points (the store's overwrite rule) from a point stream, holding state for at most
-    ``lateness`` behind the newest point time and dropping points later than that."""
-    keyed = points.select(
-        "time", "measurement",
-        F.to_json(F.map_from_entries(series_key(F.col("tags")))).alias("tags_json"),
-        F.unix_millis("time").alias("time_ms"),
-        F.to_json(F.array(F.unix_micros("ingest_ts"), F.col("partition").cast("long"),
-                          F.col("offset"))).alias("order_json"),
-        F.to_json("fields").alias("fields_json"), F.to_json("flags").alias("flags_json"))
-    merged = (keyed.withWatermark("time", lateness)
-              .groupBy("measurement", "tags_json")
-              .applyInPandasWithState(_merge_series, _OUT, _STATE, "append",
-                                      GroupStateTimeout.EventTimeTimeout))
-    return merged.select(
-        "measurement", F.from_json("tags_json", "map<string,string>").alias("tags"),
-        F.timestamp_millis("time_ms").alias("time"),
-        F.from_json("fields_json", "map<string,double>").alias("fields"),
-        F.from_json("flags_json", "map<string,boolean>").alias("flags"), "writes")
+    def run(self, log_path: str, streams=None, start="head", max_files_per_batch: int = 1000) -> None:
+        """Merge what the log holds beyond the saved progress; 0 files per batch means all in one batch."""
+        run_log_job(self.spark, log_path, self.checkpoint, self._process, streams, start, max_files_per_batch=max_files_per_batch)
+
+    def points(self) -> DataFrame:
+        """Settled points, and those that the last batch left open."""
+        done = [int(name.split(".")[0]) for name in fs.list_files(self.spark, self.newest) if name.endswith(".json")]
+        if not done:
+            return self.spark.createDataFrame([], _MERGED).select(*MERGED_COLUMNS)
+        stored = self.spark.read.schema(f"{_MERGED}, batch long, open int").parquet(self.merged)
+        last = max(done)
+        return stored.where((F.col("batch") <= last) & ((F.col("open") == 0) | (F.col("batch") == last))).select(*MERGED_COLUMNS)

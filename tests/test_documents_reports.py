@@ -88,3 +88,16 @@ def test_reading_outliers_and_rack_power(spark, envelope):
     power_rows = components.rack_power_hourly(flat).collect()
     assert len(power_rows) == 1 and power_rows[0]["readings"] == 1 and power_rows[0]["servers"] == 1
     assert power_rows[0]["mean_watts"] == 300.0 and power_rows[0]["rack_label"] is None
+
+
+def test_rack_power_headroom_takes_the_latest_capacity_and_the_highest_output(spark, envelope):
+    from telemetra.operators import components
+
+    # Made-up power supply readings: two of one server are rated, PSU.3 is not.
+    values = [("PSU.1", "EffectiveCapacity", 900, 1), ("PSU.1", "EffectiveCapacity", 800, 2), ("PSU.1", "TotalOutputPower", 350, 1),
+              ("PSU.1", "TotalOutputPower", 300, 2), ("PSU.2", "EffectiveCapacity", 500, 1), ("PSU.3", "TotalOutputPower", 200, 1), ("Fan.1", "CurrentReading", 7, 1)]
+    readings = ",".join('{"MetricId":"%s","MetricValue":"%d","Timestamp":"2026-03-01T10:%02d:00Z","Oem":{"AcmeParts":{"ContextId":"%s"}}}' % (metric, value, minute, part)
+                        for part, metric, value, minute in values)
+    report = ('{"Id":"PSUMetrics","remote_addr":"10.0.0.10","ReportSequence":1,"MetricValues":[%s]}' % readings).encode()
+    flat = reports.flatten_reports(envelope([report, report], stream="plant-a/reports"), None)
+    assert [tuple(r) for r in components.rack_power_headroom(flat).collect()] == [(None, 1, 2, 1, 1300.0, 350.0, 950.0)]
