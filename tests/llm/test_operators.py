@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from telemetra.llm import bpe, credentials, near_duplicates, neighbours, packing, personal, quality, sharding, spans, substrings, suffixes
+from telemetra.llm.blocks import Texts
 
 SCHEMA = "doc_id long, text string, score int, row int"
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -152,3 +153,10 @@ def test_packed_pieces_cover_every_document_once(docs, texts):
     assert pieces["doc_id"].nunique() == len(texts)
     filled = pieces.groupby("sequence_id")["length"].sum()
     assert filled.max() <= 256 and (filled < 256).sum() == 1
+
+
+def test_words_hashed_by_slices_equal_those_of_one_block():
+    texts = [b"", b"One two  three", b"x " * 700_000, b" ", b"four five\n" * 200_000, b"six", b""]
+    words, counts = packing.hashed_words(texts)
+    block = Texts(texts, fold_case=True)
+    assert (words == block.words).all() and (counts == np.diff(block.first_words)).all()
