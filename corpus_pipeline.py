@@ -33,8 +33,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    kept = near_duplicates.group(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
+    """Keep the first document of each group of near-duplicates, which share at least 80 % of their shingles."""
+    kept = near_duplicates.group(docs, percent=80).where("kept").select(F.col("doc_id").alias("kept_id"))
     return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
 
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from telemetra.llm import bpe, credentials, near_duplicates, neighbours, packing, personal, quality, sharding, spans, substrings, suffixes
 from telemetra.llm.blocks import Texts
 
@@ -74,6 +75,14 @@ def test_near_duplicates_form_components(docs):
     assert found[8] == (7, False) and found[5] == (5, True) and found[6] == (6, True)
 
 
+def test_pipeline_drops_copies_that_share_four_fifths(spark):
+    first = prose(105).split()
+    second = list(first)
+    second[30] = second[70] = "changed"  # 91 of 111 shingles in common
+    docs = spark.createDataFrame([(1, " ".join(first)), (2, " ".join(second)), (3, prose(105))], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [1, 3]
+
+
 def test_stars_find_the_smallest_id_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 90), (90, 95), (7, 7)], "a long, b long")
     roots = {r.id: r.root for r in near_duplicates.components(links).collect()}
