@@ -4,12 +4,13 @@ Documents with equal shingle sets form one class, and only one member of a class
 universal hash minima; classes that agree in a band of minima share a bucket.  A bucket proposes the links of a
 maximum spanning tree by estimated similarity, which connects what any similarity threshold connects, and the links
 to its most typical member, rather than all pairs.  Links are confirmed on the full shingle sets, and alternating
-large-star and small-star steps join them into components.
+large-star and small-star steps join them into components.  Where a proposed link is refused, others of its bucket
+may still hold: members that remain in different components are then compared pair by pair on their full sets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ from telemetra.llm.blocks import RangeHasher, Texts, mix, slices
 from telemetra.session import materialize
 
 BANDS, ROWS = 24, 5
+#: Shingles that a task holds at once when it compares pair by pair.
+HELD = 2 << 20
 #: Members of a bucket that are compared in one task; larger buckets are dealt anew in each band.
 BLOCK = 4096
 _random = np.random.Generator(np.random.PCG64(11))
@@ -141,6 +144,73 @@ def confirm(links: DataFrame, texts: DataFrame, length: int, percent: int) -> Da
     return links.join(named("a", "left"), "a").join(named("b", "right"), "b").select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
 
 
+def links_across(hashes: np.ndarray, first: np.ndarray, roots: np.ndarray, comparable: Callable[[int], np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links between members of different ``roots`` that join all whose sets share ``percent`` of their union.
+
+    ``comparable`` tells for a member which of those after it may link with it.
+    """
+    values, codes = np.unique(hashes, return_inverse=True)
+    sizes, roots, own, links = np.diff(first), roots.copy(), np.zeros(len(values), bool), []
+    for member in np.flatnonzero(sizes):
+        others = member + 1 + np.flatnonzero((roots[member + 1:] != roots[member]) & (sizes[member + 1:] > 0) & comparable(member))
+        if not len(others):
+            continue
+        mine = codes[first[member]:first[member + 1]]
+        own[mine] = True
+        ends = np.cumsum(sizes[others])
+        at = np.arange(ends[-1]) + np.repeat(first[others] - ends + sizes[others], sizes[others])
+        both = np.add.reduceat(own[codes[at]], ends - sizes[others], dtype=np.int64)
+        own[mine] = False
+        alike = others[100 * both >= percent * (sizes[member] + sizes[others] - both)]
+        links += [(int(member), int(other)) for other in alike]
+        roots[np.isin(roots, roots[alike])] = roots[member]
+    return links
+
+
+def missed_links(classes: DataFrame, links: DataFrame, roots: DataFrame, texts: DataFrame, least: float, length: int, percent: int) -> DataFrame | None:
+    """Confirmed links between components that the proposed ``links`` left apart, or None where nothing is open.
+
+    The pairs of a bucket are connected by its proposed links, so only components with a refused link can miss one.
+    """
+    rooted = lambda frame, end: frame.join(roots.select(F.col("id").alias(end), F.col("root").alias(f"root_{end}")), end, "left").withColumn(f"root_{end}", F.coalesce(f"root_{end}", end))
+    apart = rooted(rooted(links, "a"), "b").where("root_a <> root_b")
+    apart = apart.select(F.col("root_a").alias("root")).union(apart.select("root_b")).distinct()
+    members = classes.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")).join(apart, "root", "left_semi")
+    keys = materialize(members.select("id", "root", "n_shingles", F.posexplode("bands").alias("at", "band")))
+    buckets = keys.groupBy("band").agg(F.count("*").alias("members"), F.min("id").alias("a"), F.max("id").alias("b"), F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    # A pair alone in its bucket is settled if it was proposed.
+    tried = links.select("a", "b", F.lit(True).alias("tried"))
+    buckets = buckets.join(tried, ["a", "b"], "left").where("members > 2 or tried is null").select("band")
+    cells = materialize(keys.join(buckets, "band"))
+    held = cells.agg(F.sum("n_shingles")).first()[0]
+    if not held:
+        return None
+    parts = max(classes.sparkSession.sparkContext.defaultParallelism, -(-held // HELD))
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("band", "ascending"), ("id", "ascending")])
+        at, band, ids, roots = (table[c].to_numpy() for c in ("at", "band", "id", "root"))
+        signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(len(ids), -1)
+        bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        edge = np.flatnonzero(np.concatenate([[True], band[1:] != band[:-1]]))
+        found: list[tuple[int, int]] = []
+        for low, high in zip(edge.tolist(), [*edge[1:].tolist(), len(ids)]):
+            sets = [shingle_sets(own, length) for _, own in slices(table.slice(low, high - low).select(["text"]).to_batches())]
+            first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(f) for _, f in sets]))])
+            signature, keys, earlier = signatures[low:high], bands[low:high], int(at[low])
+
+            def comparable(member: int) -> np.ndarray:
+                """Alike by estimate, and not together in an earlier band's bucket."""
+                near = (signature[member + 1:] == signature[member]).mean(1) >= least
+                return near & ~(keys[member + 1:, :earlier] == keys[member, :earlier]).any(1)
+
+            found += [(int(ids[low + a]), int(ids[low + b])) for a, b in links_across(np.concatenate([h for h, _ in sets]), first, roots[low:high], comparable, percent)]
+        return pa.table([pa.array([link[end] for link in found], pa.int64()) for end in (0, 1)], ["a", "b"])
+
+    full = cells.join(classes.select("id", "signature", "bands"), "id").join(texts, "id")
+    return full.groupBy(F.pmod(F.xxhash64("band"), F.lit(parts)).alias("part")).applyInArrow(lambda table: run(table), "a long, b long").distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest id reachable (``root``) of every id in ``links`` (a, b), by large-star and small-star steps."""
     links = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
@@ -167,11 +237,15 @@ def group(docs: DataFrame, percent: int = 85, length: int = 5) -> DataFrame:
     """
     own = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
     sketches = materialize(sketch(own, length))
-    classes = sketches.where("n_shingles > 0").groupBy("low", "high").agg(F.min_by(F.struct("id", "signature", "bands"), "id").alias("first")).select("low", "high", "first.*")
+    classes = sketches.where("n_shingles > 0").groupBy("low", "high").agg(F.min_by(F.struct("id", "n_shingles", "signature", "bands"), "id").alias("first")).select("low", "high", "first.*")
     classes = materialize(classes)
-    links = materialize(candidate_links(classes, percent / 100 - 0.15))
+    least = percent / 100 - 0.15
+    links = materialize(candidate_links(classes, least))
     ends = links.select(F.col("a").alias("id")).union(links.select("b")).distinct()
     roots = components(confirm(links, own.join(ends, "id", "left_semi"), length, percent))
+    missed = missed_links(classes, links, roots, own, least, length, percent)
+    if missed is not None:
+        roots = components(roots.select(F.col("id").alias("a"), F.col("root").alias("b")).union(missed))
     reached = classes.join(roots, "id", "left").select("low", "high", F.coalesce("root", "id").alias("root"))
     component = F.coalesce("root", "id")
     done = sketches.join(reached, ["low", "high"], "left").select("id", "n_shingles", F.when(F.col("n_shingles") > 0, component).otherwise(F.col("id")).alias("component_id"))

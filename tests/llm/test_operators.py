@@ -83,6 +83,39 @@ def test_pipeline_drops_copies_that_share_four_fifths(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [1, 3]
 
 
+def family(size, pairs):
+    """Texts on one template, about 0.83 alike, and after each of the first ``pairs`` a copy that is about 0.855 alike."""
+    template, rows = prose(1600).split(), []
+    for number in range(size):
+        own = list(template)
+        for at in pick.sample(range(0, 1600, 5), 15):
+            own[at] = f"own{number}x{at}"
+        rows.append(own)
+        if number < pairs:
+            near = list(own)
+            for at in pick.sample([a for a in range(0, 1600, 5) if own[a] == template[a]], 25):
+                near[at] = f"near{number}x{at}"
+            rows.append(near)
+    return [(at, " ".join(row)) for at, row in enumerate(rows)]
+
+
+def linked_by_brute_force(rows, percent):
+    sets = [{tuple(text.split()[at:at + 5]) for at in range(len(text.split()) - 4)} for _, text in rows]
+    root = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and root[a] != root[b]:
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    return dict(enumerate(root))
+
+
+def test_pairs_in_a_family_under_the_threshold_are_found(spark):
+    rows = family(60, 60)
+    wanted = linked_by_brute_force(rows, 85)
+    assert {r.doc_id: r.component_id for r in near_duplicates.group(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == wanted
+
+
 def test_stars_find_the_smallest_id_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 90), (90, 95), (7, 7)], "a long, b long")
     roots = {r.id: r.root for r in near_duplicates.components(links).collect()}
