@@ -6,6 +6,7 @@ maximum spanning tree by estimated similarity, which connects what any similarit
 to its most typical member, rather than all pairs.  Links are confirmed on the full shingle sets, and alternating
 large-star and small-star steps join them into components.  Where a proposed link is refused, others of its bucket
 may still hold: members that remain in different components are then compared pair by pair on their full sets.
+Large buckets are proposed from in blocks first; every two blocks that hold different components then meet.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from telemetra.session import materialize
 BANDS, ROWS = 24, 5
 #: Shingles that a task holds at once when it compares pair by pair.
 HELD = 2 << 20
-#: Members of a bucket that are compared in one task; larger buckets are dealt anew in each band.
+#: Members of a bucket that are compared in one task; larger buckets are dealt into blocks.
 BLOCK = 4096
 _random = np.random.Generator(np.random.PCG64(11))
 _FACTORS = _random.integers(1, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -101,11 +102,11 @@ def tree_links(signatures: np.ndarray, least: float) -> set[tuple[int, int]]:
 
 
 def candidate_links(classes: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b) of class ids that some bucket proposes."""
+    """Pairs (a, b) of class ids that some bucket proposes, and (a, a) for each member of a bucket dealt into blocks."""
     keys = classes.select("id", F.explode("bands").alias("band"))
     busy = keys.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
     salt = F.pmod(F.xxhash64("id", "band"), F.ceil(F.col("members") / BLOCK))
-    shared = keys.join(busy, "band").select("id", "band", salt.alias("salt")).join(classes.select("id", "signature"), "id")
+    shared = keys.join(busy, "band").select("id", "band", salt.alias("salt"), (F.col("members") > BLOCK).alias("dealt")).join(classes.select("id", "signature"), "id")
     parts = max(1, classes.sparkSession.sparkContext.defaultParallelism * 16)
 
     def run(table: pa.Table) -> pa.Table:
@@ -113,7 +114,7 @@ def candidate_links(classes: DataFrame, least: float) -> DataFrame:
         band, salt, ids = (table[c].to_numpy() for c in ("band", "salt", "id"))
         signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(len(ids), -1)
         edge = np.flatnonzero(np.concatenate([[True], (band[1:] != band[:-1]) | (salt[1:] != salt[:-1])]))
-        links: set[tuple[int, int]] = set()
+        links = {(own, own) for own in ids[table["dealt"].to_numpy()].tolist()}
         for low, high in zip(edge.tolist(), [*edge[1:].tolist(), len(ids)]):
             if high - low == 2:
                 if (signatures[low] == signatures[low + 1]).mean() >= least:
@@ -167,13 +168,36 @@ def links_across(hashes: np.ndarray, first: np.ndarray, roots: np.ndarray, compa
     return links
 
 
+def meetings(keys: DataFrame) -> DataFrame:
+    """Deal the members of each band's bucket into blocks of bounded size and have every two blocks meet in a cell.
+
+    Adds ``cell`` and ``side``: 1 and 2 for the two blocks of a cell, 0 in a cell of one block.  A component that
+    fills blocks has them to itself, and these don't meet each other.
+    """
+    weight = F.greatest(F.count("*") / F.lit(BLOCK), F.sum("n_shingles") / F.lit(HELD // 2))
+    groups = keys.groupBy("band", "root").agg(weight.alias("weight"))
+    shared = groups.where("weight < 1").groupBy("band").agg(F.ceil(F.sum("weight")).alias("shared"))
+    alone = F.col("weight") >= 1
+    number = F.when(alone, F.pmod(F.xxhash64("id"), F.ceil("weight"))).otherwise(F.pmod(F.xxhash64("root", "band"), F.col("shared")))
+    block = F.struct(alone.alias("alone"), F.when(alone, F.col("root")).otherwise(0).alias("owner"), number.alias("number"))
+    dealt = materialize(keys.join(groups, ["band", "root"]).join(shared, "band", "left").select(*keys.columns, block.alias("block")))
+    blocks = dealt.select("band", "block").distinct()
+    pairs = blocks.withColumnRenamed("block", "one").join(blocks.withColumnRenamed("block", "two"), "band")
+    pairs = pairs.where("one <= two and not (one.alone and two.alone and one.owner = two.owner)").withColumn("cell", F.xxhash64("band", "one", "two"))
+    ends = pairs.where("one = two").select("band", "cell", F.col("one").alias("block"), F.lit(0).alias("side"))
+    for side, end in ((1, "one"), (2, "two")):
+        ends = ends.union(pairs.where("one < two").select("band", "cell", F.col(end).alias("block"), F.lit(side).alias("side")))
+    return dealt.join(ends, ["band", "block"]).drop("block")
+
+
 def missed_links(classes: DataFrame, links: DataFrame, roots: DataFrame, texts: DataFrame, least: float, length: int, percent: int) -> DataFrame | None:
     """Confirmed links between components that the proposed ``links`` left apart, or None where nothing is open.
 
-    The pairs of a bucket are connected by its proposed links, so only components with a refused link can miss one.
+    The pairs of a bucket are connected by its proposed links, so only components with a refused link can miss one,
+    and those with a member in a bucket that was dealt into blocks.
     """
     rooted = lambda frame, end: frame.join(roots.select(F.col("id").alias(end), F.col("root").alias(f"root_{end}")), end, "left").withColumn(f"root_{end}", F.coalesce(f"root_{end}", end))
-    apart = rooted(rooted(links, "a"), "b").where("root_a <> root_b")
+    apart = rooted(rooted(links, "a"), "b").where("root_a <> root_b or a = b")
     apart = apart.select(F.col("root_a").alias("root")).union(apart.select("root_b")).distinct()
     members = classes.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")).join(apart, "root", "left_semi")
     keys = materialize(members.select("id", "root", "n_shingles", F.posexplode("bands").alias("at", "band")))
@@ -181,34 +205,35 @@ def missed_links(classes: DataFrame, links: DataFrame, roots: DataFrame, texts:
     # A pair alone in its bucket is settled if it was proposed.
     tried = links.select("a", "b", F.lit(True).alias("tried"))
     buckets = buckets.join(tried, ["a", "b"], "left").where("members > 2 or tried is null").select("band")
-    cells = materialize(keys.join(buckets, "band"))
+    cells = materialize(meetings(keys.join(buckets, "band")))
     held = cells.agg(F.sum("n_shingles")).first()[0]
     if not held:
         return None
     parts = max(classes.sparkSession.sparkContext.defaultParallelism, -(-held // HELD))
 
     def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("band", "ascending"), ("id", "ascending")])
-        at, band, ids, roots = (table[c].to_numpy() for c in ("at", "band", "id", "root"))
+        table = table.sort_by([("cell", "ascending"), ("id", "ascending")])
+        at, cell, ids, roots, side = (table[c].to_numpy() for c in ("at", "cell", "id", "root", "side"))
         signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(len(ids), -1)
         bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-        edge = np.flatnonzero(np.concatenate([[True], band[1:] != band[:-1]]))
+        edge = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]]))
         found: list[tuple[int, int]] = []
         for low, high in zip(edge.tolist(), [*edge[1:].tolist(), len(ids)]):
             sets = [shingle_sets(own, length) for _, own in slices(table.slice(low, high - low).select(["text"]).to_batches())]
             first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(f) for _, f in sets]))])
-            signature, keys, earlier = signatures[low:high], bands[low:high], int(at[low])
+            signature, keys, sides, earlier = signatures[low:high], bands[low:high], side[low:high], int(at[low])
 
             def comparable(member: int) -> np.ndarray:
-                """Alike by estimate, and not together in an earlier band's bucket."""
+                """Alike by estimate, from both blocks if there are two, and not together in an earlier band's bucket."""
                 near = (signature[member + 1:] == signature[member]).mean(1) >= least
+                near &= (sides[member + 1:] != sides[member]) | (sides[member] == 0)
                 return near & ~(keys[member + 1:, :earlier] == keys[member, :earlier]).any(1)
 
             found += [(int(ids[low + a]), int(ids[low + b])) for a, b in links_across(np.concatenate([h for h, _ in sets]), first, roots[low:high], comparable, percent)]
         return pa.table([pa.array([link[end] for link in found], pa.int64()) for end in (0, 1)], ["a", "b"])
 
     full = cells.join(classes.select("id", "signature", "bands"), "id").join(texts, "id")
-    return full.groupBy(F.pmod(F.xxhash64("band"), F.lit(parts)).alias("part")).applyInArrow(lambda table: run(table), "a long, b long").distinct()
+    return full.groupBy(F.pmod(F.xxhash64("cell"), F.lit(parts)).alias("part")).applyInArrow(lambda table: run(table), "a long, b long").distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -241,8 +266,9 @@ def group(docs: DataFrame, percent: int = 85, length: int = 5) -> DataFrame:
     classes = materialize(classes)
     least = percent / 100 - 0.15
     links = materialize(candidate_links(classes, least))
-    ends = links.select(F.col("a").alias("id")).union(links.select("b")).distinct()
-    roots = components(confirm(links, own.join(ends, "id", "left_semi"), length, percent))
+    proposed = links.where("a <> b")
+    ends = proposed.select(F.col("a").alias("id")).union(proposed.select("b")).distinct()
+    roots = components(confirm(proposed, own.join(ends, "id", "left_semi"), length, percent))
     missed = missed_links(classes, links, roots, own, least, length, percent)
     if missed is not None:
         roots = components(roots.select(F.col("id").alias("a"), F.col("root").alias("b")).union(missed))

@@ -110,7 +110,9 @@ def linked_by_brute_force(rows, percent):
     return dict(enumerate(root))
 
 
-def test_pairs_in_a_family_under_the_threshold_are_found(spark):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 4])
+def test_pairs_in_a_family_under_the_threshold_are_found(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     rows = family(60, 60)
     wanted = linked_by_brute_force(rows, 85)
     assert {r.doc_id: r.component_id for r in near_duplicates.group(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == wanted
