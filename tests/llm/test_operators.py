@@ -199,6 +199,16 @@ def test_packed_pieces_cover_every_document_once(docs, texts):
     assert filled.max() <= 256 and (filled < 256).sum() == 1
 
 
+def test_neighbours_are_ranked_by_all_words_of_the_seed():
+    often = [f"topic{at}" for at in range(40)]
+    rare = [f"rare{at}" for at in range(12)]
+    texts = [" ".join(often + rare), " ".join(often), " ".join(rare[:1] + WORDS[:39]), " ".join(often[:30] + WORDS[40:50]), *(" ".join([word, *WORDS[60:99]]) for word in rare[1:])]
+    index = packing.Index([t.encode() for t in texts])
+    unused = np.ones(len(texts), bool)
+    unused[0] = False
+    assert index.neighbours(0, unused)[:2].tolist() == [1, 3]
+
+
 def test_words_hashed_by_slices_equal_those_of_one_block():
     texts = [b"", b"One two  three", b"x " * 700_000, b" ", b"four five\n" * 200_000, b"six", b""]
     words, counts = packing.hashed_words(texts)
