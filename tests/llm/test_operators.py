@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from telemetra.llm import bpe, credentials, near_duplicates, neighbours, packing, personal, quality, sharding, spans, substrings, suffixes
+from telemetra.llm import bpe, credentials, near_duplicates, neighbours, packing, personal, quality, related, sharding, spans, substrings, suffixes
 from telemetra.llm.blocks import Texts
 
 SCHEMA = "doc_id long, text string, score int, row int"
@@ -199,6 +199,20 @@ def test_packed_pieces_cover_every_document_once(docs, texts):
     assert filled.max() <= 256 and (filled < 256).sum() == 1
 
 
+def test_related_documents_are_dealt_to_one_shard(spark):
+    rows = []
+    for topic in range(40):
+        own = [f"topic{topic}word{at}" for at in range(30)]
+        rows += [(topic * 10 + at, " ".join(pick.sample(own, 25) + pick.sample(WORDS, 10))) for at in range(10)]
+    size = sum(len(text) for _, text in rows)
+    dealt = related.deal(spark.createDataFrame([*rows, (400, None), (401, "")], "doc_id long, text string"), size // 20).toPandas()
+    assert sorted(dealt["doc_id"]) == list(range(402))
+    assert dealt.groupby("shard")["text"].apply(lambda own: own.fillna("").str.len().sum()).max() < size // 5
+    shard = dealt.set_index("doc_id")["shard"]
+    together = sum(shard[a] == shard[b] for topic in range(40) for a in range(topic * 10, topic * 10 + 10) for b in range(topic * 10, a))
+    assert together > 40 * 45 / 3  # a twentieth by chance
+
+
 def test_neighbours_are_ranked_by_all_words_of_the_seed():
     often = [f"topic{at}" for at in range(40)]
     rare = [f"rare{at}" for at in range(12)]
