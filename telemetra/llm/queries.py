@@ -62,7 +62,8 @@ def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Pieces of all documents in training sequences of 2048 tokens; one row per piece."""
-    return packing.pack(_table(spark, tables, "documents"), _tokenizer())
+    pieces = packing.pack(_table(spark, tables, "documents"), _tokenizer())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:

@@ -192,8 +192,12 @@ def test_tokens_equal_the_library_s():
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs the tokenizer files")
 def test_packed_pieces_cover_every_document_once(docs, texts):
     pieces = packing.pack(docs, TOKENIZER, 256).toPandas()
+    with open(TOKENIZER, encoding="utf-8") as file:
+        encoder = bpe.Transducer(file.read())
     for _, own in pieces.sort_values("start").groupby("doc_id"):
         assert own["length"].sum() == own["doc_tokens"].iloc[0] and (own["start"] == own["length"].cumsum() - own["length"]).all()
+        ids = np.frombuffer(b"".join(own.sort_values("start")["ids"]), "<u4")
+        assert ids.tolist() == [*encoder.encode(texts[own["doc_id"].iloc[0]][1] or "").tolist(), 1]
     assert pieces["doc_id"].nunique() == len(texts)
     filled = pieces.groupby("sequence_id")["length"].sum()
     assert filled.max() <= 256 and (filled < 256).sum() == 1
