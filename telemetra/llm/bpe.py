@@ -8,7 +8,6 @@ boundary, the tokens before that boundary are final and leave the buffer.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import re
 import unicodedata
@@ -218,7 +217,7 @@ def transducer(content: str) -> Transducer:
 
 
 def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Encode every text and decode it again: doc_id, n_tokens, ids_sha256, decoded_sha256.
+    """Encode every text and decode it again: doc_id, ids, decoded.
 
     ``tokenizer`` is the path of a tokenizer file, read where this is called.  A null text is empty.
     """
@@ -227,14 +226,11 @@ def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = transducer(content.value)
-        digits = list(map(str, range(len(own.names))))
-        digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
         for batch, texts in slices(batches):
-            rows = []
-            for text in texts:
-                ids = own.encode(text.decode()).tolist()
-                rows.append((len(ids), digest(" ".join(map(digits.__getitem__, ids))), digest(own.decode(ids))))
-            count, encoded, decoded = map(list, zip(*rows))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(count, pa.int64()), pa.array(encoded), pa.array(decoded)], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+            encoded = [own.encode(text.decode()) for text in texts]
+            ends = np.cumsum([0, *map(len, encoded)])
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(encoded).astype(np.int32)))
+            decoded = pa.array([own.decode(ids.tolist()) for ids in encoded], pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, decoded], ["doc_id", "ids", "decoded"])
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, ids array<int>, decoded string")

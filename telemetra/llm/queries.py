@@ -57,7 +57,9 @@ def passages_removed(spark: SparkSession, tables: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Number and digests of every document's tokens, and of the text decoded from them."""
-    return bpe.round_trip(_table(spark, tables, "documents"), _tokenizer())
+    done = bpe.round_trip(_table(spark, tables, "documents"), _tokenizer())
+    written = F.concat_ws(" ", F.col("ids").cast("array<string>"))
+    return done.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(written, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:

@@ -190,6 +190,14 @@ def test_tokens_equal_the_library_s():
 
 
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs the tokenizer files")
+def test_round_trip_returns_ids_and_text(docs, texts):
+    with open(TOKENIZER, encoding="utf-8") as file:
+        encoder = bpe.Transducer(file.read())
+    for row in bpe.round_trip(docs, TOKENIZER).collect():
+        ids = encoder.encode(texts[row.doc_id][1] or "").tolist()
+        assert row.ids == ids and row.decoded == encoder.decode(ids)
+
+
 def test_packed_pieces_cover_every_document_once(docs, texts):
     pieces = packing.pack(docs, TOKENIZER, 256).toPandas()
     with open(TOKENIZER, encoding="utf-8") as file:
