@@ -23,8 +23,6 @@ from pyspark.sql.types import StructType
 from telemetra.llm.blocks import RangeHasher, Texts, mix, slices, windows
 
 _GROUP = 5
-#: Bytes of a hash that are sent; equal windows also agree in their bucket.
-_SENT = 7
 _PACKET = "bucket int, settled boolean, docs binary, starts binary, counts binary, hashes binary"
 _NO_ID = -(2**63)
 
@@ -71,7 +69,7 @@ def _packets(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray, bucket: n
     edge = np.flatnonzero(np.concatenate([[True], bucket[run][1:] != bucket[run][:-1]])) if len(run) else run
     for low, high in zip(edge, np.append(edge[1:], len(run))):
         own = slice(run[low], run[high] if high < len(run) else len(docs))
-        sent = b"" if settled else hashes[own].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_SENT].tobytes()
+        sent = b"" if settled else hashes[own].astype("<u8").tobytes()
         yield int(bucket[run[low]]), settled, docs[run[low:high]].astype("<i8").tobytes(), starts[run[low:high]].astype("<i4").tobytes(), counts[low:high].tobytes(), sent
 
 
@@ -124,9 +122,7 @@ def repeated_intervals(docs: DataFrame, window: int, batch_windows: int = 1 << 2
             ids, starts = np.repeat(column(rows, "docs", "<i8"), counts), np.repeat(column(rows, "starts", "<i4"), counts)
             starts = starts + np.arange(len(starts)) - np.repeat(np.cumsum(counts) - counts, counts)
             if not settled:
-                hashes = np.zeros((len(ids), 8), np.uint8)
-                hashes[:, :_SENT] = column(rows, "hashes", np.uint8).reshape(-1, _SENT)
-                again = _repeated(hashes.view("<u8").ravel(), ids)
+                again = _repeated(column(rows, "hashes", "<u8"), ids)
                 ids, starts = ids[again], starts[again]
             parts.append((ids, starts))
         ids, starts = (np.concatenate(x) for x in zip(*parts))

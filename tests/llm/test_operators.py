@@ -57,6 +57,12 @@ def test_passages_of_earlier_documents_are_cut(docs, texts):
         assert (row.n_words, row.n_removed, row.kept_sha256) == (len(own), len(gone), hashlib.sha256(kept.encode()).hexdigest())
 
 
+def test_windows_are_sent_with_their_whole_hash():
+    hashes = np.array([5, 5 + (1 << 60)], np.uint64)
+    packet, = substrings._packets(hashes, np.array([1, 2]), np.array([0, 0]), np.array([0, 0]), False)
+    assert np.frombuffer(packet[-1], "<u8").tolist() == hashes.tolist()
+
+
 def test_bytes_of_repeated_strings_are_cut(docs, texts):
     data = [(text or "").encode() for _, text, *_ in texts]
     often = Counter(d[at:at + 400] for d in data for at in range(len(d) - 399))
