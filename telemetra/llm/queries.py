@@ -11,7 +11,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.llm import bpe, credentials, near_duplicates, neighbours, packing, personal, quality, sharding, spans, substrings, suffixes
+from telemetra.llm import (
+    bpe, credentials, infilling, near_duplicates, neighbours, packing, personal, quality, sharding, spans, substrings, suffixes, urls,
+)
+
+# Sites and sections to keep or to leave out; the closest entry decides.
+SITE_LIST = [
+    ("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"),
+]
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -82,3 +89,15 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
 def long_repeats_removed(spark: SparkSession, tables: str) -> DataFrame:
     """Bytes of every document, and how many lie in 400-byte strings that occur anywhere else."""
     return suffixes.remove_repeats(_table(spark, tables, "documents")).drop("kept")
+
+
+def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Host, path, deciding list entry and verdict of every page's address."""
+    return urls.judge(_table(spark, tables, "pages"), SITE_LIST, ["page_id"]).select("row.page_id", "host", "path", "rule", "verdict")
+
+
+def infilling_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document rearranged for filling in the middle, with digests of the result and of the text rebuilt from it."""
+    done = infilling.rearrange(_table(spark, tables, "documents"), ["doc_id"])
+    restored = infilling.restored(F.col("output"), F.col("form"))
+    return done.select("row.doc_id", "n", "form", "prefix_chars", "middle_chars", spans.sha256(F.col("output")).alias("output_sha256"), spans.sha256(restored).alias("restored_sha256"))
