@@ -137,12 +137,12 @@ def event_time(log: DataFrame) -> DataFrame:
             .select(*POSITION, "time", "source"))
 
 
-def split_writable(classified: DataFrame):
-    """(writable points, rejects) of a classified log, as the ingest job stores them."""
+def split_writable(classified: DataFrame, keep=()) -> tuple[DataFrame, DataFrame]:
+    """(writable points, rejects) of a classified log; rejects also carry the columns in ``keep``."""
     good = (F.col("reason").isNull() & F.col("write_reason").isNull())
     points = classified.where(good).select(*POINT_OUTPUT)
     rejects = (classified.where(~good)
-               .select(*POSITION, F.coalesce("reason", "write_reason").alias("reason"), "payload"))
+               .select(*POSITION, *keep, F.coalesce("reason", "write_reason").alias("reason"), "payload"))
     return points, rejects
 
 

@@ -96,8 +96,12 @@ def merge_points(points: DataFrame, keep_order: bool = False) -> DataFrame:
 
 
 def merged_as_entries(merged: DataFrame) -> DataFrame:
-    """Stored merged rows (with their per-key order) back into long form."""
-    write = _entry(F.lit(None), "w", writes=F.col("writes"), tags=series_key(F.col("tags")))
+    """Stored merged rows (with their per-key order) back into long form.
+
+    Rows of one point that stem from separate merges are told apart by ``load``, where the rows have it.
+    """
+    load = F.col("load") if "load" in merged.columns else None
+    write = _entry(F.lit(None), "w", load, writes=F.col("writes"), tags=series_key(F.col("tags")))
     return _long_form(merged, lambda key: F.col("_field_order")[key], lambda key: F.col("_flag_order")[key], write)
 
 
@@ -111,6 +115,11 @@ def upsert_merged(stored: DataFrame, batch_points: DataFrame) -> DataFrame:
     return merge_entries(entries).select(*MERGED_COLUMNS, "_field_order", "_flag_order")
 
 
+def merge_stored(merged: DataFrame) -> DataFrame:
+    """One row per point from rows merged separately (``load`` names each merge) over disjoint sets of events."""
+    return merge_entries(merged_as_entries(merged)).select(*MERGED_COLUMNS, "_field_order", "_flag_order")
+
+
 def apply_retention(points: DataFrame, now: datetime, duration: timedelta = timedelta(days=2)) -> DataFrame:
     """Points whose time is at or after ``now - duration``; future points are kept."""
     return points.where(F.col("time") >= F.lit(now - duration))

@@ -20,7 +20,7 @@ from telemetra.plans import points as point_plans
 from telemetra.plans.common import log, table
 from telemetra.plans.unified import numeric_readings
 from telemetra.schemas import POSITION
-from telemetra.session import new_run_dir
+from telemetra.session import materialize, new_run_dir
 from telemetra.sinks import bulk, chunked, fs, jdbc, line_protocol
 from telemetra.sinks.document_index import DocumentIndex
 from telemetra.sinks.keyed import KeyedTable
@@ -41,6 +41,13 @@ def points_ingest(spark: SparkSession, folder: str, stream: str = "plant-a/metri
     return job.points().select(*point_ops.POINT_OUTPUT)
 
 
+def points_redrive(spark: SparkSession, folder: str) -> DataFrame:
+    """Points gained from quarantined malformed metric events by a more tolerant reading, moved into the point table."""
+    job = jobs.PointsIngest(spark, new_run_dir(spark, "points-redrive"))
+    job.run(table_path(folder, "metric_log"), start="head")
+    return job.redrive().select(*point_ops.POINT_OUTPUT)
+
+
 def _derby_tag_table(spark: SparkSession) -> str:
     """An empty SQL row table in an in-process Derby database (stand-in for the production
     server, which is reached with the same JDBC writer); returns its URL."""
@@ -138,6 +145,17 @@ def drop_expired_chunks(spark: SparkSession, folder: str,
     return chunked.read_table(spark, path)
 
 
+def compact_readings(spark: SparkSession, path: str) -> DataFrame:
+    """Merge the small files of a chunked table; per chunk its readings, their time span and the files before and after."""
+    before = materialize(chunked.file_counts(spark, path).withColumnRenamed("files", "files_before"))
+    chunked.compact(spark, path)
+    chunked.delete_unused(spark, path)
+    after = chunked.file_counts(spark, path).withColumnRenamed("files", "files_after")
+    rows = chunked.read_table(spark, path).groupBy("chunk").agg(
+        F.count("*").alias("rows"), F.min("time").alias("first_time"), F.max("time").alias("last_time"))
+    return rows.join(before, "chunk").join(after, "chunk")
+
+
 def _projected_docs(spark, folder) -> DataFrame:
     c = doc_ops.classify_documents(log(spark, folder, "doc_log"))
     return c.where(F.col("reason").isNull()).select(*POSITION, "ingest_ts", "source", "id", "t", "v")

@@ -1,23 +1,24 @@
 """Time-series rows stored in fixed time chunks (seven days by default, aligned to the epoch).
 
-Layout: ``<table>/chunk_day=<epoch day of the chunk start>/batch=<micro-batch id>/part-*.parquet``
-plus a marker file.  The chunk folder lets time-range reads and retention touch only the chunks
-they need; the batch folder makes rewriting a repeated micro-batch replace exactly its own rows.
+Every load writes one folder per chunk, ``chunk_day=<epoch day of the chunk's start>``, so that time-range reads,
+retention and merging touch only the chunks they need.  The table's commits say which folders are live: a job that
+stops part-way leaves the table as it was, and readers never change it.
 """
 
 from __future__ import annotations
 
-import os
+import math
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.functions.timecols import MICROS_PER_DAY, floor_micros
-from telemetra.sinks import fs
+from telemetra.sinks.snapshots import Snapshots
 
-MARKER = "_chunked_table"
 DEFAULT_CHUNK = timedelta(days=7)
+FILE_BYTES = 128 << 20
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
 def _chunk_days(chunk: timedelta) -> int:
@@ -32,92 +33,99 @@ def with_chunk(df: DataFrame, chunk: timedelta = DEFAULT_CHUNK) -> DataFrame:
     return df.withColumn("chunk", floor_micros(F.col("time"), _chunk_days(chunk) * MICROS_PER_DAY))
 
 
-def write_chunked(df: DataFrame, path: str, batch_id: int, chunk: timedelta = DEFAULT_CHUNK) -> None:
-    """Write one micro-batch; writing the same batch id again replaces its rows."""
-    spark = df.sparkSession
-    if fs.exists(spark, os.path.join(path, MARKER)) and stored_chunk(spark, path) != chunk:
-        raise ValueError(f"{path} is stored in chunks of {stored_chunk(spark, path).days} days")
-    fs.write_json(spark, os.path.join(path, MARKER), {"chunk_days": _chunk_days(chunk)})
-    out = with_chunk(df, chunk)
-    out = (out.withColumn("chunk_day", (F.unix_micros("chunk") / F.lit(MICROS_PER_DAY)).cast("long"))
-           .withColumn("batch", F.lit(int(batch_id)))
-           .drop("chunk"))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("chunk_day", "batch").parquet(path))
+def _stage(table: Snapshots, rows: DataFrame, days: int) -> dict:
+    start = floor_micros(F.col("time"), days * MICROS_PER_DAY)
+    return table.write(rows.withColumn("chunk_day", (F.unix_micros(start) / F.lit(MICROS_PER_DAY)).cast("long")), by="chunk_day")
 
 
-def stored_chunk(spark: SparkSession, path: str) -> timedelta:
-    """The chunk size a table was written with."""
-    if not fs.exists(spark, os.path.join(path, MARKER)):
-        raise ValueError(f"{path} is not a chunked table written by this library")
-    return timedelta(days=fs.read_json(spark, os.path.join(path, MARKER))["chunk_days"])
+def write_chunked(df: DataFrame, path: str, batch_id: int, chunk: timedelta = DEFAULT_CHUNK, writer: str = "") -> None:
+    """Add one micro-batch; a batch of the same ``writer`` that is in the table already changes nothing."""
+    table, days = Snapshots(df.sparkSession, path), _chunk_days(chunk)
+    if table.state["about"].get("chunk_days", days) != days:
+        raise ValueError(f"{path} is stored in chunks of {table.state['about']['chunk_days']} days")
+    if not table.holds(writer, batch_id):
+        table.commit(_stage(table, df, days), batch=(writer, batch_id), about={"chunk_days": days})
 
 
-def recover(spark: SparkSession, path: str) -> None:
-    """Finish rewrites of chunks that stopped between taking the old chunk away and moving the new one in."""
-    staged = os.path.join(path, "_rewrite")
-    for name in fs.list_dirs(spark, staged):
-        complete = fs.exists(spark, os.path.join(staged, name, "_SUCCESS"))
-        if complete and not fs.exists(spark, os.path.join(path, name)):
-            fs.rename(spark, os.path.join(staged, name), os.path.join(path, name))
-
-
-def read_chunked(spark: SparkSession, path: str) -> DataFrame:
-    """The stored files of a chunked table, with partition columns chunk_day and batch."""
-    recover(spark, path)
-    return spark.read.option("basePath", path).parquet(path)
+def _open(spark: SparkSession, path: str) -> tuple[Snapshots, int]:
+    """A table and the days in its chunks."""
+    table = Snapshots(spark, path)
+    if "chunk_days" not in table.state["about"]:
+        raise ValueError(f"{path} is not a chunked table written by this library")
+    return table, table.state["about"]["chunk_days"]
 
 
-def _finish(df: DataFrame) -> DataFrame:
-    chunk = F.timestamp_micros(F.col("chunk_day") * F.lit(MICROS_PER_DAY))
-    return df.withColumn("chunk", chunk).drop("chunk_day", "batch")
+def stored_chunk(spark: SparkSession, path: str) -> timedelta:
+    """The chunk size a table was written with."""
+    return timedelta(days=_open(spark, path)[1])
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """All stored rows with their ``chunk`` start."""
-    return _finish(read_chunked(spark, path))
-
-
-def _day(ts: datetime) -> int:
-    return int((ts - datetime(1970, 1, 1, tzinfo=timezone.utc)).total_seconds() // 86400)
+    table, days = _open(spark, path)
+    return with_chunk(table.read(), timedelta(days=days))
 
 
 def read_time_range(spark: SparkSession, path: str, start: datetime, end: datetime) -> DataFrame:
-    """Rows with start <= time < end, opening only chunks that overlap the range (the chunk
-    predicate is a plain comparison on the partition column, so it prunes folders)."""
-    days = stored_chunk(spark, path).days
-    first = _day(start) // days * days
-    last = _day(end - timedelta(microseconds=1)) // days * days
-    df = read_chunked(spark, path).where(F.col("chunk_day").between(first, last))
-    return _finish(df.where((F.col("time") >= F.lit(start)) & (F.col("time") < F.lit(end))))
+    """Rows with start <= time < end, opening only chunks that overlap the range."""
+    table, days = _open(spark, path)
+    overlapping = [f for f, part in table.live().items() if _EPOCH + timedelta(int(part)) < end and _EPOCH + timedelta(int(part) + days) > start]
+    rows = table.read(folders=overlapping).where((F.col("time") >= F.lit(start)) & (F.col("time") < F.lit(end)))
+    return with_chunk(rows, timedelta(days=days))
 
 
 def drop_expired_chunks(spark: SparkSession, path: str, cutoff: datetime) -> dict:
-    """Retention on a chunked table written by :func:`write_chunked`: chunks ending at or before
-    ``cutoff`` are deleted whole; the chunk holding ``cutoff`` is rewritten with its rows at or
-    after the cutoff.  Only ``chunk_day=`` folders of a table carrying the marker are touched.
+    """Retention: chunks that end at or before ``cutoff`` go whole, the chunk holding it keeps its rows from there on.
+
+    Both happen in one commit.  Returns the epoch days of the chunks dropped and rewritten.  Files that this
+    process wrote are deleted, others are left to the table's owner.
+    """
+    table, days = _open(spark, path)
+    live = table.live()
+    starts = {folder: _EPOCH + timedelta(int(part)) for folder, part in live.items()}
+    dropped = [f for f, start in starts.items() if start + timedelta(days) <= cutoff]
+    boundary = [f for f, start in starts.items() if start < cutoff < start + timedelta(days)]
+    rows = table.read(folders=boundary) if boundary else None
+    changes = []
+    if rows is not None and not rows.where(F.col("time") < F.lit(cutoff)).isEmpty():
+        changes.append(_stage(table, rows.where(F.col("time") >= F.lit(cutoff)), days))
+    else:
+        boundary = []
+    if dropped or boundary:
+        table.commit(*changes, remove=dropped + boundary)
+        table.delete_unused()
+    of = lambda folders: sorted({int(live[f]) for f in folders})
+    return {"dropped": of(dropped), "rewritten": of(boundary)}
+
+
+def file_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Number of data files of each ``chunk``."""
+    table, _ = _open(spark, path)
+    start = F.timestamp_micros(F.col("part").cast("long") * MICROS_PER_DAY)
+    return table.files().groupBy(start.alias("chunk")).agg(F.count("*").alias("files"))
+
+
+def compact(spark: SparkSession, path: str, file_bytes: int = FILE_BYTES) -> int:
+    """Merge small files of each chunk into files of about ``file_bytes``; returns the number of merges.
+
+    Only folders whose files are less than half full on average are rewritten, chunk by chunk, each in one commit.
+    Merged files may turn out smaller than their parts together, so merging goes on until it would save no file.
+    A second run therefore changes nothing.
     """
-    days = stored_chunk(spark, path).days
-    recover(spark, path)
-    cut_day = _day(cutoff)
-    dropped, rewritten = [], []
-    for name in fs.list_dirs(spark, path):
-        if not name.startswith("chunk_day="):
-            continue
-        start = int(name.split("=", 1)[1])
-        start_ts = datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(days=start)
-        end_ts = start_ts + timedelta(days=days)
-        if end_ts <= cutoff:
-            fs.delete_dir(spark, os.path.join(path, name))
-            dropped.append(start)
-        elif start_ts < cutoff:
-            # The kept rows are complete beside the table before the old chunk goes; ``recover`` moves
-            # them in if this stops half-way.
-            staging = os.path.join(path, "_rewrite", name)
-            kept = (read_chunked(spark, path).where(F.col("chunk_day") == start)
-                    .where(F.col("time") >= F.lit(cutoff)).drop("chunk_day"))
-            kept.write.mode("overwrite").partitionBy("batch").parquet(staging)
-            fs.delete_dir(spark, os.path.join(path, name))
-            fs.rename(spark, staging, os.path.join(path, name))
-            rewritten.append(start)
-    return {"dropped": dropped, "rewritten": rewritten, "cutoff_day": cut_day}
+    table, days = _open(spark, path)
+    merges = 0
+    while True:
+        folders = table.files().groupBy("part", "folder").agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+        small = folders.where(F.col("bytes") < F.col("files") * (file_bytes / 2))
+        chunks = small.groupBy("part").agg(F.sum("files").alias("files"), F.sum("bytes").alias("bytes"), F.collect_list("folder").alias("folders"))
+        todo = [(c, math.ceil(c["bytes"] / file_bytes)) for c in chunks.where(F.col("files") > F.ceil(F.col("bytes") / file_bytes)).collect()]
+        if not todo:
+            return merges
+        for chunk, files in todo:
+            table.commit(_stage(table, table.read(folders=chunk["folders"]).coalesce(files), days), remove=chunk["folders"])
+            merges += 1
+
+
+def delete_unused(spark: SparkSession, path: str) -> list[str]:
+    """Delete files of this process's own loads that merging or retention took out of the table."""
+    return Snapshots(spark, path).delete_unused()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -38,7 +39,14 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_json(spark: SparkSession, path: str, obj) -> None:
-    write_text(spark, path, json.dumps(obj, sort_keys=True))
+    """Write a JSON file that other readers see whole or not at all, unless the file exists already."""
+    text = json.dumps(obj, sort_keys=True)
+    if exists(spark, path):
+        write_text(spark, path, text)
+        return
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_text(spark, draft, text)
+    rename(spark, draft, path)
 
 
 def read_json(spark: SparkSession, path: str):
@@ -71,6 +79,12 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise IOError(f"could not move {src} to {dst}")
 
 
+def try_rename(spark: SparkSession, src: str, dst: str) -> bool:
+    """Move a file; False if the store refuses, as it does when the target exists."""
+    fs, p = _fs(spark, src)
+    return bool(fs.rename(p, _fs(spark, dst)[1]))
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.mkdirs(p)

@@ -1,72 +1,58 @@
 """A merged point table updated by batches of new points, in any order of their positions.
 
-Rows are stored per UTC day of the point time with, per field and flag, the order of the write that won, so a
-later batch merges exactly as one merge over everything would.  An upsert writes new folders for the days its
-points touch, then publishes them and the batch's id together by adding one manifest file.  A crash before that
-leaves the table as it was; a batch whose id is published changes nothing when it comes again.
+An upsert merges its own points and adds them as small folders, one per UTC day of the point time; it never reads
+or rewrites stored points.  Readers merge the days that several upserts touched, and :meth:`PointStore.compact`
+does so for good.  Rows keep, per field and flag, the order of the write that won, so the result equals one merge
+over everything ever written.  The positions of all merged events are stored too: an event counts once, however
+batches overlap.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.functions.timecols import MICROS_PER_DAY
-from telemetra.operators.store import MERGED_COLUMNS, merge_points, upsert_merged
+from telemetra.operators.store import MERGED_COLUMNS, merge_points, merge_stored
+from telemetra.schemas import POSITION
 from telemetra.session import materialize
-from telemetra.sinks import fs
-
-
-def _day():
-    us = F.unix_micros("time")
-    return (us - F.pmod(us, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)
+from telemetra.sinks.keyed import epoch_day, shared_days
+from telemetra.sinks.snapshots import Snapshots
 
 
 class PointStore:
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self.manifests = os.path.join(path, "manifests")
-
-    def _published(self) -> tuple[int, dict]:
-        """Number and content of the newest manifest: the folder of each day, and the ids of applied batches."""
-        numbers = [int(name.split(".")[0]) for name in fs.list_files(self.spark, self.manifests) if name.endswith(".json")]
-        if not numbers:
-            return 0, {"days": {}, "batches": []}
-        return max(numbers), fs.read_json(self.spark, os.path.join(self.manifests, f"{max(numbers):010d}.json"))
+        self.table = Snapshots(spark, path)
 
-    def _publish(self, number: int, manifest: dict) -> None:
-        draft = os.path.join(self.manifests, f"{uuid.uuid4().hex}.draft")
-        fs.write_json(self.spark, draft, manifest)
-        fs.rename(self.spark, draft, os.path.join(self.manifests, f"{number:010d}.json"))
+    def _publish(self, *changes: dict, **options) -> None:
+        self.table.commit(*changes, **options)
 
-    def upsert(self, points: DataFrame, batch_id: str | None = None) -> None:
-        """Merge new points (with ingest_ts and position) into the table.
+    def _write(self, merged: DataFrame) -> dict:
+        # The load tells rows of one point apart that stem from different upserts.
+        return self.table.write(merged.withColumn("load", F.lit(uuid.uuid4().hex)).withColumn("day", epoch_day("time")), "points", by="day")
 
-        ``batch_id`` names the batch; by default the id is made from the positions it holds.
-        """
+    def upsert(self, points: DataFrame) -> None:
+        """Merge new points (with ingest_ts and position) into the table; events it holds already are left out."""
         batch = materialize(points)
-        if batch_id is None:
-            sums = batch.agg(F.count("*"), F.sum(F.xxhash64("stream", "partition", "offset").cast("decimal(38,0)"))).first()
-            batch_id = f"{sums[0]}:{sums[1]}"
-        number, manifest = self._published()
-        days = [str(r[0]) for r in batch.select(_day().cast("long")).distinct().collect()]
-        if batch_id in manifest["batches"] or not days:
-            return
-        known = sorted({manifest["days"][d] for d in days if d in manifest["days"]})
-        merged = upsert_merged(self.spark.read.parquet(*known), batch) if known else merge_points(batch, keep_order=True)
-        folder = os.path.join(self.path, "data", uuid.uuid4().hex)
-        merged.withColumn("day", _day().cast("long")).write.partitionBy("day").parquet(folder)
-        manifest["days"].update({d: os.path.join(folder, f"day={d}") for d in days})
-        manifest["batches"].append(batch_id)
-        self._publish(number + 1, manifest)
+        if self.table.live("positions"):
+            first, last = batch.agg(F.min("offset"), F.max("offset")).first()
+            known = self.table.read("positions").where(F.col("offset").between(first, last))
+            batch = materialize(batch.join(known, POSITION, "left_anti"))
+        merged = self._write(merge_points(batch, keep_order=True))
+        if merged["add"]:
+            self._publish(merged, self.table.write(batch.select(*POSITION).distinct(), "positions"))
+
+    def compact(self) -> None:
+        """Merge the days that several upserts touched into one folder each."""
+        several = shared_days(self.table.live("points"))[1]
+        if several:
+            self._publish(self._write(merge_stored(self.table.read("points", several))), remove=several)
 
     def read(self) -> DataFrame:
         """The merged points as published."""
-        folders = sorted(self._published()[1]["days"].values())
-        if not folders:
-            raise ValueError(f"{self.path} holds no points yet")
-        return self.spark.read.parquet(*folders).select(*MERGED_COLUMNS)
+        once, several = shared_days(self.table.live("points"))
+        if not once and not several:
+            raise ValueError(f"{self.table.root} holds no points yet")
+        rows = self.table.read("points", once).select(*MERGED_COLUMNS)
+        return rows.unionByName(merge_stored(self.table.read("points", several)).select(*MERGED_COLUMNS)) if several else rows

@@ -134,6 +134,14 @@ def time_to_position(log: DataFrame, at: datetime) -> DataFrame:
                       F.col("first").isNull().alias("at_tail"))
 
 
+def time_cut(log: DataFrame, at: datetime) -> Cut:
+    """The positions of :func:`time_to_position` as a cut (aggregated on executors)."""
+    rows = time_to_position(log, at).limit(MAX_CUT_ENTRIES + 1).collect()
+    if len(rows) > MAX_CUT_ENTRIES:
+        raise ValueError("too many partitions for a cut")
+    return Cut({(r["stream"], r["partition"]): r["position"] for r in rows})
+
+
 def tail_cut(log: DataFrame) -> Cut:
     """The tail of every partition right now, as a start cut (aggregated on executors)."""
     rows = (log.groupBy("stream", "partition").agg((F.max("offset") + 1).alias("tail"))

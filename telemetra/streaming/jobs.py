@@ -1,18 +1,21 @@
 """The ingest jobs.  Each writes into a job folder holding its stores; every store write is keyed
-by the micro-batch id, so replaying a batch after a failure replaces, never duplicates."""
+by the micro-batch id, so replaying a batch after a failure never duplicates."""
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from telemetra.operators import documents, points, reports, tags
+from telemetra.operators import documents, points, recovery, reports, tags
 from telemetra.schemas import POINT, POSITION, REJECT, TAG_ROW
+from telemetra.session import materialize
 from telemetra.sinks import bulk, chunked, fs, jdbc, line_protocol
 from telemetra.sinks.document_index import DocumentIndex
+from telemetra.sinks.snapshots import Snapshots
 from telemetra.sources.tables import spread
 from telemetra.streaming.runner import read_log_stream, run_log_job
 
@@ -32,6 +35,9 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 POINT_SINKS = ("table", "points", "documents", "discard")
 
+# Stored rejects of the points job keep the ingest time, which a point without a time of its own needs.
+_QUARANTINE = T.StructType([*REJECT.fields[:3], T.StructField("ingest_ts", T.TimestampType()), *REJECT.fields[3:]])
+
 READING_REJECT = T.StructType([*REJECT.fields[:3], T.StructField("pos", T.IntegerType()), *REJECT.fields[3:]])
 
 
@@ -53,29 +59,51 @@ class PointsIngest:
         self.spark = spark
         self.sink, self.transport, self.index = sink, transport, index
         self.time_fallback = time_fallback
-        self.points_path = os.path.join(job_dir, "points")
-        self.rejects_path = os.path.join(job_dir, "rejects")
+        # Points and rejects change together.
+        self.store = Snapshots(spark, os.path.join(job_dir, "store"))
         self.requests_path = os.path.join(job_dir, "requests")
         self.checkpoint = os.path.join(job_dir, "checkpoint")
 
-    def _deliver(self, good: DataFrame, batch_id: int) -> None:
+    def _deliver(self, good: DataFrame, batch_id: int) -> list[dict]:
+        """Send points to their sink; those for the point table are returned as a change of the store."""
         if self.sink == "table":
-            _write_batch(good, self.points_path, batch_id)
-        elif self.sink == "points":
+            return [self.store.write(good, "points")]
+        if self.sink == "points":
             report = line_protocol.write_point_batches(line_protocol.encode_lines(good), self.transport)
             _write_batch(report, self.requests_path, batch_id)
         elif self.sink == "documents":
             docs = points.points_to_documents(good).withColumnRenamed("doc", "source")
             lines = documents.bulk_index_lines(docs, self.index)
             _write_batch(bulk.send_bulk_requests(lines, self.transport), self.requests_path, batch_id)
+        return []
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
+        if self.store.holds(self.checkpoint, batch_id):
+            return
         classified = points.classify_points(spread(batch), fallback=self.time_fallback).persist()
-        good, bad = points.split_writable(classified)
-        self._deliver(good, batch_id)
-        _write_batch(bad, self.rejects_path, batch_id)
+        good, bad = points.split_writable(classified, keep=["ingest_ts"])
+        self.store.commit(*self._deliver(good, batch_id), self.store.write(bad, "rejects"), batch=(self.checkpoint, batch_id))
         classified.unpersist()
 
+    def redrive(self) -> DataFrame:
+        """Read quarantined malformed events once more, tolerantly, and return the points gained.
+
+        They join the point table and their events leave the quarantine in one step; all other rejects stay.
+        Running it again gains nothing.
+        """
+        if self.sink != "table":
+            raise ValueError("only a job that keeps a point table can recover points into it")
+        folders = self.store.live("rejects")
+        held = self.store.read("rejects", folders, _QUARANTINE)
+        again = recovery.recovered_points(spread(held.where(F.col("reason") == "malformed")))
+        gained = materialize(points.split_writable(again)[0])
+        if gained.isEmpty():
+            return gained
+        change = self.store.write(gained, "points")
+        kept = self.store.write(held.join(gained, POSITION, "left_anti"), "rejects")
+        self.store.commit(change, kept, remove=folders)
+        return self.store.read("points", change["add"])
+
     def run(self, log_path: str, streams=None, start="tail", echo=False, trigger_seconds=None,
             max_files_per_batch: int = 1000, end=None):
         """Process the log at ``log_path`` from the saved progress (see ``run_log_job``)."""
@@ -83,7 +111,7 @@ class PointsIngest:
                            echo, trigger_seconds, max_files_per_batch, end)
 
     def points(self) -> DataFrame:
-        return read_store(self.spark, self.points_path, POINT)
+        return self.store.read("points", schema=POINT)
 
     def requests(self) -> DataFrame:
         """One row per request sent by the ``points`` or ``documents`` sink."""
@@ -91,7 +119,7 @@ class PointsIngest:
         return read_store(self.spark, self.requests_path, schema)
 
     def rejects(self) -> DataFrame:
-        return read_store(self.spark, self.rejects_path, REJECT)
+        return self.store.read("rejects", schema=_QUARANTINE).select(*REJECT.fieldNames())
 
 
 class TagRowsIngest:
@@ -149,7 +177,7 @@ class DocumentsIngest:
     replay becomes a separate document; with ``position_ids`` each document's id is
     'stream/partition/offset' and a replay overwrites it.  With ``replace_index`` a first start
     drops what the index holds and recreates it with the mapping; a job that resumes from its
-    checkpoint always keeps the index.
+    checkpoint always keeps the index, also when it was stopped between replacing and loading.
     """
 
     def __init__(self, spark: SparkSession, job_dir: str, mapping: dict = documents.DEFAULT_MAPPING,
@@ -172,7 +200,7 @@ class DocumentsIngest:
             keyed = ok.withColumn("doc_id", documents.position_id())
             self.index.upsert(keyed, bucket=documents.position_bucket(F.col("doc_id")))
         else:
-            self.index.append(ok, batch_id)
+            self.index.append(ok, batch_id, self.checkpoint)
         if self.transport is not None:
             lines = documents.bulk_index_lines(ok, self.index_name, with_id=self.position_ids)
             _write_batch(bulk.send_bulk_requests(lines, self.transport), self.requests_path, batch_id)
@@ -180,15 +208,27 @@ class DocumentsIngest:
                      self.rejects_path, batch_id)
         c.unpersist()
 
-    def run(self, log_path: str, streams=None, start="tail", trigger_seconds=None, end=None):
-        """Process the log at ``log_path`` from the saved progress (see ``run_log_job``)."""
-        resumes = fs.exists(self.spark, os.path.join(self.checkpoint, "metadata"))
-        if self.replace_index and not resumes:
-            self.index.replace(self.mapping)
-        else:
+    def _prepare_index(self) -> None:
+        """Create the index, or replace it exactly once for this checkpoint.
+
+        A token saved beside the checkpoint before anything is dropped names this load.  The index remembers for
+        which load it was replaced, so a stop at any point neither skips the replacement nor repeats it.
+        """
+        token_file, done_file = self.checkpoint + ".index-token.json", self.checkpoint + ".index-replaced.json"
+        started = fs.exists(self.spark, token_file)
+        if not self.replace_index or fs.exists(self.spark, done_file) or (not started and fs.exists(self.spark, os.path.join(self.checkpoint, "metadata"))):
             self.index.create_if_absent(self.mapping)
+            return
+        if not started:
+            fs.write_json(self.spark, token_file, uuid.uuid4().hex)
+        self.index.replace(self.mapping, fs.read_json(self.spark, token_file))
+        fs.write_json(self.spark, done_file, True)
+
+    def run(self, log_path: str, streams=None, start="tail", trigger_seconds=None, end=None, max_files_per_batch: int = 1000):
+        """Process the log at ``log_path`` from the saved progress (see ``run_log_job``)."""
+        self._prepare_index()
         return run_log_job(self.spark, log_path, self.checkpoint, self._process, streams, start,
-                           False, trigger_seconds, end=end)
+                           False, trigger_seconds, max_files_per_batch, end)
 
     def documents(self) -> DataFrame:
         docs = self.index.read()
@@ -222,15 +262,15 @@ class ReportReadingsIngest:
         rows = reports.readings_to_rows(readings)
         no_time = readings.where(F.col("Timestamp").isNull()).select(
             *POSITION, "pos", F.lit("bad_time").alias("reason"), F.lit(None).cast("binary").alias("payload"))
-        chunked.write_chunked(rows, self.table_path, batch_id)
+        chunked.write_chunked(rows, self.table_path, batch_id, writer=self.checkpoint)
         _write_batch(bad_reports.unionByName(no_time), self.rejects_path, batch_id)
         readings.unpersist()
         parsed.unpersist()
 
-    def run(self, log_path: str, streams=None, start="tail", trigger_seconds=None, end=None):
+    def run(self, log_path: str, streams=None, start="tail", trigger_seconds=None, end=None, max_files_per_batch: int = 1000):
         """Process the log at ``log_path`` from the saved progress (see ``run_log_job``)."""
         return run_log_job(self.spark, log_path, self.checkpoint, self._process, streams, start,
-                           False, trigger_seconds, end=end)
+                           False, trigger_seconds, max_files_per_batch, end)
 
     def table(self) -> DataFrame:
         return chunked.read_table(self.spark, self.table_path)

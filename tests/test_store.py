@@ -80,6 +80,23 @@ def test_unpublished_batch_leaves_the_table_as_it_was(spark, data_dir, monkeypat
     assert ps.read().count() == store.merge_points(pts).count()
 
 
+def test_overlapping_batches_count_each_write_once(spark, data_dir):
+    pts = point_plans.writable_points_with_order(spark, os.path.join(data_dir, "odd"))
+    day = lambda d: F.lit(datetime(2026, 3, d, tzinfo=timezone.utc))
+    ps = PointStore(spark, os.path.join(new_run_dir(spark, "test-overlap"), "s"))
+    ps.upsert(pts.where(F.col("ingest_ts") < day(9)))
+    ps.upsert(pts.where(F.col("ingest_ts") >= day(6)))
+    form = lambda df: sorted(repr((r["measurement"], sorted(r["tags"].items()), r["time"], sorted(r["fields"].items()), sorted(r["flags"].items()), r["writes"])) for r in df.collect())
+    wanted = form(store.merge_points(pts))
+    assert form(ps.read()) == wanted
+    late = pts.limit(1).withColumn("offset", F.lit(10**9)).withColumn("ingest_ts", day(20))
+    files = set(ps.read().inputFiles())
+    ps.upsert(late)
+    assert files < set(ps.read().inputFiles())  # one late point adds a file and rewrites none
+    ps.compact()
+    assert form(ps.read()) == form(store.merge_points(pts.unionByName(late)))
+
+
 @pytest.mark.parametrize("days", [1, 28])
 def test_chunk_size_is_read_from_the_table(spark, days):
     from datetime import timedelta
@@ -94,22 +111,68 @@ def test_chunk_size_is_read_from_the_table(spark, days):
     assert values(chunked.read_table(spark, path)) == list(range(3, 10))
 
 
-def test_interrupted_chunk_rewrite_is_finished(spark, monkeypatch):
-    from datetime import timedelta
+def _stopped(*_, **__):
+    raise RuntimeError("stopped")
+
 
+@pytest.mark.parametrize("step", ["write", "commit", "_publish"])
+def test_stopped_retention_and_merging_keep_exactly_the_live_rows(spark, monkeypatch, step):
     path = os.path.join(new_run_dir(spark, "test-rewrite"), "t")
     start = datetime(2026, 3, 1, tzinfo=timezone.utc)
-    rows = spark.createDataFrame([(start + timedelta(days=d), d) for d in range(10)], "time timestamp, v int")
-    chunked.write_chunked(rows, path, 0, timedelta(days=28))
-
-    def stop(*_):
-        raise RuntimeError("stopped between delete and rename")
-
-    with monkeypatch.context() as patched:
-        patched.setattr(chunked.fs, "rename", stop)
-        with pytest.raises(RuntimeError):
-            chunked.drop_expired_chunks(spark, path, start + timedelta(days=3))
-    assert sorted(r["v"] for r in chunked.read_table(spark, path).collect()) == list(range(3, 10))
+    rows = lambda days: spark.createDataFrame([(start + timedelta(days=d), d) for d in days], "time timestamp, v int")
+    values = lambda: sorted(r["v"] for r in chunked.read_table(spark, path).collect())
+    for batch, days in enumerate((range(0, 6), range(6, 10))):
+        chunked.write_chunked(rows(days), path, batch)
+    for job in (lambda: chunked.compact(spark, path), lambda: chunked.drop_expired_chunks(spark, path, start + timedelta(days=6))):
+        with monkeypatch.context() as patched:
+            patched.setattr(chunked.Snapshots, step, _stopped)
+            with pytest.raises(RuntimeError):
+                job()
+        assert values() == list(range(10))
+    chunked.write_chunked(rows([2, 10]), path, 2)  # a new batch, partly older than the limit
+    assert values() == sorted([*range(11), 2])
+    chunked.drop_expired_chunks(spark, path, start + timedelta(days=6))
+    assert values() == list(range(6, 11))
+    chunked.write_chunked(rows([2, 10]), path, 2)  # the batch again: nothing comes back
+    chunked.drop_expired_chunks(spark, path, start + timedelta(days=7))
+    assert values() == list(range(7, 11))
+
+
+def test_small_files_are_merged_once(spark):
+    path = os.path.join(new_run_dir(spark, "test-compact"), "t")
+    start = datetime(2026, 3, 5, tzinfo=timezone.utc)  # a chunk begins here
+    for batch in range(4):
+        rows = [(start + timedelta(days=d), batch * 100 + d) for d in range(7 if batch == 3 else 9)]
+        chunked.write_chunked(spark.createDataFrame(rows, "time timestamp, v int").coalesce(1 if batch else 3), path, batch)
+    table = chunked.read_table(spark, path)
+    before = sorted(r["v"] for r in table.collect())
+    counts = lambda: {r["chunk"].day: r["files"] for r in chunked.file_counts(spark, path).collect()}
+    assert counts()[5] > 4 and chunked.compact(spark, path) == 2
+    assert counts() == {5: 1, 12: 1}
+    files = sorted(chunked.read_table(spark, path).inputFiles())
+    assert chunked.compact(spark, path) == 0 and sorted(chunked.read_table(spark, path).inputFiles()) == files
+    assert sorted(r["v"] for r in chunked.read_table(spark, path).collect()) == before
+    assert sorted(r["v"] for r in table.collect()) == before  # an older reader still has its files
+    assert len(chunked.delete_unused(spark, path)) == 7
+    assert sorted(r["v"] for r in chunked.read_table(spark, path).collect()) == before
+
+
+def test_merging_loses_to_a_writer_that_came_first(spark):
+    from telemetra.sinks.snapshots import Conflict, Snapshots
+
+    table = Snapshots(spark, os.path.join(new_run_dir(spark, "test-conflict"), "t"))
+    table.commit(table.write(spark.range(5)))
+    other = Snapshots(spark, table.root)
+    old = list(other.live())
+    merged = other.write(other.read())
+    table.commit(table.write(spark.range(3)), remove=old)
+    with pytest.raises(Conflict):
+        other.commit(merged, remove=old)
+    for at in range(70):  # past two commits that hold the whole list
+        table.commit(about={"n": at}, batch=("w", at))
+    fresh = Snapshots(spark, table.root)
+    assert fresh.read().count() == 3 and fresh.state == table.state and fresh.state["applied"] == {"w": [[0, 69]]}
+    assert not fresh.commit(about={"n": 0}, batch=("w", 7)) and fresh.state["about"] == {"n": 69}
 
 
 def _parse_line(line):
