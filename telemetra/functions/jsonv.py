@@ -82,3 +82,16 @@ def typed_entries(obj: Column) -> Column:
     type computed once per entry."""
     return F.transform(F.map_entries(obj), lambda e: F.struct(
         e["key"].alias("k"), variant_type(e["value"]).alias("t"), e["value"].alias("v")))
+
+
+def needs_written_text(value: Column) -> Column:
+    """Whether a number's text may differ from how its value prints (``5.0``, ``1e3``, ``-0``)."""
+    t = variant_type(value)
+    return F.coalesce(is_number_type(t) & ((t != "BIGINT") | (F.try_variant_get(value, "$", "bigint") == 0)), F.lit(False))
+
+
+def numbers_as_written(text: Column) -> Column:
+    """The top-level entries of a JSON object text with every number held as a string, spelled as in the text."""
+    pieces = F.regexp_extract_all(text, F.lit(r'''(?s)"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"]++|"'''), 0)
+    quoted = F.transform(pieces, lambda piece: F.when(piece.startswith('"'), piece).otherwise(F.regexp_replace(piece, "-?[0-9][0-9.eE+-]*", '"$0"')))
+    return F.try_parse_json(F.array_join(quoted, "")).try_cast(OBJECT_MAP_TYPE)

@@ -8,11 +8,24 @@ from pyspark.sql import functions as F
 MIN_EPOCH_MS = -62135596800000
 MAX_EPOCH_MS = 253402300799999
 
+# The furthest time from 1970, in milliseconds, that a timestamp column can hold.
+MAX_STORED_MS = (2**63 - 1) // 1000
+
+# ISO-8601 date-time with Z or a numeric offset; seconds and the offset's minutes may be missing.
+ISO_ZONED = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
+
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
+def zoned_timestamp(text: Column) -> Column:
+    """The instant of ISO-8601 text with a zone (see ``ISO_ZONED``); null for other text and impossible dates."""
+    # Spark's cast takes a zone only after seconds.
+    with_seconds = F.regexp_replace(text, "^(.{16})(?=[Z+-])", "$1:00")
+    return F.when(text.rlike(ISO_ZONED), with_seconds.try_cast("timestamp"))
+
+
 def ms_in_range(ms: Column) -> Column:
     return ms.between(F.lit(MIN_EPOCH_MS), F.lit(MAX_EPOCH_MS))
 

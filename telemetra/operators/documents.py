@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from telemetra.functions.jsonv import as_string, is_json_number, number_truncated_to_long, variant_type
-from telemetra.functions.timecols import ms_in_range
-from telemetra.operators.parsing import parse_events
+from telemetra.functions.jsonv import as_string, is_json_number, needs_written_text, number_truncated_to_long, variant_type
+from telemetra.functions.timecols import ms_in_range, zoned_timestamp
+from telemetra.operators.parsing import parse_events, with_number_texts
 from telemetra.schemas import POSITION
 
 # Indexed document with the default mapping.
@@ -30,7 +30,6 @@ _DIGITS = r"^[0-9]+\z"
 _NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _ISO_LOCAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?\z"
-_ISO_ZONED = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
 
 
 def _is_absent(x: Column) -> Column:
@@ -38,20 +37,21 @@ def _is_absent(x: Column) -> Column:
     return t.isNull() | (t == "VOID")
 
 
-def keyword_value(x: Column):
+def keyword_value(x: Column, key: str):
     t = variant_type(x)
     bad = t.startswith("OBJECT") | t.startswith("ARRAY")
-    return F.when(~_is_absent(x) & ~bad, as_string(x)), bad
+    written = F.when(needs_written_text(x), as_string(F.try_element_at("written", F.lit(key))))
+    return F.when(~_is_absent(x) & ~bad, F.coalesce(written, as_string(x))), bad
 
 
 def iso_text_to_timestamp(s: Column) -> Column:
     """ISO-8601 date or date-time; a zone converts to UTC, none means UTC."""
-    return (F.when(s.rlike(_ISO_DATE), F.concat(s, F.lit("T00:00:00Z")).try_cast("timestamp"))
-            .when(s.rlike(_ISO_LOCAL), F.concat(s, F.lit("Z")).try_cast("timestamp"))
-            .when(s.rlike(_ISO_ZONED), s.try_cast("timestamp")))
+    whole = (F.when(s.rlike(_ISO_DATE), F.concat(s, F.lit("T00:00:00Z")))
+             .when(s.rlike(_ISO_LOCAL), F.concat(s, F.lit("Z"))).otherwise(s))
+    return zoned_timestamp(whole)
 
 
-def date_value(x: Column):
+def date_value(x: Column, key: str):
     t = variant_type(x)
     s = F.try_variant_get(x, "$", "string")
     ms_num = number_truncated_to_long(x)
@@ -62,7 +62,7 @@ def date_value(x: Column):
     return value, ~_is_absent(x) & value.isNull()
 
 
-def float_value(x: Column):
+def float_value(x: Column, key: str):
     t = variant_type(x)
     s = F.try_variant_get(x, "$", "string")
     value = (F.when(is_json_number(x), F.variant_get(x, "$", "double").cast("float"))
@@ -86,10 +86,10 @@ def validate_mapping(mapping: dict) -> dict:
 def classify_documents(log: DataFrame, mapping: dict = DEFAULT_MAPPING, keep=()) -> DataFrame:
     """Every log row with ``source``, typed mapped keys and ``reason`` (null when indexable)."""
     mapping = validate_mapping(mapping)
-    parsed = parse_events(log)
+    parsed = with_number_texts(parse_events(log), [key for key, kind in mapping.items() if kind == "keyword"])
     typed, reason = [], F.col("reason")
     for key, kind in mapping.items():
-        value, bad = _TYPERS[kind](F.try_element_at(F.col("obj"), F.lit(key)))
+        value, bad = _TYPERS[kind](F.try_element_at(F.col("obj"), F.lit(key)), key)
         typed.append(value.alias(key))
         reason = F.coalesce(reason, F.when(bad, F.lit(f"bad_{key}")))
     return parsed.select(*POSITION, *keep, "ingest_ts", "payload",

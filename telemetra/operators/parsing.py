@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemetra.functions.jsonv import OBJECT_MAP_TYPE, keys_in_document_order, typed_entries
+from telemetra.functions.jsonv import OBJECT_MAP_TYPE, keys_in_document_order, needs_written_text, numbers_as_written, typed_entries
 from telemetra.functions.text import decode_utf8, is_blank
 from telemetra.schemas import POSITION
 from telemetra.session import prepare_session
@@ -62,6 +62,16 @@ def parse_events(log: DataFrame, with_keys: bool = False, typed: bool = False) -
     return out
 
 
+def with_number_texts(parsed: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``written``: the event's entries with numbers as the text they were written as.
+
+    It is null unless one of ``keys`` holds a number whose text can't be told from its value, so that few events
+    are read a second time.
+    """
+    needed = F.exists(F.array(*[F.try_element_at("obj", F.lit(key)) for key in keys]), needs_written_text) if keys else F.lit(False)
+    return computed_once(parsed, parsed.columns, {"written": F.when(needed, numbers_as_written(F.col("text")))})
+
+
 def parse_json_lenient(log: DataFrame) -> DataFrame:
     """Accepted events with their top-level keys in document order (each key once)."""
     parsed = parse_events(log, with_keys=True)

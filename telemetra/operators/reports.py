@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.functions.jsonv import OBJECT_MAP_TYPE, as_string, is_json_string, variant_type
-from telemetra.functions.timecols import MAX_EPOCH_MS, MIN_EPOCH_MS
+from telemetra.functions.timecols import ms_in_range, zoned_timestamp
 from telemetra.operators.parsing import parse_events
 from telemetra.schemas import POSITION
 
@@ -20,9 +20,6 @@ from telemetra.schemas import POSITION
 # separators, NaN or Infinity.
 PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
 
-# ISO-8601 date-time with a zone designator (Z or a numeric offset).
-ISO_ZONED_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})\z"
-
 READING_COLUMNS = ["Id", "Name", "RemoteAddr", "Timestamp", "MetricId", "MetricValue",
                    "NonNumericValue", "ContextID", "Label", "RackLabel"]
 
@@ -33,8 +30,7 @@ def _text_of(x: Column) -> Column:
 
 def iso_to_epoch_ms(text: Column) -> Column:
     """Zoned ISO-8601 text to epoch ms, digits beyond the millisecond dropped; null if invalid."""
-    ts = F.when(text.rlike(ISO_ZONED_DATETIME), text.try_cast("timestamp"))
-    return F.unix_millis(ts)
+    return F.unix_millis(zoned_timestamp(text))
 
 
 def split_value(text: Column):
@@ -103,10 +99,14 @@ def flatten_reports(log: DataFrame, racks: DataFrame | None = None) -> DataFrame
     return flatten(parse_reports(log), racks)
 
 
+def has_time() -> Column:
+    """Whether a reading has a time that the time-series table accepts (years 1 to 9999)."""
+    return F.coalesce(ms_in_range(F.col("Timestamp")), F.lit(False))
+
+
 def readings_to_rows(readings: DataFrame) -> DataFrame:
-    """Seven-column time-series rows (plus reading position); readings without time dropped."""
-    return (readings.where(F.col("Timestamp").isNotNull()
-                           & F.col("Timestamp").between(F.lit(MIN_EPOCH_MS), F.lit(MAX_EPOCH_MS)))
+    """Seven-column time-series rows (plus reading position); readings without such a time are dropped."""
+    return (readings.where(has_time())
             .select(*POSITION, "pos",
                     F.timestamp_millis("Timestamp").alias("time"),
                     F.col("RemoteAddr").alias("remote_addr"),

@@ -77,6 +77,6 @@ def report_rejects(spark: SparkSession, folder: str) -> DataFrame:
     bad_reports = parsed.where(F.col("reason").isNotNull()).select(
         *POSITION, F.lit(None).cast("int").alias("pos"), "reason")
     readings = reports.flatten(reports.reports_from_parsed(parsed), None)
-    no_time = readings.where(F.col("Timestamp").isNull()).select(
+    no_time = readings.where(~reports.has_time()).select(
         *POSITION, "pos", F.lit("bad_time").alias("reason"))
     return bad_reports.unionByName(no_time)

@@ -143,7 +143,7 @@ class TagRowsIngest:
         self.jdbc_url, self.jdbc_table = jdbc_url, jdbc_table
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        c = tags.classify_tags(spread(batch))
+        c = tags.set_aside_bad_times(tags.classify_tags(spread(batch)))
         if self.on_error == "fail":
             c = tags.fail_on_error(c)
         c = c.persist()
@@ -260,7 +260,7 @@ class ReportReadingsIngest:
             *POSITION, F.lit(None).cast("int").alias("pos"), "reason", "payload")
         readings = reports.flatten(reports.reports_from_parsed(parsed), self.racks).persist()
         rows = reports.readings_to_rows(readings)
-        no_time = readings.where(F.col("Timestamp").isNull()).select(
+        no_time = readings.where(~reports.has_time()).select(
             *POSITION, "pos", F.lit("bad_time").alias("reason"), F.lit(None).cast("binary").alias("payload"))
         chunked.write_chunked(rows, self.table_path, batch_id, writer=self.checkpoint)
         _write_batch(bad_reports.unionByName(no_time), self.rejects_path, batch_id)
