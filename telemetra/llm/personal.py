@@ -60,10 +60,10 @@ def _vote(yes: Column, no: Column) -> Column:
     return F.when(yes, 1).when(no, -1).otherwise(0)
 
 
-def _voted(text: Column, span: Column) -> Column:
+def _voted(blocks: Column, span: Column) -> Column:
     """A candidate with the labelers' votes (1 for, -1 against, 0 none) and the features of the classifier."""
     value = span["value"]
-    before = F.substring(text, F.greatest(span["start"] - 39, F.lit(1)), F.least(span["start"], F.lit(40)))
+    before = spans.part(blocks, F.greatest(span["start"] - 40, F.lit(0)), F.least(span["start"], F.lit(40)))
     votes = [
         _vote(value.rlike(STRICT), value.rlike(r"[0-9]{3}\.[0-9]{3} |^(?:000|666|9)[0-9]*-[0-9]{2}-")),
         _vote(F.arrays_overlap(F.split(value, " "), F.lit(GIVEN_NAMES)), F.array_contains(F.lit(SAMPLE_NUMBERS), value)),
@@ -115,12 +115,14 @@ def train(candidates: DataFrame) -> Callable[[Column], Column]:
 
 def scan(docs: DataFrame) -> DataFrame:
     """Every document's doc_id, ``base`` spans and all ``found`` spans.  A null text is empty."""
-    overlaps = lambda a: F.exists("base", lambda b: (a["start"] < b["end"]) & (b["start"] < a["end"]))
-    found = F.concat(*(spans.find(F.col("text"), kind, pattern) for kind, pattern in CANDIDATES.items()))
+    found = F.concat(*(spans.apart(spans.find(F.col("text"), kind, pattern), F.col("base")) for kind, pattern in CANDIDATES.items()))
+    needed = F.when(F.size("found") > 0, spans.blocks(F.col("text")))
+    bound = F.struct(F.col("found"), needed.alias("blocks"))
     read = (
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         .select("doc_id", "text", base_spans(F.col("text")).alias("base"))
-        .select("doc_id", "base", F.transform(F.filter(found, lambda s: ~overlaps(s)), lambda s: _voted(F.col("text"), s)).alias("candidates"))
+        .select("doc_id", "text", "base", found.alias("found"))
+        .select("doc_id", "base", F.transform(F.array(bound), lambda b: F.transform(b["found"], lambda s: _voted(b["blocks"], s)))[0].alias("candidates"))
     )
     read = materialize(read)
     odds = train(read.select(F.inline("candidates")))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,7 @@ from telemetra.llm.blocks import RangeHasher, Texts, mix, slices, windows
 _GROUP = 5
 _PACKET = "bucket int, settled boolean, docs binary, starts binary, counts binary, hashes binary"
 _NO_ID = -(2**63)
+_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -143,11 +145,23 @@ def covered(count: int, intervals: list[dict]) -> np.ndarray:
     return np.cumsum(steps[:-1]) > 0
 
 
+def without(text: bytes, gone: np.ndarray) -> bytes:
+    """A text without the words flagged as gone and the white space between them; all else stays as it is."""
+    edges = np.array([word.span() for word in _WORD.finditer(text)])
+    first, last = np.diff(gone, prepend=False), np.diff(gone, append=False)
+    inner = zip(edges[first & gone, 0].tolist(), edges[last & gone, 1].tolist())
+    kept, at = [], 0
+    for start, end in inner:
+        kept.append(text[at:start])
+        at = end
+    return b"".join([*kept, text[at:]])
+
+
 def remove_repeats(docs: DataFrame, window: int, keep: list[str]) -> DataFrame:
     """Cut repeated passages of at least ``window`` words.
 
-    Returns ``row`` (a struct of the columns in ``keep``), ``text`` reduced to the kept words (joined by single
-    spaces where anything was cut), ``n_words``, ``n_removed`` and ``kept_sha256`` (of the kept words joined by
+    Returns ``row`` (a struct of the columns in ``keep``), ``text`` without the repeated passages (line breaks and
+    spaces around them stay), ``n_words``, ``n_removed`` and ``kept_sha256`` (of the kept words joined by
     single spaces).  A null text has no words and stays null.  Rows that share a doc_id count as one document:
     what repeats in one is cut in all.  A null doc_id comes before all others.
     """
@@ -161,9 +175,9 @@ def remove_repeats(docs: DataFrame, window: int, keep: list[str]) -> DataFrame:
             rows = []
             for text, intervals in zip(texts, batch.column("cut").to_pylist()):
                 words = text.split()
-                left = [w for w, gone in zip(words, covered(len(words), intervals).tolist()) if not gone] if intervals else words
-                joined = b" ".join(left)
-                rows.append((joined if len(left) < len(words) else text, len(words), len(words) - len(left), hashlib.sha256(joined).hexdigest()))
+                gone = covered(len(words), intervals or [])
+                left = [w for w, cut_out in zip(words, gone.tolist()) if not cut_out] if gone.any() else words
+                rows.append((without(text, gone) if gone.any() else text, len(words), len(words) - len(left), hashlib.sha256(b" ".join(left)).hexdigest()))
             text = pc.if_else(batch.column("text").is_valid(), pa.array([r[0].decode() for r in rows], pa.string()), None)
             rest = [pa.array([r[at] for r in rows], kind) for at, kind in ((1, pa.int64()), (2, pa.int64()), (3, pa.string()))]
             yield pa.RecordBatch.from_arrays([batch.column("row"), text, *rest], schema.names)
