@@ -21,7 +21,7 @@ NEEDED = 0.5
 #: Half-width of a window, as a multiple of the distance, that gives a vector at that distance a share of
 #: 0.63 of the lines: with 96 lines, 0.5 of them are then missed in under one case of 200.
 REACH = 0.9
-WIDEN = 1.25
+WIDEN = 1.5
 
 
 class Block:
@@ -29,29 +29,35 @@ class Block:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
-        lines = np.random.Generator(np.random.PCG64(7)).standard_normal((vectors.shape[1], LINES))
-        self.lines = lines
-        places = (vectors @ lines).T
-        self.order = np.argsort(places, 1)
-        self.places = np.take_along_axis(places, self.order, 1)
+        self.lines = np.random.Generator(np.random.PCG64(7)).standard_normal((vectors.shape[1], LINES))
+        places = (vectors @ self.lines).T
+        order = np.argsort(places, 1)
+        # All lines end to end, each moved beyond the one before it, so that one search serves them all.
+        self.low, self.high = float(places.min()), float(places.max())
+        self.shift = np.arange(LINES) * 2 * (self.high - self.low + 1)
+        self.order = order.ravel().astype(np.int32)
+        self.places = (np.take_along_axis(places, order, 1) + self.shift[:, None]).ravel()
+
+    def window(self, centre: np.ndarray, half: float) -> tuple[np.ndarray, np.ndarray]:
+        """Begin and end of the query's window on every line."""
+        first = np.clip(centre - half, self.low - 0.25, self.high + 0.25) + self.shift
+        last = np.clip(centre + half, self.low - 0.25, self.high + 0.25) + self.shift
+        return np.searchsorted(self.places, first), np.searchsorted(self.places, last, "right")
 
     def nearest(self, query_id: int, query: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and distances of the nearest vectors, ties to the smaller id."""
         size = len(self.ids)
         centre = query @ self.lines
-        low = np.array([np.searchsorted(line, at) for line, at in zip(self.places, centre)])
-        high = low.copy()
-        hits = np.zeros(size, np.int32)
-        measured = np.zeros(size, bool)
-        measured[self.ids == query_id] = True
+        low = high = self.window(centre, 0.0)[0]
+        hits = np.zeros(size, np.int64)
+        measured = self.ids == query_id
         found, distances = np.zeros(0, np.int64), np.zeros(0)
-        half = max(1e-12, float(np.median(np.abs(self.places[:, [0, -1]] - centre[:, None]))) / 16)
+        half = max(1e-12, float(np.median(np.maximum(centre - self.low, self.high - centre))) / 8)
         while True:
-            new_low = np.array([np.searchsorted(line, at) for line, at in zip(self.places, centre - half)])
-            new_high = np.array([np.searchsorted(line, at, "right") for line, at in zip(self.places, centre + half)])
+            new_low, new_high = self.window(centre, half)
             new_low, new_high = np.minimum(new_low, low), np.maximum(new_high, high)
-            fresh = [part for line in range(LINES) for part in (self.order[line, new_low[line]:low[line]], self.order[line, high[line]:new_high[line]])]
-            hits += np.bincount(np.concatenate(fresh), minlength=size).astype(np.int32)
+            edges = zip([*new_low.tolist(), *high.tolist()], [*low.tolist(), *new_high.tolist()])
+            hits += np.bincount(np.concatenate([self.order[a:b] for a, b in edges]), minlength=size)
             low, high = new_low, new_high
             candidates = np.flatnonzero((hits >= NEEDED * LINES) & ~measured)
             if len(candidates):
@@ -62,7 +68,8 @@ class Block:
                 found, distances = found[best], distances[best]
             if len(found) == count and half >= REACH * distances[-1] or measured.all():
                 return self.ids[found], distances
-            half *= WIDEN
+            # No further than the worst distance found asks for.
+            half = min(half * WIDEN, max(REACH * distances[-1], half * 1.01)) if len(found) == count else half * WIDEN
 
 
 def search(vectors: DataFrame, queries: DataFrame, count: int = 10, block_rows: int = 4096, query_rows: int = 1024) -> DataFrame:
