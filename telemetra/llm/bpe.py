@@ -191,6 +191,10 @@ class Transducer:
             found.append(known)
         return b"".join(found)
 
+    def needs_care(self, text: str) -> bool:
+        """Whether a text holds special tokens or control characters that Python takes for white space."""
+        return bool("<" in text and self.specials and self.specials.search(text) or _CONTROL.search(text))
+
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text, special tokens written out in it included."""
         if "<" in text and self.specials and self.specials.search(text):

@@ -246,3 +246,18 @@ def test_words_hashed_by_slices_equal_those_of_one_block():
     words, counts = packing.hashed_words(texts)
     block = Texts(texts, fold_case=True)
     assert (words == block.words).all() and (counts == np.diff(block.first_words)).all()
+
+
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs the tokenizer files")
+def test_texts_encoded_together_get_the_library_s_ids(monkeypatch):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(TOKENIZER)
+    monkeypatch.setattr(packing, "SLICE_BYTES", 2000)
+    monkeypatch.setattr(packing, "MAX_CACHED", 300)
+    with open(TOKENIZER, encoding="utf-8") as file:
+        own = packing.LibraryEncoder(file.read())
+    letters = "abcdeΣσςİ éñß\t\n\x1c\xa0'sdtrevmlABCD09٣½<|>🙂漢ﬁ~_,!?    "
+    texts = ["", " ", "<|endoftext|> Hi<|startoftext|>", "Don't WE'LL", "a\x1cb", *("".join(pick.choice(letters) for _ in range(pick.randint(0, 90))) for _ in range(600)), prose(900).title()]
+    assert [ids.tolist() for ids in own.encode_all(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert own.encode_all([]) == []
