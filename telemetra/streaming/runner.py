@@ -7,7 +7,6 @@ at first launch, and saved beside the checkpoint, so a restart never recomputes
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -21,9 +20,9 @@ from telemetra.sources.positions import Cut, end_condition, start_condition, tai
 from telemetra.sources.tables import as_envelope
 
 
-def stream_source_path(path: str) -> str:
-    """Streaming file sources need a folder or a glob; a single file is matched by a glob."""
-    if path.endswith(".parquet") and os.path.isfile(path):
+def stream_source_path(spark: SparkSession, path: str) -> str:
+    """Streaming file sources need a folder or a glob; a single file, in whatever store, is matched by a glob."""
+    if path.endswith(".parquet") and fs.is_file(spark, path):
         return path[:-1] + "[" + path[-1] + "]"
     return path
 
@@ -36,7 +35,7 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return as_envelope(reader.parquet(stream_source_path(path)))
+    return as_envelope(reader.parquet(stream_source_path(spark, path)))
 
 
 def _cut_file(checkpoint: str) -> str:
