@@ -4,16 +4,21 @@ Encoding runs from left to right.  The encoding of a prefix ends in exactly one
 merging keeps apart from the last token before it.  No token is longer than the longest in the merge list, so
 that length is all the lookahead there is to keep: once every prefix end within it goes back to the same token
 boundary, the tokens before that boundary are final and leave the buffer.
+
+Texts pass through in pieces, and so do ids on their way back: the decoder is a state machine over bytes that
+holds no more than the begun character between two calls.
 """
 
 from __future__ import annotations
 
+import codecs
 import json
 import re
 import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +29,14 @@ from pyspark.sql import functions as F
 from telemetra.llm.blocks import slices
 
 MAX_CACHED = 500_000
+# Longer stretches without white space are encoded anew each time.
+LONGEST_CACHED = 64
+# Characters of text, or ids, that are handled at a time.
+PIECE = 1 << 16
 # Space in the tokenizer's sense; Python's own splitting adds four control characters.
 _SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 _CONTROL = re.compile(r"[\x1c-\x1f]")
+_TO_LAST_SPACE = re.compile(r".*[^\S\x1c-\x1f]", re.DOTALL)
 
 
 def byte_symbols() -> list[str]:
@@ -36,6 +46,34 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in kept else next(others)) for b in range(256)]
 
 
+class Decoder:
+    """Turns ids into text as they arrive.
+
+    ``pieces`` holds the bytes of every id, and ``joint`` the bytes between two of them.  A character whose bytes
+    are spread over several ids comes out with its last byte; bytes that are no UTF-8 become U+FFFD.
+    """
+
+    def __init__(self, pieces: list[bytes], joint: bytes = b""):
+        self.pieces, self.joint = pieces, joint
+        self.state = codecs.getincrementaldecoder("utf-8")("replace")
+        self.begun = False
+
+    def feed(self, ids: Iterable[int]) -> str:
+        """The text that these ids complete."""
+        data = self.joint.join(map(self.pieces.__getitem__, ids))
+        if data and self.begun:
+            data = self.joint + data
+        self.begun = self.begun or bool(data)
+        return self.state.decode(data)
+
+    def finish(self) -> str:
+        """What a broken last character leaves; the decoder can then start a new text."""
+        self.begun = False
+        rest = self.state.decode(b"", final=True)
+        self.state.reset()
+        return rest
+
+
 class Transducer:
     """Encodes text to ids and back, given the content of a tokenizer file."""
 
@@ -50,17 +88,16 @@ class Transducer:
         self.rank = {(own(left), own(right)): at for at, (left, right) in enumerate(merges)}
         self.special = {t["content"]: t["id"] for t in settings["added_tokens"]}
         self.specials = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        self.names = [""] * (max([*self.ids.values(), *self.special.values()]) + 1)
+        names = [""] * (max([*self.ids.values(), *self.special.values()]) + 1)
         for name, at in [*model["vocab"].items(), *self.special.items()]:
-            self.names[at] = name
+            names[at] = name
+        self.names = [name.encode() for name in names]
         self.words = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.bytes = byte_symbols()
-        split = {token: self.symbols(token) for token in self.ids}
-        self.lookahead = max(map(len, split.values()))
-        self.tails = {"".join(s[at:]) for s in split.values() for at in range(len(s))}
-        self.heads = {token[:at]: False for token in self.ids for at in range(1, len(token))} | dict.fromkeys(self.ids, True)
+        self.lookahead = max(map(self._length, self.ids))
         self.apart: dict[tuple[str, str], bool] = {}
         self.cache: dict[str, bytes] = {}
+        self.plain: list[bytes] | None = None
 
     def symbols(self, token: str) -> list[str]:
         """A token as single characters, the last one joined with the word end."""
@@ -98,60 +135,27 @@ class Transducer:
 
     def tokens(self, symbols: Iterable[str]) -> Iterator[str]:
         """Tokens of one word, each given out as soon as no later symbol can change it."""
-        seen, last = [], [""]
+        ids, apart = self.ids, self.apart.get
+        # ``last[n]`` is the last token of the encoding of the first n symbols in the buffer.
+        buffer, last = "", [""]
         for symbol in symbols:
-            seen.append(symbol)
-            tail = ""
-            for back in range(len(seen) - 1, -1, -1):
-                tail = seen[back] + tail
-                if tail not in self.tails:
-                    raise ValueError(f"no token ends in {tail!r}")
-                if last[back] is not None and tail in self.ids and self.follows(last[back], tail):
-                    last.append(tail)
-                    break
-            if len(seen) >= 8 * self.lookahead:
+            buffer += symbol
+            size = len(last)
+            for start in range(size - 1, max(-1, size - 1 - self.lookahead), -1):
+                tail = buffer[start:]
+                if tail in ids:
+                    known = apart((last[start], tail))
+                    if known or known is None and self.follows(last[start], tail):
+                        last.append(tail)
+                        break
+            else:
+                raise ValueError(f"no token ends in {symbol!r}")
+            if size >= 8 * self.lookahead:
                 stable = self._stable(last)
                 yield from self._path(last, stable)
-                seen, last = seen[stable:], last[stable:]
                 # Ends before the boundary are gone; only its own last token matters from now on.
-        yield from self._path(last, len(seen))
-
-    def short(self, word: str) -> list[str]:
-        """Tokens of a word that fits the buffer: longest matches first, stepping back where merging disagrees.
-
-        A row of tokens of which every two neighbours stay apart is the word's only encoding.
-        """
-        heads, apart, size = self.heads.get, self.apart.get, len(word)
-        path, options, at, dead = [""], [], 0, set()
-        choices = None
-        while at < size:
-            if choices is None:
-                choices, end = [], at + 1
-                while (whole := heads(piece := word[at:end])) is not None:
-                    if whole:
-                        choices.append(piece)
-                    if end == size:
-                        break
-                    end += 1
-            last = path[-1]
-            while choices:
-                piece = choices.pop()
-                if dead and at + len(piece) in dead:
-                    continue
-                known = apart((last, piece))
-                if known or known is None and self.follows(last, piece):
-                    path.append(piece)
-                    options.append(choices)
-                    at += len(piece)
-                    choices = None
-                    break
-            else:
-                dead.add(at)
-                if not options:
-                    raise ValueError(f"no tokens for {word!r}")
-                at -= len(path.pop())
-                choices = options.pop()
-        return path[1:]
+                buffer, last = buffer[stable:], last[stable:]
+        yield from self._path(last, len(last) - 1)
 
     def _length(self, token: str) -> int:
         return len(token) - len(self.end) if self.end and token.endswith(self.end) else len(token)
@@ -174,9 +178,7 @@ class Transducer:
 
     def word_ids(self, word: str) -> list[int]:
         """Ids of one word, written in byte symbols."""
-        short = len(word) < 8 * self.lookahead
-        tokens = self.short(word + self.end) if short else self.tokens([*word[:-1], word[-1] + self.end])
-        return [self.ids[t] for t in tokens]
+        return [self.ids[t] for t in self.tokens(chain(word[:-1], [word[-1] + self.end]))]
 
     def _encode_chunk(self, chunk: str) -> bytes:
         """Ids of a text without white space."""
@@ -187,31 +189,70 @@ class Transducer:
                 found.append(known)
                 continue
             written = word if word.isascii() and word.isprintable() else "".join([self.bytes[b] for b in word.encode()])
-            known = self.cache[word] = array("I", self.word_ids(written)).tobytes()
-            found.append(known)
+            found.append(array("I", self.word_ids(written)).tobytes())
+            if len(word) <= LONGEST_CACHED:
+                self.cache[word] = found[-1]
         return b"".join(found)
 
     def needs_care(self, text: str) -> bool:
         """Whether a text holds special tokens or control characters that Python takes for white space."""
         return bool("<" in text and self.specials and self.specials.search(text) or _CONTROL.search(text))
 
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of a whole text, special tokens written out in it included."""
+    def _encode_piece(self, text: str) -> bytes:
+        """Ids of a text that begins and ends between two stretches without white space."""
         if "<" in text and self.specials and self.specials.search(text):
             parts = self.specials.split(text)
-            return np.concatenate([self.encode(p) if at % 2 == 0 else np.array([self.special[p]], "<u4") for at, p in enumerate(parts)])
+            return b"".join(array("I", [self.special[p]]).tobytes() if at % 2 else self._encode_piece(p) for at, p in enumerate(parts))
         chunks = [c for c in _SPACE.split(text) if c] if _CONTROL.search(text) else text.split()
+        if len(self.cache) > MAX_CACHED:
+            self.cache = {}
         cache = self.cache
-        for chunk in set(chunks).difference(cache):
-            if len(cache) >= MAX_CACHED:
-                cache = self.cache = {}
-                return self.encode(text)
+        new = set(chunks).difference(cache)
+        for chunk in new:
             cache[chunk] = self._encode_chunk(chunk)
-        return np.frombuffer(b"".join(map(cache.__getitem__, chunks)), "<u4")
+        found = b"".join(map(cache.__getitem__, chunks))
+        for chunk in new:
+            if len(chunk) > LONGEST_CACHED:
+                del cache[chunk]
+        return found
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """Token strings joined by a space, as for a tokenizer file without a decoder."""
-        return " ".join(map(self.names.__getitem__, ids))
+    def stream(self, pieces: Iterable[str]) -> Iterator[bytes]:
+        """Ids of a text that arrives in pieces, cut anywhere, as unsigned 32-bit numbers.
+
+        Between two pieces only the stretch since the last white space is held.
+        """
+        held: list[str] = []
+        for piece in pieces:
+            whole = _TO_LAST_SPACE.match(piece)
+            if whole:
+                yield self._encode_piece("".join([*held, whole[0]]))
+                held = []
+            held.append(piece[whole.end() if whole else 0 :])
+        yield self._encode_piece("".join(held))
+
+    def encode(self, text: str) -> np.ndarray:
+        """Ids of a whole text, special tokens written out in it included."""
+        if len(text) <= PIECE:
+            return np.frombuffer(self._encode_piece(text), "<u4")
+        return np.frombuffer(b"".join(self.stream(text[at : at + PIECE] for at in range(0, len(text), PIECE))), "<u4")
+
+    def decoder(self) -> Decoder:
+        """A decoder that gives the token strings joined by a space, as for a tokenizer file without a decoder."""
+        return Decoder(self.names, b" ")
+
+    def reader(self) -> Decoder:
+        """A decoder that gives readable text: bytes for their symbols, and a space after each word."""
+        if self.plain is None:
+            value = {symbol: at for at, symbol in enumerate(self.bytes)} | ({self.end: 32} if self.end else {})
+            self.plain = list(self.names)
+            for token, at in self.ids.items():
+                self.plain[at] = bytes(map(value.__getitem__, token))
+        return Decoder(self.plain)
+
+    def decode(self, ids: np.ndarray | list[int]) -> str:
+        """The text of :meth:`decoder` for all ids."""
+        decoder = self.decoder()
+        return "".join([*(decoder.feed(ids[at : at + PIECE]) for at in range(0, len(ids), PIECE)), decoder.finish()])
 
 
 @lru_cache(2)
