@@ -95,6 +95,7 @@ class Transducer:
         self.words = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.bytes = byte_symbols()
         self.lookahead = max(map(self._length, self.ids))
+        self.grown: dict[str, tuple[list, list] | None] = {}
         self.apart: dict[tuple[str, str], bool] = {}
         self.cache: dict[str, bytes] = {}
         self.plain: list[bytes] | None = None
@@ -106,22 +107,44 @@ class Transducer:
             return [*token[:-1], token[-1:] + self.end]
         return list(token)
 
-    def merged(self, parts: list[str]) -> list[str]:
-        """Apply the merge list in its order."""
+    def _growth(self, token: str) -> tuple[list, list] | None:
+        """The parts at a token's left and right end while merging builds it, each with the rank of the merge that
+        takes it up; None for a token that merging doesn't build."""
+        if token in self.grown:
+            return self.grown[token]
+        never, parts, left, right = len(self.rank), self.symbols(token), [], []
         while len(parts) > 1:
-            best = min(zip(parts, parts[1:]), key=lambda pair: self.rank.get(pair, len(self.rank)))
-            if best not in self.rank:
-                break
-            joined, at = [], 0
-            while at < len(parts):
-                if at + 1 < len(parts) and (parts[at], parts[at + 1]) == best:
-                    joined.append(parts[at] + parts[at + 1])
-                    at += 2
-                else:
-                    joined.append(parts[at])
-                    at += 1
-            parts = joined
-        return parts
+            ranks = [self.rank.get(pair, never) for pair in zip(parts, parts[1:])]
+            best = min(ranks)
+            if best == never:
+                self.grown[token] = None
+                return None
+            at = ranks.index(best)
+            if at == 0:
+                left.append((parts[0], best))
+            if at == len(ranks) - 1:
+                right.append((parts[-1], best))
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        self.grown[token] = [*left, (token, never)], [*right, (token, never)]
+        return self.grown[token]
+
+    def _stay_apart(self, last: str, token: str) -> bool:
+        grown = self._growth(token)
+        if grown is None or not last:
+            return grown is not None
+        # Follow the two parts that touch, in the order of the merges, until one merge would join them.
+        ends, starts = iter(self._growth(last)[1]), iter(grown[0])
+        (end, end_rank), (start, start_rank) = next(ends), next(starts)
+        while True:
+            joined = self.rank.get((end, start), len(self.rank))
+            if joined < end_rank and joined <= start_rank:
+                return False
+            if end_rank == start_rank == len(self.rank):
+                return True
+            if end_rank <= start_rank:
+                end, end_rank = next(ends)
+            else:
+                start, start_rank = next(starts)
 
     def follows(self, last: str, token: str) -> bool:
         """Whether merging keeps these two tokens as they are; ``last`` is empty at the start of a word."""
@@ -129,8 +152,7 @@ class Transducer:
         if known is None:
             if len(self.apart) >= 2 * MAX_CACHED:
                 self.apart.clear()
-            wanted = [last, token] if last else [token]
-            known = self.apart[last, token] = self.merged([s for t in wanted for s in self.symbols(t)]) == wanted
+            known = self.apart[last, token] = self._stay_apart(last, token)
         return known
 
     def tokens(self, symbols: Iterable[str]) -> Iterator[str]:

@@ -44,6 +44,12 @@ def test_pieces_of_a_text_give_the_ids_of_the_whole(encoder, library):
         assert b"".join(encoder.stream(cut(text, pick))) == b"".join(i.to_bytes(4, "little") for i in ids)
 
 
+def test_repeated_letters_merge_from_the_left(encoder, library):
+    for unit in ("a", "!", "ha", "=", "-", "ss", "ana", "xo", ".", "é", "漢"):
+        for count in range(1, 70):
+            assert encoder.encode(unit * count).tolist() == library.encode(unit * count, add_special_tokens=False).ids
+
+
 def test_texts_longer_than_a_piece(encoder, library, monkeypatch):
     monkeypatch.setattr(bpe, "PIECE", 50)
     pick = random.Random(6)
