@@ -3,6 +3,7 @@ request is flushed once its first line has waited T seconds."""
 
 from __future__ import annotations
 
+import math
 import time
 
 import pandas as pd
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from telemetra.session import stored
-from telemetra.sinks.transport import send_with_retries
+from telemetra.sinks.transport import SentRequests, send_with_retries
 
 MAX_ACTIONS = 20_000
 MAX_BYTES = 50 * 1024 * 1024
@@ -27,7 +28,7 @@ REQUEST_REPORT = T.StructType([
 ])
 
 
-def _request_writer(transport, max_actions, max_bytes, flush_s, retries):
+def _request_writer(transport, max_actions, max_bytes, flush_s, retries, sent):
     headers = {"Content-Type": "application/x-ndjson"}
 
     def run(frames):
@@ -37,8 +38,11 @@ def _request_writer(transport, max_actions, max_bytes, flush_s, retries):
         def flush():
             nonlocal seq, parts, size, first, started
             body = b"".join(parts)
-            attempts = send_with_retries(transport, body, headers, retries)
-            out = (seq, len(parts), len(body), attempts, *first)
+
+            def send(headers):
+                return seq, len(parts), len(body), send_with_retries(transport, body, headers, retries), *first
+
+            out = sent.send(seq, headers, send) if sent else send(headers)
             seq += 1
             parts, size, first, started = [], 0, None, None
             return out
@@ -66,11 +70,15 @@ def _request_writer(transport, max_actions, max_bytes, flush_s, retries):
 
 def send_bulk_requests(lines: DataFrame, transport, max_actions: int = MAX_ACTIONS,
                        max_bytes: int = MAX_BYTES, flush_seconds: float = FLUSH_SECONDS,
-                       retries: int = 3) -> DataFrame:
+                       retries: int = 3, sent: SentRequests | None = None) -> DataFrame:
     """Send bulk lines (action + source per document) as requests; one stored report row per request.
 
-    The requests are sent by this call; reading the report sends nothing again.
+    The requests are sent by this call; reading the report sends nothing again.  With ``sent``, neither does a
+    repeated call for the same batch; requests are then cut by size alone, not by time.
     """
-    cols = ["stream", "partition", "offset", "action", "source_line"]
-    return stored(lines.select(*cols).mapInPandas(
-        _request_writer(transport, max_actions, max_bytes, flush_seconds, retries), REQUEST_REPORT), "requests")
+    lines = lines.select("stream", "partition", "offset", "action", "source_line")
+    if sent:
+        lines, max_actions, max_bytes = sent.deal(lines, max_actions, max_bytes)
+        flush_seconds = math.inf
+    return stored(lines.mapInPandas(
+        _request_writer(transport, max_actions, max_bytes, flush_seconds, retries, sent), REQUEST_REPORT), "requests")

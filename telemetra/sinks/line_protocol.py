@@ -9,6 +9,7 @@ reads back as the same double; booleans as true/false; time in epoch millisecond
 from __future__ import annotations
 
 import gzip
+import math
 import time
 
 import pandas as pd
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 
 from telemetra.schemas import POSITION
 from telemetra.session import stored
-from telemetra.sinks.transport import send_with_retries
+from telemetra.sinks.transport import SentRequests, send_with_retries
 
 BATCH_POINTS = 5000
 FLUSH_SECONDS = 0.5
@@ -73,7 +74,7 @@ BATCH_REPORT = T.StructType([
 
 
 def _batch_writer(transport, batch_points: int, flush_s: float, retries: int, precision: str,
-                  compress: bool):
+                  compress: bool, sent: SentRequests | None):
     headers = {"Content-Type": "text/plain; charset=utf-8", "X-Precision": precision}
     if compress:
         headers["Content-Encoding"] = "gzip"
@@ -86,8 +87,11 @@ def _batch_writer(transport, batch_points: int, flush_s: float, retries: int, pr
             nonlocal seq, pending, first, started
             body = ("\n".join(pending) + "\n").encode("utf-8")
             gz = gzip.compress(body) if compress else body
-            attempts = send_with_retries(transport, gz, headers, retries)
-            out = (seq, len(pending), len(body), len(gz), attempts, *first)
+
+            def send(headers):
+                return seq, len(pending), len(body), len(gz), send_with_retries(transport, gz, headers, retries), *first
+
+            out = sent.send(seq, headers, send) if sent else send(headers)
             seq += 1
             pending, first, started = [], None, None
             return out
@@ -110,10 +114,15 @@ def _batch_writer(transport, batch_points: int, flush_s: float, retries: int, pr
 
 def write_point_batches(lines: DataFrame, transport, batch_points: int = BATCH_POINTS,
                         flush_seconds: float = FLUSH_SECONDS, retries: int = 5,
-                        gzip_body: bool = True) -> DataFrame:
+                        gzip_body: bool = True, sent: SentRequests | None = None) -> DataFrame:
     """Send protocol lines in requests of at most ``batch_points`` lines (gzipped unless
     ``gzip_body`` is false), flushing a partial request once ``flush_seconds`` passed since its
     first line.  Each task sends its own partition's lines.  The requests are sent by this call; the
-    result is the stored report, one row per request, and reading it sends nothing again."""
-    return stored(lines.select(*POSITION, "line").mapInPandas(
-        _batch_writer(transport, batch_points, flush_seconds, retries, "ms", gzip_body), BATCH_REPORT), "requests")
+    result is the stored report, one row per request, and reading it sends nothing again.  With ``sent``,
+    neither does a repeated call for the same batch; requests are then cut by size alone, not by time."""
+    lines = lines.select(*POSITION, "line")
+    if sent:
+        lines, batch_points, _ = sent.deal(lines, batch_points)
+        flush_seconds = math.inf
+    return stored(lines.mapInPandas(
+        _batch_writer(transport, batch_points, flush_seconds, retries, "ms", gzip_body, sent), BATCH_REPORT), "requests")

@@ -16,6 +16,7 @@ from telemetra.session import materialize
 from telemetra.sinks import bulk, chunked, fs, jdbc, line_protocol
 from telemetra.sinks.document_index import DocumentIndex
 from telemetra.sinks.snapshots import Snapshots
+from telemetra.sinks.transport import SentRequests
 from telemetra.sources.tables import spread
 from telemetra.streaming.runner import read_log_stream, run_log_job
 
@@ -33,6 +34,15 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.parquet(path).drop("batch").select(*schema.fieldNames())
 
 
+def _sent_requests(spark: SparkSession, folder: str | None, checkpoint: str, batch_id: int) -> SentRequests | None:
+    """The record of a micro-batch's requests; a new checkpoint numbers its batches anew and has its own."""
+    if folder is None:
+        return None
+    metadata = os.path.join(checkpoint, "metadata")
+    load = fs.read_json(spark, metadata)["id"] if fs.exists(spark, metadata) else "load"
+    return SentRequests(folder, batch_id, load)
+
+
 POINT_SINKS = ("table", "points", "documents", "discard")
 
 # Stored rejects of the points job keep the ingest time, which a point without a time of its own needs.
@@ -48,17 +58,20 @@ class PointsIngest:
     folder), ``"points"`` (protocol lines in gzipped batches through ``transport``),
     ``"documents"`` (one JSON document per point, bulk-indexed through ``transport``) or
     ``"discard"``.  Any other name fails before an event is read.
+
+    ``sent_folder``, a path or URI that all executors can write, keeps a record of sent requests, so that a
+    micro-batch repeated after a stop sends only those that are missing.
     """
 
     def __init__(self, spark: SparkSession, job_dir: str, sink: str = "table", transport=None,
-                 index: str = "points", time_fallback: str = "ingest"):
+                 index: str = "points", time_fallback: str = "ingest", sent_folder: str | None = None):
         if sink not in POINT_SINKS:
             raise ValueError(f"unknown sink {sink!r}; expected one of {POINT_SINKS}")
         if sink in ("points", "documents") and transport is None:
             raise ValueError(f"sink {sink!r} needs a transport")
         self.spark = spark
         self.sink, self.transport, self.index = sink, transport, index
-        self.time_fallback = time_fallback
+        self.time_fallback, self.sent_folder = time_fallback, sent_folder
         # Points and rejects change together.
         self.store = Snapshots(spark, os.path.join(job_dir, "store"))
         self.requests_path = os.path.join(job_dir, "requests")
@@ -68,13 +81,14 @@ class PointsIngest:
         """Send points to their sink; those for the point table are returned as a change of the store."""
         if self.sink == "table":
             return [self.store.write(good, "points")]
+        sent = _sent_requests(self.spark, self.sent_folder, self.checkpoint, batch_id)
         if self.sink == "points":
-            report = line_protocol.write_point_batches(line_protocol.encode_lines(good), self.transport)
+            report = line_protocol.write_point_batches(line_protocol.encode_lines(good), self.transport, sent=sent)
             _write_batch(report, self.requests_path, batch_id)
         elif self.sink == "documents":
             docs = points.points_to_documents(good).withColumnRenamed("doc", "source")
             lines = documents.bulk_index_lines(docs, self.index)
-            _write_batch(bulk.send_bulk_requests(lines, self.transport), self.requests_path, batch_id)
+            _write_batch(bulk.send_bulk_requests(lines, self.transport, sent=sent), self.requests_path, batch_id)
         return []
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
@@ -178,11 +192,12 @@ class DocumentsIngest:
     'stream/partition/offset' and a replay overwrites it.  With ``replace_index`` a first start
     drops what the index holds and recreates it with the mapping; a job that resumes from its
     checkpoint always keeps the index, also when it was stopped between replacing and loading.
+    ``sent_folder`` records sent requests, as for the points job.
     """
 
     def __init__(self, spark: SparkSession, job_dir: str, mapping: dict = documents.DEFAULT_MAPPING,
                  transport=None, index_name: str = "events", position_ids: bool = False,
-                 replace_index: bool = False):
+                 replace_index: bool = False, sent_folder: str | None = None):
         self.spark = spark
         self.index = DocumentIndex(spark, os.path.join(job_dir, "index"))
         self.rejects_path = os.path.join(job_dir, "rejects")
@@ -191,7 +206,7 @@ class DocumentsIngest:
         self.mapping = documents.validate_mapping(mapping)
         self.transport, self.index_name = transport, index_name
         self.position_ids = position_ids
-        self.replace_index = replace_index
+        self.replace_index, self.sent_folder = replace_index, sent_folder
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         c = documents.classify_documents(spread(batch), self.mapping).persist()
@@ -203,7 +218,8 @@ class DocumentsIngest:
             self.index.append(ok, batch_id, self.checkpoint)
         if self.transport is not None:
             lines = documents.bulk_index_lines(ok, self.index_name, with_id=self.position_ids)
-            _write_batch(bulk.send_bulk_requests(lines, self.transport), self.requests_path, batch_id)
+            sent = _sent_requests(self.spark, self.sent_folder, self.checkpoint, batch_id)
+            _write_batch(bulk.send_bulk_requests(lines, self.transport, sent=sent), self.requests_path, batch_id)
         _write_batch(c.where(F.col("reason").isNotNull()).select(*POSITION, "reason", "payload"),
                      self.rejects_path, batch_id)
         c.unpersist()
