@@ -55,10 +55,10 @@ def with_event_time(parsed: DataFrame, fallback: str = "ingest", time_keys=TIME_
     if fallback not in ("ingest", "clock"):
         raise ValueError("fallback must be 'ingest' or 'clock'")
     default_time = truncate_to_ms(F.col("ingest_ts") if fallback == "ingest" else F.current_timestamp())
-    out = parsed.withColumn("source", _time_key(F.col("ent"), F.col("text"), time_keys))
+    # Both are costly, and filters on the time would otherwise evaluate them once per mention.
+    out = computed_once(parsed, parsed.columns, {"source": _time_key(F.col("ent"), F.col("text"), time_keys)})
     chosen = F.try_element_at(F.filter("ent", lambda e: e["k"] == F.col("source")), F.lit(1))
-    ms = number_truncated_to_long(chosen["v"], chosen["t"])
-    out = out.withColumn("_ms", F.when(F.col("source").isNotNull(), ms))
+    out = computed_once(out, out.columns, {"_ms": F.when(F.col("source").isNotNull(), number_truncated_to_long(chosen["v"], chosen["t"]))})
     ok = F.col("source").isNull() | (F.col("_ms").isNotNull() & ms_in_range(F.col("_ms")))
     time = (F.when(F.col("source").isNull(), default_time)
             .when(ok, F.timestamp_millis(F.col("_ms"))))
