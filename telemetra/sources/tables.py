@@ -59,3 +59,20 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     # local sort Spark adds before a round-robin repartition.
     position = [c for c in ("stream", "partition", "offset") if c in df.columns]
     return df.repartition(target, *position) if position else df.repartition(target)
+
+
+# A split of a scan holds up to 128 MB of compressed log, which is far more once it is read.
+PARTS_PER_SPLIT = 8
+MOST_SPLITS = 2500
+
+
+def in_small_parts(df: DataFrame) -> DataFrame:
+    """Spread a log so that tasks that keep or sort all their rows hold few at a time, however large the log is.
+
+    The number of parts grows with the scan's splits.  Beyond ``MOST_SPLITS`` the splits, bounded themselves, stay as
+    they are: a shuffle between that many parts would cost more than it saves.
+    """
+    splits = df.rdd.getNumPartitions()
+    if splits > MOST_SPLITS:
+        return df
+    return spread(df, max(df.sparkSession.sparkContext.defaultParallelism, PARTS_PER_SPLIT * splits))

@@ -17,7 +17,7 @@ from telemetra.sinks import bulk, chunked, fs, jdbc, line_protocol
 from telemetra.sinks.document_index import DocumentIndex
 from telemetra.sinks.snapshots import Snapshots
 from telemetra.sinks.transport import SentRequests
-from telemetra.sources.tables import spread
+from telemetra.sources.tables import in_small_parts
 from telemetra.streaming.runner import read_log_stream, run_log_job
 
 
@@ -94,7 +94,7 @@ class PointsIngest:
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         if self.store.holds(self.checkpoint, batch_id):
             return
-        classified = points.classify_points(spread(batch), fallback=self.time_fallback).persist()
+        classified = points.classify_points(in_small_parts(batch), fallback=self.time_fallback).persist()
         good, bad = points.split_writable(classified, keep=["ingest_ts"])
         self.store.commit(*self._deliver(good, batch_id), self.store.write(bad, "rejects"), batch=(self.checkpoint, batch_id))
         classified.unpersist()
@@ -109,7 +109,7 @@ class PointsIngest:
             raise ValueError("only a job that keeps a point table can recover points into it")
         folders = self.store.live("rejects")
         held = self.store.read("rejects", folders, _QUARANTINE)
-        again = recovery.recovered_points(spread(held.where(F.col("reason") == "malformed")))
+        again = recovery.recovered_points(in_small_parts(held.where(F.col("reason") == "malformed")))
         gained = materialize(points.split_writable(again)[0])
         if gained.isEmpty():
             return gained
@@ -157,7 +157,7 @@ class TagRowsIngest:
         self.jdbc_url, self.jdbc_table = jdbc_url, jdbc_table
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        c = tags.set_aside_bad_times(tags.classify_tags(spread(batch)))
+        c = tags.set_aside_bad_times(tags.classify_tags(in_small_parts(batch)))
         if self.on_error == "fail":
             c = tags.fail_on_error(c)
         c = c.persist()
@@ -209,7 +209,7 @@ class DocumentsIngest:
         self.replace_index, self.sent_folder = replace_index, sent_folder
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        c = documents.classify_documents(spread(batch), self.mapping).persist()
+        c = documents.classify_documents(in_small_parts(batch), self.mapping).persist()
         ok = c.where(F.col("reason").isNull()).select(*POSITION, "source", *self.mapping.keys())
         if self.position_ids:
             keyed = ok.withColumn("doc_id", documents.position_id())
@@ -271,7 +271,7 @@ class ReportReadingsIngest:
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         from telemetra.operators.parsing import parse_events
 
-        parsed = parse_events(spread(batch)).persist()
+        parsed = parse_events(in_small_parts(batch)).persist()
         bad_reports = parsed.where(F.col("reason").isNotNull()).select(
             *POSITION, F.lit(None).cast("int").alias("pos"), "reason", "payload")
         readings = reports.flatten(reports.reports_from_parsed(parsed), self.racks).persist()
