@@ -12,6 +12,7 @@ from telemetra.operators import analytics, parsing, points, store
 from telemetra.plans.common import log
 from telemetra.schemas import POSITION
 from telemetra.sinks import line_protocol
+from telemetra.sources.tables import in_small_parts
 
 METRICS = "metric_log"
 
@@ -26,9 +27,10 @@ def _classified(spark, folder) -> DataFrame:
 def writable_points_with_order(spark: SparkSession, folder: str, stream: str | None = None) -> DataFrame:
     """Writable points of the metric log (of one stream when given), with ingest_ts for write
     ordering: the rows the points job stores."""
-    metrics = log(spark, folder, METRICS)
+    metrics = log(spark, folder, METRICS, spread_out=False)
     if stream is not None:
         metrics = metrics.where(F.col("stream") == F.lit(stream))
+    metrics = in_small_parts(metrics)
     c = points.classify_points(metrics)
     return (c.where(F.col("reason").isNull() & F.col("write_reason").isNull())
             .select(*points.POINT_OUTPUT, "ingest_ts"))
