@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from telemetra.operators.points import POINT_OUTPUT, classify_points
 from telemetra.operators.store import MERGED_COLUMNS, merge_points, upsert_merged
 from telemetra.sinks import fs
-from telemetra.sources.tables import spread
+from telemetra.sources.tables import in_small_parts
 from telemetra.streaming.runner import run_log_job
 
 _MERGED = ("measurement string, tags map<string,string>, time timestamp, fields map<string,double>, flags map<string,boolean>, writes long, "
@@ -40,7 +40,7 @@ class LatenessMerge:
         return fs.read_json(self.spark, os.path.join(self.newest, f"{batch_id}.json")) if batch_id >= 0 else None
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        classified = classify_points(spread(batch))
+        classified = classify_points(in_small_parts(batch))
         points = classified.where(F.col("reason").isNull() & F.col("write_reason").isNull()).select(*POINT_OUTPUT, "ingest_ts").persist()
         before = self._newest(batch_id - 1)
         seen = [t for t in (before, points.agg(F.max(F.unix_micros("time"))).first()[0]) if t is not None]
