@@ -20,7 +20,7 @@ from telemetra.plans import points as point_plans
 from telemetra.plans.common import log, table
 from telemetra.plans.unified import numeric_readings
 from telemetra.schemas import POSITION
-from telemetra.session import materialize, new_run_dir
+from telemetra.session import materialize, new_run_dir, stored
 from telemetra.sinks import bulk, chunked, fs, jdbc, line_protocol
 from telemetra.sinks.document_index import DocumentIndex
 from telemetra.sinks.keyed import KeyedTable
@@ -239,7 +239,7 @@ def tag_rows_upsert(spark: SparkSession, folder: str, split_at: datetime = SPLIT
 
 def point_store_upsert(spark: SparkSession, folder: str, split_at: datetime = SPLIT_AT) -> DataFrame:
     """A merged point table updated in place by a later batch (applied twice), read back."""
-    pts = point_plans.writable_points_with_order(spark, folder, point_plans.POINTS_STREAM)
+    pts = stored(point_plans.writable_points_with_order(spark, folder, point_plans.POINTS_STREAM), "points")  # parsed once for all batches
     store = PointStore(spark, os.path.join(new_run_dir(spark, "point-store"), "store"))
     store.upsert(pts.where(F.col("ingest_ts") < F.lit(split_at)))
     later = pts.where(F.col("ingest_ts") >= F.lit(split_at))
