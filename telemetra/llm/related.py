@@ -1,6 +1,6 @@
 """Deal documents to groups of bounded size so that related documents meet.
 
-Words that a sample of the documents shares get a random rank in which rare words tend to come first.  The first
+Words that enough of the documents share get a random rank in which rare words tend to come first.  The first
 word of a document in that rank is its key: two documents agree in it the more often, the more weight of words they
 share, however many documents there are.  Keys with much text are divided by the key of a second rank.
 """
@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from telemetra.llm.blocks import Texts, mix, slices
 from telemetra.session import materialize
 
-SAMPLE_BYTES = 64 << 20
+# A word counts as shared if one in so many documents holds it.  Rarer ones bring too few documents together to
+# fill a group, and the number of words that are left has a bound, however many documents there are.
+RAREST = 20_000
 
 
-def shared_words(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of the words that at least two of ``docs`` hold, and how many hold them."""
+def shared_words(docs: DataFrame, least: int = 2) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the words that at least ``least`` of ``docs`` hold, and how many hold them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in slices(batches):
@@ -31,7 +33,7 @@ def shared_words(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             words, counts = np.unique(np.concatenate(own), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
 
-    found = docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 1").toPandas()
+    found = docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toPandas()
     words, counts = found["word"].to_numpy(np.int64).view(np.uint64), found["n"].to_numpy(np.int64)
     by_word = np.argsort(words)
     return words[by_word], counts[by_word]
@@ -66,11 +68,11 @@ def deal(docs: DataFrame, group_bytes: int) -> DataFrame:
     """Add ``shard`` to documents (doc_id long, text): related texts together, about ``group_bytes`` in each shard."""
     spark = docs.sparkSession
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    total = docs.agg(F.sum(size)).first()[0] or 0
+    total, rows = docs.agg(F.coalesce(F.sum(size), F.lit(0)), F.count("*")).first()
     if total <= group_bytes:
         return docs.withColumn("shard", F.lit(0).cast("long"))
     tie = F.pmod(F.xxhash64("doc_id", size), F.lit(1 << 20)) / F.lit(1 << 20)
-    words, counts = shared_words(docs.where(tie < min(1.0, SAMPLE_BYTES / total)))
+    words, counts = shared_words(docs, max(2, rows // RAREST))
     known = spark.sparkContext.broadcast((words, ranks(words, counts, 1), ranks(words, counts, 2)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

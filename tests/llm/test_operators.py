@@ -261,3 +261,15 @@ def test_texts_encoded_together_get_the_library_s_ids(monkeypatch):
     texts = ["", " ", "<|endoftext|> Hi<|startoftext|>", "Don't WE'LL", "a\x1cb", *("".join(pick.choice(letters) for _ in range(pick.randint(0, 90))) for _ in range(600)), prose(900).title()]
     assert [ids.tolist() for ids in own.encode_all(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
     assert own.encode_all([]) == []
+
+
+def test_every_document_counts_for_shared_words(spark, monkeypatch):
+    counted = []
+
+    def recorded(docs, *least):
+        counted.append(docs.count())
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    monkeypatch.setattr(related, "shared_words", recorded)
+    docs = spark.range(1000).selectExpr("id AS doc_id", "repeat('word ', 14000) AS text")
+    assert related.deal(docs, 8 << 20).count() == 1000 and counted == [1000]
