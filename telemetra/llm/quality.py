@@ -22,6 +22,8 @@ from telemetra.session import materialize
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 BUCKET_BITS = 16
+# Ranges of scores per unit, between which the threshold is set.
+STEPS = 1 << 14
 STATS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, score double"
 
 
@@ -87,11 +89,10 @@ class QualityModel:
     threshold: float = -np.inf
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> QualityModel:
-    """Fit on all of ``docs`` as the raw corpus and on labelled documents (doc_id, quality, toxic).
+def fit(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit on all of ``docs`` as the raw corpus and on all labelled documents (doc_id, quality, toxic).
 
-    ``max_labelled`` bounds the labelled documents used (those with the smallest hashed ids).  Documents of
-    good quality and not toxic are trusted; half of them are counted, the others and the bad ones set the
+    Documents of good quality and not toxic are trusted; half of them are counted, the others and the bad ones set the
     threshold.  Without both kinds, every document passes.
     """
     good = (F.coalesce("quality", F.lit(0)) == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
@@ -100,32 +101,35 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> Quali
     chosen = (
         labels.where((good | bad) & F.col("doc_id").isNotNull())
         .select("doc_id", good.alias("good"), (order % 2 == 0).alias("counted"))
-        .dropDuplicates(["doc_id"]).orderBy(order, "doc_id").limit(max_labelled)
+        .dropDuplicates(["doc_id"])
     )
-    labelled = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    labelled = materialize(docs.select("doc_id", "text").join(chosen, "doc_id"))
     trusted, raw = ngram_counts(labelled.where("good and counted")), ngram_counts(docs)
     if not trusted.any():
         return QualityModel(np.zeros(1 << BUCKET_BITS))
     share = lambda counts: (counts + 1) / (counts.sum() + len(counts))
     model = QualityModel(np.log(share(trusted) / share(raw)))
     held_out = measure(labelled.where("not good or not counted"), model, ["good"]).where("n_words > 0")
-    scored = held_out.select("row.good", "score").toPandas()
-    model.threshold = choose_threshold(scored["score"].to_numpy(), scored["good"].to_numpy(bool))
+    # One row per narrow range of scores reaches the driver, whatever the number of labelled documents.
+    step = held_out.groupBy(F.floor(F.col("score") * STEPS).alias("step")).agg(
+        F.count_if("row.good").alias("good"), F.count_if(~F.col("row.good")).alias("bad")).orderBy("step").toPandas()
+    model.threshold = choose_threshold(*(step[name].to_numpy(np.int64) for name in ("step", "good", "bad")))
     return model
 
 
-def choose_threshold(scores: np.ndarray, good: np.ndarray, cost: float = 20.0) -> float:
-    """The score that rejects most bad documents, a good one lost counting ``cost`` bad ones kept."""
-    if good.all() or not good.any():
+def choose_threshold(steps: np.ndarray, good: np.ndarray, bad: np.ndarray, cost: float = 20.0) -> float:
+    """The score that rejects most bad documents, a good one lost counting ``cost`` bad ones kept.
+
+    ``good`` and ``bad`` count the documents in ascending ranges of scores, each ``1 / STEPS`` wide.
+    """
+    if not good.sum() or not bad.sum():
         return -np.inf
-    order = np.argsort(scores, kind="stable")
-    scores, good = scores[order], good[order]
-    gain = np.concatenate([[0], np.cumsum(np.where(good, -cost * (~good).sum() / good.sum(), 1.0))])
-    gain[1:-1][scores[1:] == scores[:-1]] = -np.inf
+    gain = np.cumsum(bad - cost * bad.sum() / good.sum() * good)
     at = int(np.argmax(gain))
-    if at == 0:
+    if gain[at] <= 0:
         return -np.inf
-    return float(scores[at - 1:at + 1].mean()) if at < len(scores) else float(np.nextafter(scores[-1], np.inf))
+    above = steps[at + 1] if at + 1 < len(steps) else steps[at] + 1
+    return float(steps[at] + 1 + above) / 2 / STEPS
 
 
 def measure(docs: DataFrame, model: QualityModel, keep: list[str]) -> DataFrame:

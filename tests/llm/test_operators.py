@@ -273,3 +273,12 @@ def test_every_document_counts_for_shared_words(spark, monkeypatch):
     monkeypatch.setattr(related, "shared_words", recorded)
     docs = spark.range(1000).selectExpr("id AS doc_id", "repeat('word ', 14000) AS text")
     assert related.deal(docs, 8 << 20).count() == 1000 and counted == [1000]
+
+
+def test_every_labelled_document_counts_for_the_quality_model(spark, monkeypatch):
+    counted = []
+    counts = quality.ngram_counts
+    monkeypatch.setattr(quality, "ngram_counts", lambda docs: counted.append(docs.count()) or counts(docs))
+    docs = spark.range(50_000).selectExpr("id AS doc_id", "concat('word ', id % 7) AS text")
+    quality.fit(docs, docs.selectExpr("doc_id", "1 AS quality", "0 AS toxic"))
+    assert counted[0] == docs.where("xxhash64(doc_id) % 2 = 0").count()
