@@ -97,22 +97,24 @@ def fit(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """
     good = (F.coalesce("quality", F.lit(0)) == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
     bad = F.col("quality") == 0
-    order = F.xxhash64("doc_id")
-    chosen = (
-        labels.where((good | bad) & F.col("doc_id").isNotNull())
-        .select("doc_id", good.alias("good"), (order % 2 == 0).alias("counted"))
+    in_counted_half = F.xxhash64("doc_id") % 2 == 0
+    chosen = materialize(
+        labels.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+        .where((good | bad) & F.col("doc_id").isNotNull())
+        .select("doc_id", good.alias("good"), in_counted_half.alias("counted"))
         .dropDuplicates(["doc_id"])
     )
-    labelled = materialize(docs.select("doc_id", "text").join(chosen, "doc_id"))
-    trusted, raw = ngram_counts(labelled.where("good and counted")), ngram_counts(docs)
+    # Only this half of the texts meets the labels; the others are scored where they are, and their scores do.
+    counted = docs.select("doc_id", "text").where(in_counted_half).join(chosen.where("good and counted").hint("merge"), "doc_id", "left_semi")
+    trusted, raw = ngram_counts(counted), ngram_counts(docs)
     if not trusted.any():
         return QualityModel(np.zeros(1 << BUCKET_BITS))
     share = lambda counts: (counts + 1) / (counts.sum() + len(counts))
     model = QualityModel(np.log(share(trusted) / share(raw)))
-    held_out = measure(labelled.where("not good or not counted"), model, ["good"]).where("n_words > 0")
+    held_out = scores(docs, model).join(chosen.where("not good or not counted"), "doc_id")
     # One row per narrow range of scores reaches the driver, whatever the number of labelled documents.
     step = held_out.groupBy(F.floor(F.col("score") * STEPS).alias("step")).agg(
-        F.count_if("row.good").alias("good"), F.count_if(~F.col("row.good")).alias("bad")).orderBy("step").toPandas()
+        F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")).orderBy("step").toPandas()
     model.threshold = choose_threshold(*(step[name].to_numpy(np.int64) for name in ("step", "good", "bad")))
     return model
 
@@ -132,6 +134,26 @@ def choose_threshold(steps: np.ndarray, good: np.ndarray, bad: np.ndarray, cost:
     return float(steps[at] + 1 + above) / 2 / STEPS
 
 
+def _scores(block: Texts, ratio: np.ndarray) -> np.ndarray:
+    """Mean log ratio of each text's n-grams; 0 without words."""
+    bucket, text = _ngrams(block)
+    count = len(block.texts)
+    return np.bincount(text, ratio[bucket], count) / np.maximum(np.bincount(text, minlength=count), 1)
+
+
+def scores(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """``doc_id`` and ``score`` of every document that has words."""
+    ratio = model.ratio
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in slices(batches):
+            block = Texts(texts)
+            filled = pa.array(np.diff(block.first_words) > 0)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(_scores(block, ratio))], ["doc_id", "score"]).filter(filled)
+
+    return docs.select("doc_id", "text").mapInArrow(run, StructType([docs.schema["doc_id"], *StructType.fromDDL("score double")]))
+
+
 def measure(docs: DataFrame, model: QualityModel, keep: list[str]) -> DataFrame:
     """The counts of the rules and the score of every document, and ``row``, a struct of the columns in ``keep``.
 
@@ -142,12 +164,10 @@ def measure(docs: DataFrame, model: QualityModel, keep: list[str]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches):
             block = Texts(texts)
-            bucket, text = _ngrams(block)
-            total = np.bincount(text, ratio[bucket], len(texts))
             leading = (block.data & 0xC0) != 0x80
             values = [
                 np.diff(block.first_words), block.per_text(IN_WORD[block.data] & leading), block.per_text(_SYMBOL[block.data]),
-                _repeated_lines(block), _repeats(block), total / np.maximum(np.bincount(text, minlength=len(texts)), 1),
+                _repeated_lines(block), _repeats(block), _scores(block, ratio),
             ]
             yield pa.RecordBatch.from_arrays([batch.column("row"), *map(pa.array, values)], schema.names)
 

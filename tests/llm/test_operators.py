@@ -282,3 +282,14 @@ def test_every_labelled_document_counts_for_the_quality_model(spark, monkeypatch
     docs = spark.range(50_000).selectExpr("id AS doc_id", "concat('word ', id % 7) AS text")
     quality.fit(docs, docs.selectExpr("doc_id", "1 AS quality", "0 AS toxic"))
     assert counted[0] == docs.where("xxhash64(doc_id) % 2 = 0").count()
+
+
+def test_labelled_texts_are_not_stored_for_the_quality_model(spark, monkeypatch):
+    stored = []
+    materialize = quality.materialize
+    monkeypatch.setattr(quality, "materialize", lambda frame: stored.extend(frame.columns) or materialize(frame))
+    docs = spark.range(400).selectExpr("id AS doc_id", "IF(id % 4 = 0, 'buy now cheap', 'a calm and plain text') AS text")
+    model = quality.fit(docs, docs.selectExpr("doc_id", "IF(doc_id % 4 = 0, 0, 1) AS quality", "0 AS toxic"))
+    assert "text" not in stored
+    assert {row.score >= model.threshold for row in quality.scores(docs.where("doc_id % 4 = 0"), model).collect()} == {False}
+    assert {row.score >= model.threshold for row in quality.scores(docs.where("doc_id % 4 > 0"), model).collect()} == {True}
