@@ -7,22 +7,25 @@ crosses the window's end goes on in the next one, whose seed it becomes; only a
 
 from __future__ import annotations
 
-import re
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from telemetra.llm.blocks import SLICE_BYTES, Texts
-from telemetra.llm.bpe import MAX_CACHED, Transducer
+from telemetra.llm.bpe import Transducer
 from telemetra.llm.related import deal
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 K1, B = 1.2, 0.75
+# Texts without white space whose ids are remembered, about 200 bytes each.
+MAX_CACHED = 350_000
 
 
 class LibraryEncoder(Transducer):
@@ -32,9 +35,9 @@ class LibraryEncoder(Transducer):
         super().__init__(content)
         self.model = Tokenizer.from_str(content).model
         self.bare = Tokenizer(self.model)
-        # Whether the file's pattern keeps a run of letters together: no alternative before letters starts with one.
-        before, letters, _ = self.words.pattern.partition(r"[\p{L}]+")
-        self.keeps_letters = bool(letters) and not re.search(r"(?:^|(?<!\\)\|)[^'<\\|]", before)
+        self.parts = regex.compile(self.words.pattern + r"|\n")
+        self.written = np.array([ord(symbol) for symbol in self.bytes], "<u2")
+        self.written[10] = 10
         # The tables for merging take over 100 MB and aren't needed here.
         self.ids, self.rank = {}, {}
 
@@ -42,19 +45,25 @@ class LibraryEncoder(Transducer):
         return [token.id for token in self.model.tokenize(word)]
 
     def learn(self, chunks: set[str]) -> None:
-        """Remember the ids of texts without white space; plain words are encoded together, which is much cheaper."""
-        new = chunks.difference(self.cache)
+        """Remember the ids of texts without white space; all new words are encoded together, which is much cheaper."""
+        new = [*chunks.difference(self.cache)]
         if len(self.cache) + len(new) > MAX_CACHED:
-            self.cache, new = {}, chunks
-        letters = {c for c in new if c.isascii() and c.isalpha()} if self.keeps_letters else set()
-        words = sorted({c.lower() for c in letters}.difference(self.cache))
+            self.cache, new = {}, [*chunks]
+        # One line per text, so that each step is one call for all of them.
+        lines = unicodedata.normalize("NFC", "\n".join([*new, ""])).replace("Σ", "σ").lower()
+        parts = self.parts.findall(lines)
+        self.cache["\n"] = b""
+        words = sorted(set(parts).difference(self.cache))
         if words:
-            done = self.bare.encode(words, is_pretokenized=True, add_special_tokens=False)
+            symbols = self.written[np.frombuffer("\n".join(words).encode(), np.uint8)].tobytes().decode("utf-16-le")
+            done = self.bare.encode(symbols.split("\n"), is_pretokenized=True, add_special_tokens=False)
             ends = (4 * np.searchsorted(done.word_ids, np.arange(len(words) + 1))).tolist()
             ids = np.array(done.ids, "<u4").tobytes()
             self.cache.update((word, ids[low:high]) for word, low, high in zip(words, ends, ends[1:]))
-        for chunk in new.difference(self.cache):
-            self.cache[chunk] = self.cache[chunk.lower()] if chunk in letters else self._encode_chunk(chunk)
+        found = [*map(self.cache.__getitem__, parts)]
+        ids, sizes = b"".join(found), np.cumsum([*map(len, found)])
+        ends = [0, *sizes[[at for at, part in enumerate(parts) if part == "\n"]].tolist()] if new else [0]
+        self.cache.update((chunk, ids[low:high]) for chunk, low, high in zip(new, ends, ends[1:]))
 
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, as :meth:`encode` gives them."""
@@ -100,16 +109,18 @@ class Index:
 
     def __init__(self, texts: list[bytes]):
         words, length = hashed_words(texts)
-        # Word hash and document number in one sortable value.
+        # Word hash and document number in one sortable value, in place: this is the largest array of a shard.
         bits = np.uint64(max(1, len(texts).bit_length()))
-        doc = np.repeat(np.arange(len(texts), dtype=np.uint64), length)
-        pairs = np.sort((words >> bits << bits) | doc)
-        words, doc = pairs >> bits, (pairs & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-        new = np.ones(len(pairs), bool)
-        new[1:] = pairs[1:] != pairs[:-1]
+        words >>= bits
+        words <<= bits
+        words |= np.repeat(np.arange(len(texts), dtype=np.uint64), length)
+        words.sort()
+        new = np.ones(len(words), bool)
+        np.not_equal(words[1:], words[:-1], out=new[1:])
         at = np.flatnonzero(new)
         often = np.diff(np.append(at, len(words)))
-        words, self.doc = words[at], doc[at]
+        pairs = words[at]
+        words, self.doc = pairs >> bits, (pairs & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
         new = np.ones(len(words), bool)
         new[1:] = words[1:] != words[:-1]
         self.first = np.append(np.flatnonzero(new), len(words))
@@ -204,7 +215,9 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1, s
         texts = [t or "" for t in table["text"].to_pylist()]
         ids = [np.append(own, np.uint32(end_id)).astype("<u4") for own in encoder(content.value).encode_all(texts)]
         lengths = np.array([len(i) for i in ids])
-        rank = order(Index([t.encode() for t in texts]), lengths, window)
+        # The index takes most of a shard's memory, so only one form of the text stays beside it.
+        table, texts = table.drop_columns("text"), [t.encode() for t in texts]
+        rank = order(Index(texts), lengths, window)
         begins = np.zeros(len(ids), np.int64)
         begins[rank] = np.cumsum(lengths[rank]) - lengths[rank]
         first_sequence = table["shard"][0].as_py() << 40

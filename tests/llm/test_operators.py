@@ -263,6 +263,17 @@ def test_texts_encoded_together_get_the_library_s_ids(monkeypatch):
     assert own.encode_all([]) == []
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs the tokenizer files")
+def test_new_words_of_every_kind_are_encoded_together(monkeypatch):
+    with open(TOKENIZER, encoding="utf-8") as file:
+        own = packing.LibraryEncoder(file.read())
+    text = "Ähnlich, naïve words$$$ and 42 mails."
+    expected = own.encode(text).tolist()
+    own.cache = {}
+    monkeypatch.setattr(own, "word_ids", lambda word: pytest.fail(f"{word} was encoded alone"))
+    assert [ids.tolist() for ids in own.encode_all([text])] == [expected]
+
+
 def test_every_document_counts_for_shared_words(spark, monkeypatch):
     counted = []
 
