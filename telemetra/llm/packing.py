@@ -7,12 +7,14 @@ crosses the window's end goes on in the next one, whose seed it becomes; only a
 
 from __future__ import annotations
 
+import json
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,12 +26,17 @@ from telemetra.llm.related import deal
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 K1, B = 1.2, 0.75
-# Texts without white space whose ids are remembered, about 200 bytes each.
+# Words whose ids are remembered, about 200 bytes each.
 MAX_CACHED = 350_000
+# A pattern whose words are runs of one kind of character, single numerals and a few contractions.
+RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+SPACE, NUMERAL, LETTER, OTHER = 1, 2, 3, 4
+KINDS = [(SPACE, regex.compile(r"\s")), (NUMERAL, regex.compile(r"\p{N}")), (LETTER, regex.compile(r"\p{L}")), (OTHER, regex.compile(r"(?s)."))]
+NO_IDS = dict.fromkeys(KINDS[0][1].findall("".join(map(chr, range(0x3001)))), b"")
 
 
 class LibraryEncoder(Transducer):
-    """Splits and remembers words like the transducer, and has the tokenizers library merge the new ones."""
+    """Splits texts like the transducer, and has the tokenizers library merge the words that are new."""
 
     def __init__(self, content: str):
         super().__init__(content)
@@ -38,51 +45,97 @@ class LibraryEncoder(Transducer):
         self.parts = regex.compile(self.words.pattern + r"|\n")
         self.written = np.array([ord(symbol) for symbol in self.bytes], "<u2")
         self.written[10] = 10
+        self.kinds = np.zeros(0x110000, np.uint8)
+        suffix = (json.loads(content)["model"].get("end_of_word_suffix") or "").encode()
+        self.ends_word = np.array([name.endswith(suffix) for name in self.names]) if suffix else None
         # The tables for merging take over 100 MB and aren't needed here.
         self.ids, self.rank = {}, {}
 
     def word_ids(self, word: str) -> list[int]:
         return [token.id for token in self.model.tokenize(word)]
 
-    def learn(self, chunks: set[str]) -> None:
-        """Remember the ids of texts without white space; all new words are encoded together, which is much cheaper."""
-        new = [*chunks.difference(self.cache)]
-        if len(self.cache) + len(new) > MAX_CACHED:
-            self.cache, new = {}, [*chunks]
-        # One line per text, so that each step is one call for all of them.
-        lines = unicodedata.normalize("NFC", "\n".join([*new, ""])).replace("Σ", "σ").lower()
-        parts = self.parts.findall(lines)
-        self.cache["\n"] = b""
-        words = sorted(set(parts).difference(self.cache))
-        if words:
-            symbols = self.written[np.frombuffer("\n".join(words).encode(), np.uint8)].tobytes().decode("utf-16-le")
+    def cut(self, text: str) -> pa.Array:
+        """The words of a normalised text that ends in a line feed, and its line feeds; other white space may be among them."""
+        if self.words.pattern != RUNS:
+            return pa.array(self.parts.findall(text), pa.large_string())
+        signs = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        kinds = self.kinds[signs]
+        if not kinds.all():
+            for sign in np.unique(signs[kinds == 0]).tolist():
+                self.kinds[sign] = next(kind for kind, pattern in KINDS if pattern.match(chr(sign)))
+            kinds = self.kinds[signs]
+        begins = np.ones(len(signs) + 1, bool)
+        begins[1:-1] = (kinds[1:] != kinds[:-1]) | (kinds[1:] <= NUMERAL)
+        # An apostrophe that begins a word takes the letters of a contraction with it.
+        marks = np.flatnonzero((signs == ord("'")) & begins[:-1])
+        for letters in ("s", "t", "re", "ve", "m", "ll", "d"):
+            own = marks[marks + len(letters) < len(signs)]
+            for at, letter in enumerate(letters, 1):
+                own = own[signs[own + at] == ord(letter)]
+            begins[own + 1] = False
+            begins[own + 1 + len(letters)] = True
+        edges = np.flatnonzero(begins)
+        for limit in () if text.isascii() else (0x80, 0x800, 0x10000):  # longer in UTF-8 by one byte from here on
+            edges += np.searchsorted(np.flatnonzero(signs >= limit), np.flatnonzero(begins))
+        return pa.Array.from_buffers(pa.large_string(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(text.encode())])
+
+    def merged(self, words: list[str]) -> list[bytes]:
+        """Ids of normalised words; one call for all of them is much cheaper than one for each."""
+        if not words:
+            return []
+        symbols = self.written[np.frombuffer("\n".join(words).encode(), np.uint8)].tobytes().decode("utf-16-le")
+        if self.ends_word is None:
             done = self.bare.encode(symbols.split("\n"), is_pretokenized=True, add_special_tokens=False)
-            ends = (4 * np.searchsorted(done.word_ids, np.arange(len(words) + 1))).tolist()
-            ids = np.array(done.ids, "<u4").tobytes()
-            self.cache.update((word, ids[low:high]) for word, low, high in zip(words, ends, ends[1:]))
-        found = [*map(self.cache.__getitem__, parts)]
-        ids, sizes = b"".join(found), np.cumsum([*map(len, found)])
-        ends = [0, *sizes[[at for at, part in enumerate(parts) if part == "\n"]].tolist()] if new else [0]
-        self.cache.update((chunk, ids[low:high]) for chunk, low, high in zip(new, ends, ends[1:]))
+            ids, ends = np.array(done.ids, "<u4"), np.searchsorted(done.word_ids, np.arange(1, len(words) + 1))
+        else:
+            done, = self.bare.encode_batch_fast([symbols.split("\n")], is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(done.ids, "<u4")
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+        ends = (4 * ends).tolist()
+        ids = ids.tobytes()
+        return [ids[low:high] for low, high in zip([0, *ends], ends)]
+
+    def learn(self, words: list[str]) -> pa.Array:
+        """Ids of distinct normalised words, from memory where they are known."""
+        self.cache.update(NO_IDS)
+        new = [word for word in words if word not in self.cache]
+        self.cache.update(zip(new, self.merged(new), strict=True))
+        found = [*map(self.cache.__getitem__, words)]
+        if len(self.cache) > MAX_CACHED:
+            self.cache = dict(zip(words, found)) if len(words) < MAX_CACHED else {}
+        return pa.array(found, pa.large_binary())
+
+    def encode_lines(self, lines: str) -> pa.Array:
+        """Ids of texts without white space, each of which a line feed follows."""
+        plain = unicodedata.normalize("NFC", lines).replace("Σ", "σ").lower()
+        parts = self.cut(plain).dictionary_encode()
+        words = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ends, ids = joined(self.learn(words), parts.indices)
+        feeds = np.flatnonzero(parts.indices.to_numpy() == words.index("\n"))
+        found = pa.Array.from_buffers(pa.large_binary(), len(feeds), [None, pa.py_buffer(np.append(0, ends[feeds])), ids])
+        if self.specials and "<" in lines and self.specials.search(lines):
+            own = [self._encode_piece(line) if self.specials.search(line) else None for line in lines.split("\n")[:-1]]
+            found = pc.coalesce(pa.array(own, pa.large_binary()), found)
+        return found
+
+    def encode_texts(self, block: Texts) -> list[np.ndarray]:
+        """Ids of each text, as :meth:`encode` gives them; a word that occurs often is encoded once."""
+        numbers, first, _ = block.distinct
+        encoded = [self.encode_lines(lines.decode()) for lines in block.distinct_slices(SLICE_BYTES)]
+        ends, ids = joined(pa.concat_arrays([pa.array([], pa.large_binary()), *encoded]), pa.array(numbers))
+        edges = np.append(0, ends)[first] // 4
+        ids = np.frombuffer(ids, "<u4")
+        return [ids[low:high] for low, high in zip(edges, edges[1:])]
 
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, as :meth:`encode` gives them."""
-        result = []
-        for low, high in by_size(texts):
-            split = [None if self.needs_care(text) else text.split() for text in texts[low:high]]
-            self.learn(set().union(*filter(None, split)))
-            known = self.cache.__getitem__
-            # Texts with special tokens or control characters come last: they may clear what is remembered.
-            plain = [None if chunks is None else np.frombuffer(b"".join(map(known, chunks)), "<u4") for chunks in split]
-            result += [self.encode(text) if ids is None else ids for text, ids in zip(texts[low:high], plain)]
-        return result
+        return self.encode_texts(Texts([text.encode() for text in texts]))
 
 
-def by_size(texts: list[str] | list[bytes]) -> list[tuple[int, int]]:
-    """Begin and end of runs of texts that hold about one slice each."""
-    piece = np.cumsum([len(t) + 1 for t in texts]) // SLICE_BYTES
-    edges = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(texts)]
-    return list(zip(edges, edges[1:]))
+def joined(values: pa.Array, numbers: pa.Array) -> tuple[np.ndarray, pa.Buffer]:
+    """The binary values with these numbers laid end to end, and where each ends."""
+    _, edges, data = values.take(numbers).buffers()
+    return np.frombuffer(edges, np.int64)[1:len(numbers) + 1], data or pa.py_buffer(b"")
 
 
 @lru_cache(1)
@@ -91,58 +144,62 @@ def encoder(content: str) -> LibraryEncoder:
     return LibraryEncoder(content)
 
 
-def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(texts: list[bytes] | Texts) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and the number of words of each text.
 
-    Hashing takes many bytes of memory per byte of text, so it goes slice by slice.
+    Only distinct words are hashed.
     """
-    words, counts = [], []
-    for low, high in by_size(texts):
-        block = Texts(texts[low:high], fold_case=True)
-        words.append(block.words)
-        counts.append(np.diff(block.first_words))
-    return np.concatenate(words), np.concatenate(counts)
+    block = texts if isinstance(texts, Texts) else Texts(texts)
+    numbers, first, _ = block.distinct
+    hashes = [Texts([lines], fold_case=True).words for lines in block.distinct_slices(SLICE_BYTES)]
+    return np.concatenate([np.zeros(0, np.uint64), *hashes])[numbers], np.diff(first)
 
 
 class Index:
     """BM25 postings of one shard; all words of a seed make its query."""
 
-    def __init__(self, texts: list[bytes]):
+    def __init__(self, texts: list[bytes] | Texts):
         words, length = hashed_words(texts)
+        size = len(length)
         # Word hash and document number in one sortable value, in place: this is the largest array of a shard.
-        bits = np.uint64(max(1, len(texts).bit_length()))
+        bits = np.uint64(max(1, size.bit_length()))
         words >>= bits
         words <<= bits
-        words |= np.repeat(np.arange(len(texts), dtype=np.uint64), length)
+        words |= np.repeat(np.arange(size, dtype=np.uint64), length)
         words.sort()
         new = np.ones(len(words), bool)
         np.not_equal(words[1:], words[:-1], out=new[1:])
         at = np.flatnonzero(new)
         often = np.diff(np.append(at, len(words)))
         pairs = words[at]
-        words, self.doc = pairs >> bits, (pairs & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+        del words, new, at
+        self.doc = (pairs & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+        words = pairs
+        words >>= bits
         new = np.ones(len(words), bool)
         new[1:] = words[1:] != words[:-1]
         self.first = np.append(np.flatnonzero(new), len(words))
-        term = np.cumsum(new) - 1
+        del words, pairs
+        term = np.cumsum(new)
+        term -= 1
         spread = np.diff(self.first)
-        idf = np.log1p((len(texts) - spread + 0.5) / (spread + 0.5))
+        idf = np.log1p((size - spread + 0.5) / (spread + 0.5))
         norm = K1 * (1 - B + B * length / max(1.0, length.mean() if len(length) else 1.0))
         self.weight = idf[term] * often * (K1 + 1) / (often + norm[self.doc])
         # Words that more than an eighth of the documents hold are kept as rows of weights: adding rows is much
         # cheaper than gathering long lists of postings.
-        often = np.flatnonzero(spread * 8 > len(texts))
+        often = np.flatnonzero(spread * 8 > size)
         self.row = np.full(len(spread), -1)
         self.row[often] = np.arange(len(often))
-        self.rows = np.zeros((len(often), len(texts)), np.float32)
+        self.rows = np.zeros((len(often), size), np.float32)
         common = self.row[term] >= 0
         self.rows[self.row[term[common]], self.doc[common]] = self.weight[common]
         # Words of each document that others share.
         shared = np.flatnonzero(spread[term] > 1)
         shared = shared[np.argsort(self.doc[shared], kind="stable")]
         self.terms = term[shared]
-        self.doc_first = np.searchsorted(self.doc[shared], np.arange(len(texts) + 1))
-        self.size = len(texts)
+        self.doc_first = np.searchsorted(self.doc[shared], np.arange(size + 1))
+        self.size = size
 
     def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
         """Unused documents that share a word with the seed, best first, ties by position."""
@@ -212,11 +269,11 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1, s
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id")  # a task that runs again packs alike
-        texts = [t or "" for t in table["text"].to_pylist()]
-        ids = [np.append(own, np.uint32(end_id)).astype("<u4") for own in encoder(content.value).encode_all(texts)]
+        texts = Texts([t or b"" for t in table["text"].cast(pa.large_binary()).to_pylist()])
+        table = table.drop_columns("text")
+        ids = [np.append(own, np.uint32(end_id)).astype("<u4") for own in encoder(content.value).encode_texts(texts)]
         lengths = np.array([len(i) for i in ids])
-        # The index takes most of a shard's memory, so only one form of the text stays beside it.
-        table, texts = table.drop_columns("text"), [t.encode() for t in texts]
+        pa.default_memory_pool().release_unused()  # the index takes most of a shard's memory
         rank = order(Index(texts), lengths, window)
         begins = np.zeros(len(ids), np.int64)
         begins[rank] = np.cumsum(lengths[rank]) - lengths[rank]

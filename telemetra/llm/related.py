@@ -23,14 +23,22 @@ from telemetra.session import materialize
 RAREST = 20_000
 
 
+def numbered_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's place among the sorted hashes of the distinct words, the index of each text's first word, and these hashes."""
+    numbers, first, distinct = Texts(texts).distinct
+    hashes, place = np.unique(Texts([distinct], fold_case=True).words, return_inverse=True)
+    return place[numbers], first, hashes
+
+
 def shared_words(docs: DataFrame, least: int = 2) -> tuple[np.ndarray, np.ndarray]:
     """Sorted hashes of the words that at least ``least`` of ``docs`` hold, and how many hold them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in slices(batches):
-            block = Texts(texts, fold_case=True)
-            own = [np.unique(block.words[low:high]) for low, high in zip(block.first_words, block.first_words[1:])]
-            words, counts = np.unique(np.concatenate(own), return_counts=True)
+            numbers, first, words = numbered_words(texts)
+            counts = np.zeros(len(words), np.int64)
+            for low, high in zip(first, first[1:]):
+                counts[numbers[low:high]] += 1  # once per word, however often the text holds it
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
 
     found = docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toPandas()
@@ -50,16 +58,17 @@ def ranks(words: np.ndarray, counts: np.ndarray, seed: int) -> np.ndarray:
 
 def first_words(texts: list[bytes], words: np.ndarray, *orders: np.ndarray) -> list[np.ndarray]:
     """The least rank of each text's words in every order; their number where it has none of them."""
-    block = Texts(texts, fold_case=True)
-    at = np.searchsorted(words, block.words)
-    known = np.append(words, np.uint64(0))[at] == block.words
+    numbers, first, hashes = numbered_words(texts)
+    at = np.searchsorted(words, hashes)
+    known = np.append(words, np.uint64(0))[at] == hashes
     known &= at < len(words)
-    full = np.flatnonzero(np.diff(block.first_words))
+    full = np.flatnonzero(np.diff(first))
     result = []
     for order in orders:
         least = np.full(len(texts), len(words), np.int64)
         if len(full):
-            least[full] = np.minimum.reduceat(np.where(known, np.append(order, 0)[at], len(words)), block.first_words[full])
+            rank = np.where(known, np.append(order, 0)[at], len(words))
+            least[full] = np.minimum.reduceat(rank[numbers], first[full])
         result.append(least)
     return result
 

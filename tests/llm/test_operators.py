@@ -274,6 +274,37 @@ def test_new_words_of_every_kind_are_encoded_together(monkeypatch):
     assert [ids.tolist() for ids in own.encode_all([text])] == [expected]
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs the tokenizer files")
+def test_words_are_cut_as_the_pattern_cuts_them():
+    with open(TOKENIZER, encoding="utf-8") as file:
+        own = packing.LibraryEncoder(file.read())
+    assert own.words.pattern == packing.RUNS
+    for _ in range(300):
+        text = "".join(pick.choice("'''sstrevmlda \xa0\u2003\x1c09٣½<é漢🙂\u0301_\n") for _ in range(pick.randint(0, 60))) + "\n"
+        assert [word for word in own.cut(text).to_pylist() if word == "\n" or word not in packing.NO_IDS] == own.parts.findall(text)
+    assert own.cut("").to_pylist() == []
+
+
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs the tokenizer files")
+def test_known_words_are_not_merged_again(monkeypatch):
+    merged = []
+    with open(TOKENIZER, encoding="utf-8") as file:
+        own = packing.LibraryEncoder(file.read())
+    merge = own.merged
+    monkeypatch.setattr(own, "merged", lambda words: merged.extend(words) or merge(words))
+    own.encode_all(["One two, two", "(two) one"])
+    own.encode_all(["ONE; two three"])
+    assert sorted(merged) == sorted(["one", "two", ",", "(", ")", ";", "three"])
+
+
+def test_distinct_words_give_back_all_words():
+    texts = [b"", b"b A\tb ", b" ", b"a\n\nb", b"A"]
+    numbers, first, distinct = Texts(texts).distinct
+    words = distinct.split(b"\n")[:-1]
+    assert sorted(words) == [b"A", b"a", b"b"] and first.tolist() == [0, 0, 3, 3, 5, 6]
+    assert [words[at] for at in numbers] == b" ".join(texts).split()
+
+
 def test_every_document_counts_for_shared_words(spark, monkeypatch):
     counted = []
 
